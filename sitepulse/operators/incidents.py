@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import MIN_INCIDENT_DAYS
 from sitepulse.functions import english_list, month_day, one_decimal, sum0
+from sitepulse.operators.marts import CORE_SQL
 
 # Dimension label of each flag, in reporting order.
 DIMENSIONS = [
@@ -246,3 +247,110 @@ def site_reliability_ranking(core: DataFrame, incidents: DataFrame) -> DataFrame
     return joined.join(ranked, ["flagged_days", "incidents"]).select(
         "site_id", "site_days", "flagged_days", "incidents", "longest_incident_days", "ongoing", "rank"
     )
+
+
+# Reference SQL (DuckDB dialect) over the sources registered as views under
+# their table names; tests compare the operators above with it.
+INCIDENTS_SQL = """,
+anchored AS (
+  SELECT *, event_date - CAST(dense_rank() OVER (PARTITION BY site_id ORDER BY event_date) AS INTEGER) AS anchor
+  FROM core WHERE any_flag
+),
+runs AS (
+  SELECT site_id, min(event_date) AS start_date, max(event_date) AS end_date,
+         count(DISTINCT event_date) AS days,
+         bool_or(flag_delivery) AS fd, bool_or(flag_valid) AS fv,
+         bool_or(flag_latency) AS fl, bool_or(flag_retry) AS fr,
+         min(delivery_rate_pct) AS min_delivery_pct, min(valid_rate_pct) AS min_valid_pct,
+         max(p95_latency_seconds) AS max_p95_s,
+         CAST(coalesce(sum(batches_total), 0) AS BIGINT) AS batches_total,
+         CAST(coalesce(sum(batches_failed), 0) AS BIGINT) AS batches_failed,
+         CAST(coalesce(sum(batches_retried), 0) AS BIGINT) AS batches_retried,
+         list_sort(list_distinct(flatten(list(
+           list_filter(string_split(coalesce(dq_breaching_rule_ids, ''), ','), lambda x: x <> ''))))) AS rule_ids,
+         max(baseline_delivery_pct) AS baseline_delivery_pct,
+         max(baseline_valid_pct) AS baseline_valid_pct,
+         max(baseline_p95_s) AS baseline_p95_s
+  FROM anchored GROUP BY site_id, anchor
+),
+incidents AS (
+  SELECT site_id, start_date, end_date, days,
+         CASE WHEN end_date < (SELECT max(event_date) FROM core) THEN CAST(end_date + 1 AS DATE) END
+           AS recovered_date,
+         list_filter([CASE WHEN fd THEN 'delivery' END, CASE WHEN fv THEN 'data quality' END,
+                      CASE WHEN fl THEN 'latency' END, CASE WHEN fr THEN 'retries' END],
+                     lambda x: x IS NOT NULL) AS dimensions,
+         min_delivery_pct, min_valid_pct, max_p95_s, batches_total, batches_failed, batches_retried,
+         rule_ids, baseline_delivery_pct, baseline_valid_pct, baseline_p95_s
+  FROM runs
+)
+"""
+
+INCIDENT_WINDOWS_SQL = CORE_SQL + INCIDENTS_SQL + "SELECT * FROM incidents"
+
+PERSISTENT_INCIDENTS_SQL = CORE_SQL + INCIDENTS_SQL + "SELECT * FROM incidents WHERE days >= 2"
+
+INCIDENT_NARRATIVES_SQL = CORE_SQL + INCIDENTS_SQL + """
+SELECT site_id, start_date,
+       strftime(start_date, '%b %-d') || '–' || strftime(end_date, '%b %-d') AS span,
+       CASE len(dimensions) WHEN 0 THEN '' WHEN 1 THEN dimensions[1]
+         ELSE array_to_string(dimensions[1:len(dimensions) - 1], ', ') || ' and ' || dimensions[len(dimensions)]
+       END AS dim_label,
+       days,
+       array_to_string(list_filter([
+         CASE WHEN list_contains(dimensions, 'delivery') THEN
+           'delivery fell to ' || printf('%.1f', min_delivery_pct) || '% (baseline '
+           || printf('%.1f', baseline_delivery_pct) || '%)' END,
+         CASE WHEN list_contains(dimensions, 'data quality') THEN
+           'valid rate fell to ' || printf('%.1f', min_valid_pct) || '% (baseline '
+           || printf('%.1f', baseline_valid_pct) || '%)'
+           || CASE WHEN len(rule_ids) > 0 THEN '; rules ' || array_to_string(rule_ids, ', ') || ' breached' ELSE '' END
+         END,
+         CASE WHEN list_contains(dimensions, 'latency') THEN
+           'worst daily p95 ' || CAST(max_p95_s AS BIGINT) || 's (baseline '
+           || CAST(trunc(baseline_p95_s) AS BIGINT) || 's)' END,
+         CASE WHEN list_contains(dimensions, 'retries') THEN
+           CASE WHEN batches_failed > 0 THEN batches_failed || ' failed batches'
+                ELSE batches_retried || ' of ' || batches_total || ' batches retried, none failed' END
+         END], lambda x: x IS NOT NULL), '; ') AS details,
+       CASE WHEN recovered_date IS NOT NULL THEN 'Recovered ' || strftime(recovered_date, '%b %-d') || '.'
+            ELSE 'Ongoing at window end.' END AS recovery
+FROM incidents
+"""
+
+THRESHOLD_SENSITIVITY_SQL = CORE_SQL + """,
+scen AS (
+  SELECT site_id, event_date, 'current' AS scenario FROM core WHERE any_flag
+  UNION ALL
+  SELECT site_id, event_date, 'with_rule_breach' FROM core
+  WHERE any_flag OR coalesce(dq_rules_breaching > 0, false)
+),
+anch AS (
+  SELECT *, event_date - CAST(dense_rank() OVER (PARTITION BY scenario, site_id ORDER BY event_date) AS INTEGER) AS a
+  FROM scen
+),
+runs AS (SELECT DISTINCT scenario, site_id, a FROM anch),
+names AS (SELECT * FROM (VALUES ('current'), ('with_rule_breach')) t(scenario))
+SELECT n.scenario,
+       (SELECT count(*) FROM scen s WHERE s.scenario = n.scenario) AS flagged_days,
+       (SELECT count(*) FROM runs r WHERE r.scenario = n.scenario) AS incidents,
+       (SELECT count(DISTINCT site_id) FROM runs r WHERE r.scenario = n.scenario) AS sites_with_incidents
+FROM names n
+"""
+
+SITE_RELIABILITY_RANKING_SQL = CORE_SQL + INCIDENTS_SQL + """,
+per_site AS (
+  SELECT c.site_id, count(*) AS site_days, count(*) FILTER (WHERE any_flag) AS flagged_days
+  FROM core c GROUP BY c.site_id
+),
+inc AS (
+  SELECT site_id, count(*) AS incidents, max(days) AS longest, bool_or(recovered_date IS NULL) AS ongoing
+  FROM incidents GROUP BY site_id
+),
+j AS (
+  SELECT p.site_id, site_days, flagged_days, coalesce(incidents, 0) AS incidents,
+         coalesce(longest, 0) AS longest_incident_days, coalesce(ongoing, false) AS ongoing
+  FROM per_site p LEFT JOIN inc USING (site_id)
+)
+SELECT *, dense_rank() OVER (ORDER BY flagged_days DESC, incidents DESC) AS rank FROM j
+"""

@@ -339,7 +339,7 @@ SELECT event_date, site_id, rule_id, records_evaluated, records_failed,
 FROM rule_results
 """
 
-WEEKLY_SCORECARD_SQL = CORE_SQL + """,
+WEEKLY_CTE = """,
 weeks AS (
   SELECT site_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
          CAST(coalesce(sum(records_received), 0) AS BIGINT) AS records_received,
@@ -357,17 +357,21 @@ chg AS (
              / nullif(lag(records_received) OVER (PARTITION BY site_id ORDER BY week_start), 0) - 1)
              * 100 * 10, 0) / 10 AS wow_received_pct
   FROM weeks
+),
+weekly AS (
+  SELECT site_id, week_start, records_received, records_delivered, records_valid, wow_received_pct,
+         coalesce(abs(wow_received_pct) > 15.0, false) AS flag_volume_swing,
+         round_even(CAST(records_delivered AS DOUBLE) / nullif(records_received, 0) * 100 * 100, 0) / 100
+           AS delivery_rate_pct,
+         round_even(CAST(records_valid AS DOUBLE) / nullif(records_delivered, 0) * 100 * 100, 0) / 100
+           AS valid_rate_pct,
+         worst_daily_p95_seconds, median_daily_p95_seconds, batches_failed, batches_retried, flagged_days
+  FROM chg
 )
-SELECT site_id, week_start, records_received, records_delivered, records_valid, wow_received_pct,
-       coalesce(abs(wow_received_pct) > 15.0, false) AS flag_volume_swing,
-       round_even(CAST(records_delivered AS DOUBLE) / nullif(records_received, 0) * 100 * 100, 0) / 100
-         AS delivery_rate_pct,
-       round_even(CAST(records_valid AS DOUBLE) / nullif(records_delivered, 0) * 100 * 100, 0) / 100
-         AS valid_rate_pct,
-       worst_daily_p95_seconds, median_daily_p95_seconds, batches_failed, batches_retried, flagged_days
-FROM chg
 """
 
+WEEKLY_SCORECARD_SQL = CORE_SQL + WEEKLY_CTE + "SELECT * FROM weekly"
+
 KPI_TRENDS_SQL = CORE_SQL + """
 SELECT site_id, event_date, metric, value, in_incident FROM (
   SELECT site_id, event_date, 'delivery_rate_pct' AS metric, delivery_rate_pct AS value, any_flag AS in_incident FROM core
