@@ -33,8 +33,7 @@ from sitepulse.functions import (
     week_start,
 )
 from sitepulse.operators.incidents import run_anchor
-from sitepulse.operators.marts import KEY, baseline_columns, rule_fail_pct, with_daily_rates
-
+from sitepulse.operators.marts import CORE_SQL, KEY, baseline_columns, rule_fail_pct, with_daily_rates
 
 
 def _zero() -> Column:
@@ -140,12 +139,23 @@ def fleet_daily_trend(core: DataFrame) -> DataFrame:
     )
 
 
+def _mean_of_rates(rate: str) -> Column:
+    """Mean of 2-decimal rates, rounded half to even at 2 decimals, exactly.
+
+    The rates are summed as whole hundredths (longs), so the mean does not
+    depend on summation order and a mean that falls exactly on a midpoint is
+    recognised as one.
+    """
+    hundredths = F.sum(F.rint(F.col(rate) * 100.0).cast("long"))
+    return F.rint(hundredths / F.count(rate)) / 100.0
+
+
 def rate_method_gap(core: DataFrame) -> DataFrame:
     """Per site-week: ratio-of-sums rate against the mean of daily rates."""
     weeks = core.groupBy("site_id", week_start("event_date").alias("week_start")).agg(
         *_funnel_sums(),
-        rnd(F.avg("delivery_rate_pct"), 2).alias("delivery_mean_rate"),
-        rnd(F.avg("valid_rate_pct"), 2).alias("valid_mean_rate"),
+        _mean_of_rates("delivery_rate_pct").alias("delivery_mean_rate"),
+        _mean_of_rates("valid_rate_pct").alias("valid_mean_rate"),
     )
     sums = weeks.select(
         "site_id",
@@ -694,3 +704,317 @@ def batch_slot_profile(events: DataFrame) -> DataFrame:
             F.max("retry_count").alias("max_retry_count"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the sources registered as views under
+# their table names; tests compare the analyses above with it.
+BATCH_RATES_SQL = CORE_SQL + """
+SELECT site_id, week_start, batches_total, batches_retried, batches_failed,
+       round_even(CAST(batches_retried AS DOUBLE) / nullif(batches_total, 0) * 100 * 100, 0) / 100 AS retry_rate_pct,
+       round_even(CAST(batches_failed AS DOUBLE) / nullif(batches_total, 0) * 100 * 100, 0) / 100 AS fail_rate_pct
+FROM (
+  SELECT site_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+         CAST(coalesce(sum(batches_total), 0) AS BIGINT) AS batches_total,
+         CAST(coalesce(sum(batches_retried), 0) AS BIGINT) AS batches_retried,
+         CAST(coalesce(sum(batches_failed), 0) AS BIGINT) AS batches_failed
+  FROM core GROUP BY ALL
+)
+"""
+
+FLEET_BREAKDOWN_SQL = CORE_SQL + """,
+g AS (
+  SELECT site_id, CAST(coalesce(sum(records_received), 0) AS BIGINT) AS r,
+         CAST(coalesce(sum(records_delivered), 0) AS BIGINT) AS d,
+         CAST(coalesce(sum(records_valid), 0) AS BIGINT) AS v
+  FROM core GROUP BY site_id
+  UNION ALL
+  SELECT NULL, CAST(coalesce(sum(records_received), 0) AS BIGINT), CAST(coalesce(sum(records_delivered), 0) AS BIGINT),
+         CAST(coalesce(sum(records_valid), 0) AS BIGINT)
+  FROM core
+)
+SELECT site_id, r AS records_received, d AS records_delivered, v AS records_valid,
+       round_even(CAST(d AS DOUBLE) / nullif(r, 0) * 100 * 100, 0) / 100 AS delivery_rate_pct,
+       round_even(CAST(v AS DOUBLE) / nullif(d, 0) * 100 * 100, 0) / 100 AS valid_rate_pct,
+       round_even(CAST(r AS DOUBLE) / nullif((SELECT r FROM g WHERE site_id IS NULL), 0) * 100 * 10, 0) / 10
+         AS volume_share_pct
+FROM g
+"""
+
+WEEKDAY_PROFILE_SQL = """
+WITH per_date AS (
+  SELECT event_date, coalesce(sum(records_received), 0) AS total FROM transfer_daily GROUP BY event_date
+),
+per_day AS (
+  SELECT isodow(event_date) AS weekday, max(dayname(event_date)) AS weekday_name,
+         count(*) AS dates, avg(total) AS mean_daily_received
+  FROM per_date GROUP BY 1
+)
+SELECT weekday, weekday_name, dates, mean_daily_received,
+       mean_daily_received / nullif((SELECT mean_daily_received FROM per_day WHERE weekday = 1), 0)
+         AS relative_to_monday
+FROM per_day
+"""
+
+SOURCE_RECONCILIATION_SQL = """
+WITH received AS (
+  SELECT event_date, site_id, max(records_received) AS rec FROM transfer_daily
+  GROUP BY ALL HAVING max(records_received) > 0
+),
+batch AS (
+  SELECT CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date, site_id, sum(record_count) AS recs
+  FROM batch_events WHERE site_id IS NOT NULL GROUP BY ALL
+),
+b AS (
+  SELECT site_id, min(x) AS batch_ratio_min, max(x) AS batch_ratio_max, avg(x) AS batch_ratio_mean FROM (
+    SELECT b.site_id, CAST(recs AS DOUBLE) / rec AS x FROM batch b JOIN received r USING (event_date, site_id)
+    WHERE recs IS NOT NULL) GROUP BY site_id
+),
+q AS (
+  SELECT site_id, min(x) AS rule_ratio_min, max(x) AS rule_ratio_max, avg(x) AS rule_ratio_mean FROM (
+    SELECT q.site_id, CAST(records_evaluated AS DOUBLE) / rec AS x
+    FROM rule_results q JOIN received r USING (event_date, site_id)
+    WHERE records_evaluated IS NOT NULL) GROUP BY site_id
+)
+SELECT coalesce(b.site_id, q.site_id) AS site_id, batch_ratio_min, batch_ratio_max, batch_ratio_mean,
+       rule_ratio_min, rule_ratio_max, rule_ratio_mean
+FROM b FULL JOIN q ON b.site_id = q.site_id
+"""
+
+NOISE_PROFILE_SQL = CORE_SQL + """,
+n AS (
+  SELECT site_id,
+         CASE WHEN baseline_delivery_pct <> 0 THEN delivery_rate_pct - baseline_delivery_pct END AS dd,
+         CASE WHEN baseline_valid_pct <> 0 THEN valid_rate_pct - baseline_valid_pct END AS vd,
+         p95_latency_seconds / nullif(baseline_p95_s, 0) AS ratio
+  FROM core WHERE NOT any_flag
+)
+SELECT site_id, count(*) AS days, stddev_samp(dd) AS delivery_sigma, stddev_samp(vd) AS valid_sigma,
+       max(abs(dd)) AS worst_delivery_dev, max(abs(vd)) AS worst_valid_dev, max(ratio) AS worst_p95_ratio
+FROM n GROUP BY ROLLUP (site_id)
+"""
+
+STEADY_STATE_LOSS_SQL = CORE_SQL + """,
+t AS (
+  SELECT CAST(coalesce(sum(records_received), 0) AS BIGINT) AS r,
+         CAST(coalesce(sum(records_delivered), 0) AS BIGINT) AS d,
+         CAST(coalesce(sum(records_valid), 0) AS BIGINT) AS v
+  FROM core WHERE NOT any_flag AND records_received IS NOT NULL AND records_delivered IS NOT NULL
+    AND records_valid IS NOT NULL
+)
+SELECT r, d, v, r - d, d - v,
+       CAST(r - v AS DOUBLE) / nullif(r, 0) * 100, CAST(r - d AS DOUBLE) / nullif(r, 0) * 100,
+       CAST(d - v AS DOUBLE) / nullif(r, 0) * 100
+FROM t
+"""
+
+RATE_METHOD_GAP_SQL = CORE_SQL + """,
+w AS (
+  SELECT site_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+         round_even(CAST(coalesce(sum(records_delivered), 0) AS DOUBLE)
+           / nullif(coalesce(sum(records_received), 0), 0) * 100 * 100, 0) / 100 AS ds,
+         round_even(sum(CAST(round(delivery_rate_pct * 100) AS BIGINT)) / count(delivery_rate_pct), 0) / 100 AS dm,
+         round_even(CAST(coalesce(sum(records_valid), 0) AS DOUBLE)
+           / nullif(coalesce(sum(records_delivered), 0), 0) * 100 * 100, 0) / 100 AS vs,
+         round_even(sum(CAST(round(valid_rate_pct * 100) AS BIGINT)) / count(valid_rate_pct), 0) / 100 AS vm
+  FROM core GROUP BY ALL
+)
+SELECT site_id, week_start, ds, dm, round_even((ds - dm) * 100, 0) / 100 AS dg,
+       vs, vm, round_even((vs - vm) * 100, 0) / 100 AS vg,
+       coalesce(round_even((ds - dm) * 100, 0) <> 0, false) OR coalesce(round_even((vs - vm) * 100, 0) <> 0, false)
+FROM w
+"""
+
+FLEET_DAILY_TREND_SQL = CORE_SQL + """
+SELECT event_date, r, d, v,
+       round_even(CAST(d AS DOUBLE) / nullif(r, 0) * 100 * 100, 0) / 100,
+       round_even(CAST(v AS DOUBLE) / nullif(d, 0) * 100 * 100, 0) / 100,
+       sites_reporting, sites_flagged
+FROM (
+  SELECT event_date, CAST(coalesce(sum(records_received), 0) AS BIGINT) AS r,
+         CAST(coalesce(sum(records_delivered), 0) AS BIGINT) AS d,
+         CAST(coalesce(sum(records_valid), 0) AS BIGINT) AS v,
+         count(DISTINCT site_id) AS sites_reporting,
+         count(DISTINCT site_id) FILTER (WHERE any_flag) AS sites_flagged
+  FROM core GROUP BY event_date
+)
+"""
+
+WORKFLOW_WEEKLY_SQL = """
+SELECT workflow, week_start, sites, r, d, v,
+       round_even(CAST(d AS DOUBLE) / nullif(r, 0) * 100 * 100, 0) / 100,
+       round_even(CAST(v AS DOUBLE) / nullif(d, 0) * 100 * 100, 0) / 100
+FROM (
+  SELECT workflow, CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(DISTINCT site_id) AS sites,
+         CAST(coalesce(sum(records_received), 0) AS BIGINT) AS r,
+         CAST(coalesce(sum(records_delivered), 0) AS BIGINT) AS d,
+         CAST(coalesce(sum(records_valid), 0) AS BIGINT) AS v
+  FROM transfer_daily GROUP BY ALL
+)
+"""
+
+_INCIDENT_DAYS_CTE = """,
+fd AS (SELECT DISTINCT site_id, event_date FROM core WHERE any_flag),
+fa AS (
+  SELECT *, event_date - CAST(dense_rank() OVER (PARTITION BY site_id ORDER BY event_date) AS INTEGER) AS a FROM fd
+),
+idays AS (
+  SELECT site_id, event_date, min(event_date) OVER (PARTITION BY site_id, a) AS start_date,
+         max(event_date) OVER (PARTITION BY site_id, a) AS end_date
+  FROM fa
+)
+"""
+
+VOLUME_SHORTFALL_SQL = CORE_SQL + _INCIDENT_DAYS_CTE + """,
+ref AS (
+  SELECT site_id, isodow(event_date) AS wd, avg(records_received) AS ref FROM core WHERE NOT any_flag GROUP BY ALL
+),
+rows AS (
+  SELECT i.site_id, i.start_date, i.end_date, c.records_received, r.ref
+  FROM core c JOIN idays i USING (site_id, event_date)
+  LEFT JOIN ref r ON r.site_id = c.site_id AND r.wd = isodow(c.event_date)
+  WHERE c.any_flag
+),
+agg AS (
+  SELECT site_id, start_date, end_date, CAST(coalesce(sum(records_received), 0) AS BIGINT) AS actual,
+         CASE WHEN count(*) FILTER (WHERE ref IS NULL) = 0 THEN sum(ref) END AS expected
+  FROM rows GROUP BY ALL
+)
+SELECT site_id, start_date, end_date, actual, expected, actual - expected,
+       round_even((actual / nullif(expected, 0) - 1) * 100 * 10, 0) / 10
+FROM agg
+"""
+
+INCIDENT_KPI_RANGES_SQL = CORE_SQL + _INCIDENT_DAYS_CTE + """,
+lf AS (
+  SELECT site_id, event_date, any_flag, 'delivery_rate_pct' AS metric, delivery_rate_pct AS value FROM core
+  UNION ALL SELECT site_id, event_date, any_flag, 'valid_rate_pct', valid_rate_pct FROM core
+  UNION ALL SELECT site_id, event_date, any_flag, 'p95_latency_seconds', CAST(p95_latency_seconds AS DOUBLE) FROM core
+),
+ins AS (
+  SELECT lf.site_id, i.start_date, metric, min(value) AS mn, max(value) AS mx
+  FROM lf JOIN idays i USING (site_id, event_date) GROUP BY ALL
+),
+nor AS (SELECT site_id, metric, min(value) AS nmn, max(value) AS nmx FROM lf WHERE NOT any_flag GROUP BY ALL)
+SELECT ins.site_id, start_date, ins.metric, mn, mx, nmn, nmx
+FROM ins LEFT JOIN nor ON nor.site_id = ins.site_id AND nor.metric = ins.metric
+"""
+
+RULE_INCIDENT_SHIFT_SQL = CORE_SQL + _INCIDENT_DAYS_CTE + """,
+r AS (
+  SELECT q.site_id, q.rule_id, q.records_failed AS f, q.records_evaluated AS e,
+         i.event_date IS NOT NULL AS inside,
+         round_even(CAST(q.records_failed AS DOUBLE) / nullif(q.records_evaluated, 0) * 100 * 1000, 0) / 1000 AS rate
+  FROM rule_results q
+  LEFT JOIN (SELECT DISTINCT site_id, event_date FROM idays) i USING (site_id, event_date)
+  WHERE q.records_failed IS NOT NULL AND q.records_evaluated IS NOT NULL
+    AND q.site_id IN (SELECT site_id FROM idays)
+)
+SELECT site_id, rule_id,
+       round_even(CAST(sum(f) FILTER (WHERE inside) AS DOUBLE) / nullif(sum(e) FILTER (WHERE inside), 0)
+         * 100 * 1000, 0) / 1000,
+       round_even(CAST(sum(f) FILTER (WHERE NOT inside) AS DOUBLE) / nullif(sum(e) FILTER (WHERE NOT inside), 0)
+         * 100 * 1000, 0) / 1000,
+       max(rate) FILTER (WHERE inside)
+FROM r GROUP BY ALL
+"""
+
+RULE_BREACH_DAYS_SQL = CORE_SQL + """
+SELECT q.event_date, q.site_id, q.rule_id, q.rule_fail_pct,
+       EXISTS (SELECT 1 FROM core c WHERE c.any_flag AND c.event_date = q.event_date AND c.site_id = q.site_id)
+FROM rule_rows q WHERE q.rule_fail_pct > 1.0
+"""
+
+_SITE_NOISE_CTE = """,
+noise AS (
+  SELECT site_id,
+         stddev_samp(CASE WHEN baseline_delivery_pct <> 0 THEN delivery_rate_pct - baseline_delivery_pct END) AS ds,
+         stddev_samp(CASE WHEN baseline_valid_pct <> 0 THEN valid_rate_pct - baseline_valid_pct END) AS vs
+  FROM core WHERE NOT any_flag GROUP BY site_id
+)
+"""
+
+SIGMA_DEVIATIONS_SQL = CORE_SQL + _SITE_NOISE_CTE + """
+SELECT c.site_id, c.event_date, delivery_rate_pct - baseline_delivery_pct,
+       (delivery_rate_pct - baseline_delivery_pct) / nullif(ds, 0),
+       valid_rate_pct - baseline_valid_pct, (valid_rate_pct - baseline_valid_pct) / nullif(vs, 0), any_flag
+FROM core c LEFT JOIN noise n ON n.site_id = c.site_id
+"""
+
+DISPERSION_FLAGS_SQL = CORE_SQL + _SITE_NOISE_CTE + """
+SELECT c.site_id, c.event_date,
+       coalesce(delivery_rate_pct < baseline_delivery_pct - 4.0 * ds, false) AS fd,
+       coalesce(valid_rate_pct < baseline_valid_pct - 4.0 * vs, false) AS fv,
+       coalesce(delivery_rate_pct < baseline_delivery_pct - 4.0 * ds, false)
+         OR coalesce(valid_rate_pct < baseline_valid_pct - 4.0 * vs, false),
+       any_flag
+FROM core c LEFT JOIN noise n ON n.site_id = c.site_id
+"""
+
+CALENDAR_GAP_REPORT_SQL = """
+WITH spans AS (SELECT site_id, min(event_date) AS f, max(event_date) AS l FROM transfer_daily GROUP BY site_id),
+cal AS (
+  SELECT CAST(d AS DATE) AS event_date FROM range(
+    (SELECT CAST(min(event_date) AS TIMESTAMP) FROM transfer_daily),
+    (SELECT CAST(max(event_date) AS TIMESTAMP) FROM transfer_daily) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+)
+SELECT s.site_id, c.event_date, c.event_date BETWEEN s.f AND s.l,
+       NOT EXISTS (SELECT 1 FROM transfer_daily t WHERE t.event_date = c.event_date)
+FROM spans s CROSS JOIN cal c
+WHERE NOT EXISTS (SELECT 1 FROM transfer_daily t WHERE t.site_id = s.site_id AND t.event_date = c.event_date)
+"""
+
+FRESHNESS_CHECK_SQL = """
+WITH s AS (SELECT site_id, max(event_date) AS last_daily_date FROM transfer_daily GROUP BY site_id),
+e AS (SELECT site_id, max(event_ts_utc) AS last_event_ts FROM batch_events GROUP BY site_id)
+SELECT s.site_id, last_daily_date, e.last_event_ts,
+       CAST((SELECT max(event_date) FROM transfer_daily) - last_daily_date AS BIGINT) AS days_behind,
+       (SELECT max(event_date) FROM transfer_daily) - last_daily_date > 1 AS stale
+FROM s LEFT JOIN e ON e.site_id = s.site_id
+"""
+
+RECONCILIATION_MONITOR_SQL = """
+WITH received AS (
+  SELECT event_date, site_id, max(records_received) AS rec FROM transfer_daily
+  GROUP BY ALL HAVING max(records_received) > 0
+),
+batch AS (
+  SELECT CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date, site_id, sum(record_count) AS recs
+  FROM batch_events WHERE site_id IS NOT NULL GROUP BY ALL
+),
+j AS (
+  SELECT event_date, site_id, CAST(recs AS BIGINT) AS batch_records, rec AS records_received,
+         CAST(recs AS DOUBLE) / rec AS ratio
+  FROM batch JOIN received USING (event_date, site_id) WHERE recs IS NOT NULL
+),
+m AS (SELECT *, median(ratio) OVER (PARTITION BY site_id) AS site_median_ratio FROM j)
+SELECT event_date, site_id, batch_records, records_received, ratio, site_median_ratio,
+       ratio / nullif(site_median_ratio, 0) AS deviation,
+       coalesce(ratio / nullif(site_median_ratio, 0) < 0.5 OR ratio / nullif(site_median_ratio, 0) > 2.0, false)
+FROM m
+"""
+
+FIXED_PERIOD_BASELINES_SQL = """
+WITH r AS (
+  SELECT site_id, p95_latency_seconds,
+         round_even(CAST(records_delivered AS DOUBLE) / nullif(records_received, 0) * 100 * 100, 0) / 100 AS d,
+         round_even(CAST(records_valid AS DOUBLE) / nullif(records_delivered, 0) * 100 * 100, 0) / 100 AS v
+  FROM transfer_daily WHERE event_date BETWEEN DATE '2026-01-05' AND DATE '2026-02-01'
+)
+SELECT site_id, count(*), round_even(median(d) * 100, 0) / 100, round_even(median(v) * 100, 0) / 100,
+       round_even(median(p95_latency_seconds) * 100, 0) / 100
+FROM r GROUP BY site_id
+"""
+
+CHANGE_LOG_CLEAN_SQL = """
+SELECT DISTINCT change_id, change_ts_utc, CAST(timezone('UTC', change_ts_utc) AS DATE),
+       upper(trim(scope)), upper(trim(scope)) = 'CONDUIT', change_type, description, environment
+FROM change_log
+"""
+
+BATCH_SLOT_PROFILE_SQL = """
+SELECT site_id, CAST(hour(timezone('UTC', event_ts_utc)) AS BIGINT) AS hour, count(*),
+       count(*) FILTER (WHERE status = 'failed'), count(*) FILTER (WHERE retry_count > 0),
+       count(DISTINCT CAST(timezone('UTC', event_ts_utc) AS DATE)) FILTER (WHERE status = 'failed'),
+       max(retry_count)
+FROM batch_events WHERE site_id IS NOT NULL GROUP BY ALL
+"""
