@@ -32,7 +32,7 @@ from sitepulse.functions import (
     utc_hour,
     week_start,
 )
-from sitepulse.operators.incidents import run_anchor
+from sitepulse.operators.incidents import INCIDENTS_SQL, run_anchor
 from sitepulse.operators.marts import CORE_SQL, KEY, baseline_columns, rule_fail_pct, with_daily_rates
 
 
@@ -1018,3 +1018,46 @@ SELECT site_id, CAST(hour(timezone('UTC', event_ts_utc)) AS BIGINT) AS hour, cou
        max(retry_count)
 FROM batch_events WHERE site_id IS NOT NULL GROUP BY ALL
 """
+
+_CHANGES_CTE = """,
+ch AS (
+  SELECT DISTINCT change_id, change_ts_utc, change_type, upper(trim(scope)) AS scope_norm,
+         upper(trim(scope)) = 'CONDUIT' AS fleet_wide
+  FROM change_log
+)
+"""
+
+INCIDENT_CHANGE_CONTEXT_SQL = CORE_SQL + INCIDENTS_SQL + _CHANGES_CTE + """,
+m AS (
+  SELECT i.site_id, i.start_date, ch.change_id, ch.change_ts_utc, ch.change_type, ch.fleet_wide
+  FROM incidents i JOIN ch
+    ON (ch.scope_norm = i.site_id OR ch.fleet_wide)
+   AND CAST(timezone('UTC', ch.change_ts_utc) AS DATE) BETWEEN i.start_date AND i.end_date
+),
+ff AS (
+  SELECT i.site_id, i.start_date, min(e.event_ts_utc) AS first_failed_ts
+  FROM incidents i JOIN batch_events e
+    ON e.site_id = i.site_id AND e.status = 'failed'
+   AND CAST(timezone('UTC', e.event_ts_utc) AS DATE) BETWEEN i.start_date AND i.end_date
+  GROUP BY ALL
+)
+SELECT i.site_id, i.start_date, i.end_date, m.change_id, m.change_ts_utc, m.change_type, m.fleet_wide,
+       ff.first_failed_ts, (epoch_us(m.change_ts_utc) - epoch_us(ff.first_failed_ts)) / 60000000.0
+FROM incidents i
+LEFT JOIN m ON m.site_id = i.site_id AND m.start_date = i.start_date
+LEFT JOIN ff ON ff.site_id = i.site_id AND ff.start_date = i.start_date
+"""
+
+ROLLOUT_ATTRIBUTION_SQL = CORE_SQL + INCIDENTS_SQL + _CHANGES_CTE + """,
+cand AS (
+  SELECT i.site_id, i.start_date, ch.*,
+         row_number() OVER (PARTITION BY i.site_id, i.start_date
+                            ORDER BY ch.change_ts_utc DESC, ch.fleet_wide ASC, ch.change_id ASC) AS rn
+  FROM incidents i JOIN ch
+    ON (ch.scope_norm = i.site_id OR ch.fleet_wide)
+   AND ch.change_ts_utc < CAST(i.start_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+)
+SELECT i.site_id, i.start_date, c.change_id, c.change_ts_utc, c.change_type, c.fleet_wide,
+       (epoch_us(CAST(i.start_date AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(c.change_ts_utc)) / 3600000000.0
+FROM incidents i LEFT JOIN cand c ON c.site_id = i.site_id AND c.start_date = i.start_date AND c.rn = 1
+"""

@@ -222,3 +222,52 @@ def quality_report(
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
+
+
+# Reference SQL (DuckDB dialect) for the source checks (violation counts).
+DAILY_SOURCE_CHECKS_SQL = """
+WITH s AS (
+  SELECT count(*) AS n, count(DISTINCT (event_date, site_id)) AS k, count(DISTINCT event_date) AS d,
+         count(DISTINCT site_id) AS st, min(event_date) AS f, max(event_date) AS l,
+         count(*) FILTER (WHERE NOT coalesce(records_received >= records_delivered
+           AND records_delivered >= records_valid AND records_valid >= 0, false)) AS c4,
+         count(*) FILTER (WHERE records_received IS NULL OR records_delivered IS NULL OR records_valid IS NULL
+           OR p95_latency_seconds IS NULL) AS c5,
+         count(*) FILTER (WHERE NOT coalesce(p95_latency_seconds > 0, false)) AS c6
+  FROM transfer_daily
+),
+v AS (
+  SELECT 'C1' AS id, n - k AS x FROM s
+  UNION ALL SELECT 'C2', abs(n - d * st) FROM s
+  UNION ALL SELECT 'C3', CAST(isodow(f) <> 1 AS INT) + CAST(isodow(l) <> 7 AS INT) + CAST(d % 7 <> 0 AS INT) FROM s
+  UNION ALL SELECT 'C4', c4 FROM s UNION ALL SELECT 'C5', c5 FROM s UNION ALL SELECT 'C6', c6 FROM s
+)
+SELECT id, CASE WHEN x = 0 THEN 'PASS' ELSE 'FAIL' END, CAST(x AS BIGINT) FROM v
+"""
+
+EVENT_SOURCE_CHECKS_SQL = """
+WITH ek AS (
+  SELECT DISTINCT CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date, site_id
+  FROM batch_events WHERE site_id IS NOT NULL
+),
+dk AS (SELECT DISTINCT event_date, site_id FROM transfer_daily),
+v AS (
+  SELECT 'C7' AS id, (SELECT count(*) FROM (SELECT * FROM ek EXCEPT SELECT * FROM dk))
+                   + (SELECT count(*) FROM (SELECT * FROM dk EXCEPT SELECT * FROM ek)) AS x
+  UNION ALL SELECT 'C8', count(*) FILTER (WHERE NOT coalesce(status IN ('success', 'failed'), false)) FROM batch_events
+  UNION ALL SELECT 'C9', count(*) FILTER (WHERE NOT coalesce(retry_count >= 0, false)) FROM batch_events
+)
+SELECT id, CASE WHEN x = 0 THEN 'PASS' ELSE 'FAIL' END, CAST(x AS BIGINT) FROM v
+"""
+
+RULE_SOURCE_CHECKS_SQL = """
+WITH v AS (
+  SELECT 'C10' AS id, count(*) FILTER (WHERE NOT coalesce(records_failed <= records_evaluated, false)) AS x
+  FROM rule_results
+  UNION ALL
+  SELECT 'C11', count(*) FROM (
+    SELECT DISTINCT event_date, site_id FROM transfer_daily
+    EXCEPT SELECT DISTINCT event_date, site_id FROM rule_results)
+)
+SELECT id, CASE WHEN x = 0 THEN 'PASS' ELSE 'FAIL' END, CAST(x AS BIGINT) FROM v
+"""

@@ -185,3 +185,51 @@ def fleet_weekly_duration_p95(events: DataFrame) -> DataFrame:
     return q.join(sites, "week_start").select(
         "week_start", "batches", F.col("_quantile").alias("p95_duration_s"), "sites"
     )
+
+
+# Reference SQL (DuckDB dialect) over the sources registered as views under
+# their table names; tests compare the operators above with it.
+_UTC_DATE = "CAST(timezone('UTC', event_ts_utc) AS DATE)"
+
+DEDUP_BATCH_EVENTS_SQL = "SELECT DISTINCT * FROM batch_events"
+
+DUPLICATE_EVENT_REPORT_SQL = f"""
+SELECT transfer_id, count(*) AS copies, any_value(site_id) AS site_id, any_value({_UTC_DATE}) AS event_date
+FROM batch_events GROUP BY transfer_id HAVING count(*) > 1
+"""
+
+FAILED_BATCH_LOG_SQL = f"""
+SELECT DISTINCT transfer_id, {_UTC_DATE}, event_ts_utc, site_id, status, retry_count, duration_seconds,
+       error_message
+FROM batch_events WHERE lower(trim(status)) IN ('failed', 'timeout')
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, count(*),
+       count(*) FILTER (WHERE loaded_at > CAST({_UTC_DATE} + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 48 HOUR),
+       max((epoch_us(loaded_at) - epoch_us(event_ts_utc)) / 3600000000.0),
+       count(DISTINCT site_id) FILTER (
+         WHERE loaded_at > CAST({_UTC_DATE} + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 48 HOUR)
+FROM batch_events GROUP BY 1
+"""
+
+WEEKLY_DURATION_P95_SQL = f"""
+SELECT site_id, CAST(date_trunc('week', {_UTC_DATE}) AS DATE) AS week_start, count(*),
+       quantile_disc(duration_seconds, 0.95), max(duration_seconds)
+FROM batch_events WHERE site_id IS NOT NULL AND duration_seconds IS NOT NULL GROUP BY ALL
+"""
+
+FLEET_WEEKLY_DURATION_P95_SQL = f"""
+SELECT CAST(date_trunc('week', {_UTC_DATE}) AS DATE) AS week_start, count(*),
+       quantile_disc(duration_seconds, 0.95), count(DISTINCT site_id)
+FROM batch_events WHERE duration_seconds IS NOT NULL GROUP BY ALL
+"""
+
+INGEST_EVENTS_QUARANTINE_SQL = """
+SELECT *, CASE WHEN site_id IS NULL THEN 'null_site'
+               WHEN status IS NULL OR status NOT IN ('success', 'failed') THEN 'bad_status'
+               ELSE 'bad_retry' END AS reason
+FROM batch_events
+WHERE site_id IS NULL OR status IS NULL OR status NOT IN ('success', 'failed')
+   OR retry_count IS NULL OR retry_count < 0
+"""

@@ -140,3 +140,26 @@ def reload_partitions(mart_rows: DataFrame, table: str) -> None:
         .partitionBy("event_date")
         .parquet(table)
     )
+
+
+# Reference SQL (DuckDB dialect).  Ties in the latest version time may keep
+# any row, so the comparison covers the key, version time and origin.
+INCREMENTAL_DAILY_UPSERT_KEYS_SQL = """
+WITH v AS (
+  SELECT event_date, site_id, extracted_at AS t, false AS restated FROM transfer_daily
+  UNION ALL SELECT event_date, site_id, restated_at, true FROM daily_restatements
+)
+SELECT event_date, site_id, max(t) AS version_ts FROM v GROUP BY ALL
+"""
+
+LATE_EVENT_PARTITION_RELOAD_SQL = """
+WITH mark AS (SELECT max(loaded_at) AS a FROM batch_events),
+ev AS (SELECT *, CAST(timezone('UTC', event_ts_utc) AS DATE) AS d FROM batch_events
+       WHERE loaded_at <= (SELECT a FROM mark)),
+touched AS (
+  SELECT DISTINCT d FROM ev WHERE site_id IS NOT NULL AND loaded_at > TIMESTAMPTZ '2026-07-06 00:00:00+00'
+)
+SELECT d AS event_date, site_id, count(*), count(*) FILTER (WHERE status = 'failed'),
+       count(*) FILTER (WHERE retry_count > 0), max(retry_count), max(duration_seconds)
+FROM ev WHERE site_id IS NOT NULL AND d IN (SELECT d FROM touched) GROUP BY ALL
+"""
