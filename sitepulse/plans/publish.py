@@ -85,7 +85,13 @@ def publish_csv_marts(spark: SparkSession, path: str, out: str | None = None) ->
     for name in MART_NAMES:
         df = built[name].select(*[f.name for f in schemas.MARTS[name].fields])
         target = f"{folder}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(target)
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(target)
+        )
         back = read_csv(spark, target, schemas.MARTS[name])
         written, read = _comparable(df), _comparable(back)
         diff = written.exceptAll(read).unionByName(read.exceptAll(written))

@@ -56,6 +56,8 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFram
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
