@@ -214,7 +214,7 @@ def judge_against_baselines(rows: DataFrame, baselines: DataFrame, thresholds=No
         rnd(pct("records_valid", "records_delivered"), 2).alias("valid_rate_pct"),
         "p95_latency_seconds",
     )
-    joined = rated.join(F.broadcast(baselines), "site_id", "left")
+    joined = rated.join(baselines, "site_id", "left")
     fd = F.coalesce(c("delivery_rate_pct") < c("baseline_delivery_pct") - t.delivery_drop_pp, F.lit(False))
     fv = F.coalesce(c("valid_rate_pct") < c("baseline_valid_pct") - t.valid_drop_pp, F.lit(False))
     fl = F.coalesce(c("p95_latency_seconds") > t.p95_ratio * c("baseline_p95_s"), F.lit(False))
