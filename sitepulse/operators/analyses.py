@@ -706,6 +706,54 @@ def batch_slot_profile(events: DataFrame) -> DataFrame:
     )
 
 
+
+def retry_storm_days(events: DataFrame, min_retries: int = 2) -> DataFrame:
+    """Site-days on which every batch retried at least ``min_retries`` times.
+
+    A whole day of retried batches points at the site's endpoint or
+    credentials rather than at single bad batches.  Rows without a site or
+    retry count are left out; repeats count each time.
+    """
+    c = F.col
+    return (
+        events.where(c("site_id").isNotNull() & c("retry_count").isNotNull())
+        .groupBy(utc_date("event_ts_utc").alias("event_date"), "site_id")
+        .agg(
+            F.count(F.lit(1)).alias("batches"),
+            F.min("retry_count").alias("min_retry_count"),
+            F.max("retry_count").alias("max_retry_count"),
+            F.count_if(c("status") == "failed").alias("failed"),
+        )
+        .where(c("min_retry_count") >= F.lit(min_retries))
+    )
+
+
+def slot_failure_streaks(events: DataFrame) -> DataFrame:
+    """Per site and UTC hour slot: runs of consecutive days with a failed batch in that slot.
+
+    One row per run: first and last day and its length.  A batch slot that
+    fails day after day shows up as a long run.  The run rule is the same
+    gaps-and-islands rule as for incidents, partitioned by (site, hour).
+    """
+    c = F.col
+    days = (
+        events.where(c("site_id").isNotNull() & (c("status") == "failed"))
+        .select("site_id", utc_hour("event_ts_utc").alias("hour"), utc_date("event_ts_utc").alias("event_date"))
+        .distinct()
+    )
+    rank = F.dense_rank().over(Window.partitionBy("site_id", "hour").orderBy("event_date"))
+    return (
+        days.withColumn("_anchor", F.date_sub("event_date", rank.cast("int")))
+        .groupBy("site_id", "hour", "_anchor")
+        .agg(
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+            F.count(F.lit(1)).alias("days"),
+        )
+        .drop("_anchor")
+    )
+
+
 # Reference SQL (DuckDB dialect) over the sources registered as views under
 # their table names; tests compare the analyses above with it.
 BATCH_RATES_SQL = CORE_SQL + """
@@ -1061,3 +1109,23 @@ SELECT i.site_id, i.start_date, c.change_id, c.change_ts_utc, c.change_type, c.f
        (epoch_us(CAST(i.start_date AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(c.change_ts_utc)) / 3600000000.0
 FROM incidents i LEFT JOIN cand c ON c.site_id = i.site_id AND c.start_date = i.start_date AND c.rn = 1
 """
+
+RETRY_STORM_DAYS_SQL = """
+SELECT CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date, site_id, count(*), min(retry_count),
+       max(retry_count), count(*) FILTER (WHERE status = 'failed')
+FROM batch_events WHERE site_id IS NOT NULL AND retry_count IS NOT NULL
+GROUP BY ALL HAVING min(retry_count) >= 2
+"""
+
+SLOT_FAILURE_STREAKS_SQL = """
+WITH d AS (
+  SELECT DISTINCT site_id, CAST(hour(timezone('UTC', event_ts_utc)) AS BIGINT) AS hour,
+         CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date
+  FROM batch_events WHERE site_id IS NOT NULL AND status = 'failed'
+),
+a AS (
+  SELECT *, event_date - CAST(row_number() OVER (PARTITION BY site_id, hour ORDER BY event_date) AS INTEGER) AS k
+  FROM d
+)
+SELECT site_id, hour, min(event_date), max(event_date), count(*) FROM a GROUP BY site_id, hour, k
+"""

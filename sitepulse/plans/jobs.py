@@ -136,107 +136,140 @@ def stakeholder_scorecard(spark: SparkSession, path: str) -> DataFrame:
 
 
 def batch_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Per site-week share of batches that retried and that failed."""
     return analyses.batch_rates(_core(spark, path))
 
 
 def fleet_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    """Whole-window fleet volume and rates with a per-site breakdown and volume shares."""
     return analyses.fleet_breakdown(_core(spark, path))
 
 
 def weekday_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Mean fleet daily received volume per weekday, relative to Monday."""
     return analyses.weekday_profile(read_source(spark, path, "transfer_daily"))
 
 
 def source_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Per site: batch records and rule populations against received volume."""
     s = load_catalog(spark, path)
     return analyses.source_reconciliation(s.daily, s.events, s.rules)
 
 
 def noise_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Spread and worst deviation from baseline on unflagged days, per site and fleet."""
     return analyses.noise_profile(_core(spark, path))
 
 
 def sigma_deviations(spark: SparkSession, path: str) -> DataFrame:
+    """Each site-day's deviation from baseline in units of the site's noise."""
     core = _core(spark, path)
     return analyses.sigma_deviations(core, analyses.noise_profile(core))
 
 
 def dispersion_flags(spark: SparkSession, path: str) -> DataFrame:
+    """Flags scaled to each site's noise beside the fixed-point flags."""
     core = _core(spark, path)
     return analyses.dispersion_flags(core, analyses.noise_profile(core))
 
 
 def volume_shortfall(spark: SparkSession, path: str) -> DataFrame:
+    """Records missing during each incident against the usual volume of the same weekdays."""
     return analyses.volume_shortfall(_core(spark, path))
 
 
 def incident_change_context(spark: SparkSession, path: str) -> DataFrame:
+    """Changes in scope during each incident and their offset from the first failed batch."""
     s = load_catalog(spark, path)
     core = marts.site_day_core(s.daily, s.events, s.rules)
     return analyses.incident_change_context(incidents.incident_windows(core), s.changes, s.events)
 
 
 def rollout_attribution(spark: SparkSession, path: str) -> DataFrame:
+    """The latest in-scope change before each incident's first day ended, with lead time."""
     s = load_catalog(spark, path)
     core = marts.site_day_core(s.daily, s.events, s.rules)
     return analyses.rollout_attribution(incidents.incident_windows(core), s.changes)
 
 
 def steady_state_loss(spark: SparkSession, path: str) -> DataFrame:
+    """Funnel loss by stage on unflagged days."""
     return analyses.steady_state_loss(_core(spark, path))
 
 
 def rate_method_gap(spark: SparkSession, path: str) -> DataFrame:
+    """Per site-week: ratio of sums against the mean of daily rates."""
     return analyses.rate_method_gap(_core(spark, path))
 
 
 def rule_incident_shift(spark: SparkSession, path: str) -> DataFrame:
+    """Each rule's failure rate inside incidents against outside them."""
     s = load_catalog(spark, path)
     core = marts.site_day_core(s.daily, s.events, s.rules)
     return analyses.rule_incident_shift(s.rules, core)
 
 
+def retry_storm_days(spark: SparkSession, path: str) -> DataFrame:
+    """Site-days on which every batch retried at least twice."""
+    return analyses.retry_storm_days(read_source(spark, path, "batch_events"))
+
+
+def slot_failure_streaks(spark: SparkSession, path: str) -> DataFrame:
+    """Runs of consecutive days with a failed batch in the same site and hour slot."""
+    return analyses.slot_failure_streaks(read_source(spark, path, "batch_events"))
+
+
 def batch_slot_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Failures and retries by site and UTC hour of batch start."""
     return analyses.batch_slot_profile(read_source(spark, path, "batch_events"))
 
 
 def incident_kpi_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Each KPI's range inside each incident against the site's normal range."""
     return analyses.incident_kpi_ranges(_core(spark, path))
 
 
 def rule_breach_days(spark: SparkSession, path: str) -> DataFrame:
+    """Rule results above the breach line, marked by whether the site-day was flagged."""
     s = load_catalog(spark, path)
     core = marts.site_day_core(s.daily, s.events, s.rules)
     return analyses.rule_breach_days(marts.rule_failure_rates(s.rules), core)
 
 
 def fleet_daily_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Fleet totals and rates per day with reporting and flagged site counts."""
     return analyses.fleet_daily_trend(_core(spark, path))
 
 
 def workflow_weekly(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly volumes and rates per transfer workflow."""
     return analyses.workflow_weekly(read_source(spark, path, "transfer_daily"))
 
 
 def calendar_gap_report(spark: SparkSession, path: str) -> DataFrame:
+    """Site-days missing from the daily extract against the full calendar."""
     return analyses.calendar_gap_report(read_source(spark, path, "transfer_daily"))
 
 
 def freshness_check(spark: SparkSession, path: str) -> DataFrame:
+    """How far each site's latest daily row and batch lag the fleet."""
     return analyses.freshness_check(read_source(spark, path, "transfer_daily"), read_source(spark, path, "batch_events"))
 
 
 def reconciliation_monitor(spark: SparkSession, path: str) -> DataFrame:
+    """Batch records over received volume per site-day against the site's median ratio."""
     return analyses.reconciliation_monitor(
         read_source(spark, path, "batch_events"), read_source(spark, path, "transfer_daily")
     )
 
 
 def fixed_period_baselines(spark: SparkSession, path: str) -> DataFrame:
+    """Per-site baselines over the fixed reference period."""
     return analyses.fixed_period_baselines(read_source(spark, path, "transfer_daily"))
 
 
 def change_log_clean(spark: SparkSession, path: str) -> DataFrame:
+    """One row per change with a normalised scope and fleet-wide marker."""
     return analyses.clean_changes(read_source(spark, path, "change_log"))
 
 
@@ -248,34 +281,42 @@ def _events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dedup_batch_events(spark: SparkSession, path: str) -> DataFrame:
+    """The batch log with one row per transfer id."""
     return hygiene.dedup_batch_events(_events(spark, path))
 
 
 def duplicate_event_report(spark: SparkSession, path: str) -> DataFrame:
+    """Transfers logged more than once, with copy counts."""
     return hygiene.duplicate_event_report(_events(spark, path))
 
 
 def failed_batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every failed or timed-out transfer with its message."""
     return hygiene.failed_batch_log(_events(spark, path))
 
 
 def late_arrival_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per UTC event day: rows beyond the lateness allowance and the worst delay."""
     return hygiene.late_arrival_report(_events(spark, path))
 
 
 def approx_distinct_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct transfers per site-day beside the row count."""
     return hygiene.approx_distinct_transfers(_events(spark, path))
 
 
 def approx_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate p50, p95 and p99 batch duration per site and fleet."""
     return hygiene.approx_duration_quantiles(_events(spark, path))
 
 
 def weekly_duration_p95(spark: SparkSession, path: str) -> DataFrame:
+    """Exact weekly p95 of batch duration per site."""
     return hygiene.weekly_duration_p95(_events(spark, path))
 
 
 def fleet_weekly_duration_p95(spark: SparkSession, path: str) -> DataFrame:
+    """Exact weekly p95 of batch duration for the whole fleet."""
     return hygiene.fleet_weekly_duration_p95(_events(spark, path))
 
 
@@ -283,23 +324,28 @@ def fleet_weekly_duration_p95(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_source_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks C1-C6 on the daily funnel."""
     return checks.daily_source_checks(read_source(spark, path, "transfer_daily"))
 
 
 def event_source_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks C7-C9 on the batch log."""
     return checks.event_source_checks(_events(spark, path), read_source(spark, path, "transfer_daily"))
 
 
 def rule_source_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks C10-C11 on the rule results."""
     return checks.rule_source_checks(read_source(spark, path, "rule_results"), read_source(spark, path, "transfer_daily"))
 
 
 def model_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks C12-C13 on the built core."""
     s = load_catalog(spark, path)
     return checks.model_checks(marts.site_day_core(s.daily, s.events, s.rules), s.daily)
 
 
 def weekly_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Checks C14-C16 of the weekly rollup against the core."""
     core, weekly = _core_and_weekly(spark, path)
     return checks.weekly_checks(weekly, core, spark)
 
@@ -308,17 +354,20 @@ def weekly_checks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def incremental_daily_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """The daily table with the latest restated version of each key."""
     return incremental.incremental_daily_upsert(
         read_source(spark, path, "transfer_daily"), read_source(spark, path, "daily_restatements")
     )
 
 
 def restatement_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Restated site-days whose any_flag changes once restatements apply."""
     s = load_catalog(spark, path)
     return incremental.restatement_impact(s.daily, read_source(spark, path, "daily_restatements"), s.events, s.rules)
 
 
 def late_event_partition_reload(spark: SparkSession, path: str) -> DataFrame:
+    """Batch-mart rows of the days that received rows after the previous load mark."""
     return incremental.late_event_partition_reload(_events(spark, path))
 
 
