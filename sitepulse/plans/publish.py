@@ -109,12 +109,15 @@ def publish_csv_marts(spark: SparkSession, path: str, out: str | None = None) ->
 
 
 def quality_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Run all sixteen checks, write the report as a table and return it as read back."""
+    """Run all sixteen checks, write the report as a table and return it as read back.
+
+    The core is stored once (lineage cut) and the model and weekly checks
+    read the stored copy.
+    """
     folder = _folder(spark, "quality_report", out)
     s = load_catalog(spark, path)
-    core = marts.site_day_core(s.daily, s.events, s.rules)
-    weekly = marts.weekly_scorecard(core)
-    report = checks.quality_report(s.daily, s.events, s.rules, core, weekly)
+    built = build_marts(spark, path, f"{folder}/_work")
+    report = checks.quality_report(s.daily, s.events, s.rules, built["site_day_core"], built["weekly_scorecard"])
     report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
