@@ -1,4 +1,8 @@
-"""Operators on small hand-made tables, including odd rows."""
+"""Operators on small hand-made tables, including odd rows.
+
+Every row in these tests is made up for the test, including the deliberately
+corrupted ones (duplicate keys, impossible counts, unknown statuses).
+"""
 
 from __future__ import annotations
 
