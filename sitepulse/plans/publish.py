@@ -122,6 +122,34 @@ def quality_report(spark: SparkSession, path: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{folder}/report")
 
 
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A published mart read back with its declared schema, or None when it was never written."""
+    from pyspark.errors import AnalysisException
+
+    from sitepulse.sources import conform
+
+    try:
+        df = spark.read.parquet(f"{folder}/{name}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return conform(df, schemas.MARTS[name], name)
+
+
+def quality_report_on_published(spark: SparkSession, path: str, marts_folder: str) -> DataFrame:
+    """The sixteen checks with the model and weekly checks run on the published marts.
+
+    Source checks read the extracts under ``path``; the core and weekly
+    checks read ``site_day_core`` and ``weekly_scorecard`` from
+    ``marts_folder`` and are SKIP when those tables are absent.
+    """
+    s = load_catalog(spark, path)
+    core = read_published(spark, marts_folder, "site_day_core")
+    weekly = read_published(spark, marts_folder, "weekly_scorecard")
+    return checks.quality_report(s.daily, s.events, s.rules, core, weekly)
+
+
 def enforce_quality(report: DataFrame) -> None:
     """Raise QualityFailure listing the failed checks, if any."""
     failed = report.where(F.col("status") == "FAIL").select("check_id").orderBy("check_id").collect()

@@ -109,3 +109,13 @@ def test_late_reload_respects_an_explicit_as_of(spark, data_dir):
         .count()
     )
     assert rows.select("event_date").distinct().count() == expected_days
+
+
+def test_checks_on_published_marts_skip_when_absent(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    absent = publish.quality_report_on_published(spark, src, f"{scratch}/nothing")
+    assert sorted(r.check_id for r in absent.where("status = 'SKIP'").collect()) == ["C12", "C13", "C14", "C15", "C16"]
+    publish.nightly_rebuild(spark, src, f"{scratch}/marts").collect()
+    present = publish.quality_report_on_published(spark, src, f"{scratch}/marts")
+    assert present.where("status = 'SKIP'").count() == 0
+    assert present.count() == 16
