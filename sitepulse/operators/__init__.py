@@ -1,0 +1 @@
+"""DataFrame operators: marts, incidents, scorecard, analyses, hygiene, checks, incremental upkeep."""
