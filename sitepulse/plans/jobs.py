@@ -389,3 +389,15 @@ def load_sources(spark: SparkSession, path: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB SQL for load_sources over the sources registered as views.
+LOAD_SOURCES_SQL = """
+SELECT t.source, t.row_count, (SELECT count(*) FROM duckdb_columns() c WHERE c.table_name = t.source) AS column_count
+FROM (
+  SELECT 'transfer_daily' AS source, count(*) AS row_count FROM transfer_daily
+  UNION ALL SELECT 'batch_events', count(*) FROM batch_events
+  UNION ALL SELECT 'rule_results', count(*) FROM rule_results
+  UNION ALL SELECT 'change_log', count(*) FROM change_log
+) t
+"""
