@@ -33,7 +33,7 @@ from sitepulse.functions import (
     week_start,
 )
 from sitepulse.operators.incidents import INCIDENTS_SQL, run_anchor
-from sitepulse.operators.marts import CORE_SQL, KEY, baseline_columns, rule_fail_pct, with_daily_rates
+from sitepulse.operators.marts import CORE_SQL, KEY, named_columns, baseline_columns, rule_fail_pct, with_daily_rates
 
 
 def _zero() -> Column:
@@ -1129,3 +1129,25 @@ a AS (
 )
 SELECT site_id, hour, min(event_date), max(event_date), count(*) FROM a GROUP BY site_id, hour, k
 """
+
+
+# Result column names of the SQL above, as the queries name them.
+SIGMA_DEVIATIONS_SQL = named_columns(SIGMA_DEVIATIONS_SQL, ['site_id', 'event_date', 'delivery_dev', 'delivery_sigmas', 'valid_dev', 'valid_sigmas', 'any_flag'])
+DISPERSION_FLAGS_SQL = named_columns(DISPERSION_FLAGS_SQL, ['site_id', 'event_date', 'flag_delivery_sigma', 'flag_valid_sigma', 'any_sigma_flag', 'any_flag'])
+VOLUME_SHORTFALL_SQL = named_columns(VOLUME_SHORTFALL_SQL, ['site_id', 'start_date', 'end_date', 'actual_received', 'expected_received', 'shortfall', 'shortfall_pct'])
+INCIDENT_CHANGE_CONTEXT_SQL = named_columns(INCIDENT_CHANGE_CONTEXT_SQL, ['site_id', 'start_date', 'end_date', 'change_id', 'change_ts_utc', 'change_type', 'fleet_wide', 'first_failed_ts', 'offset_minutes'])
+ROLLOUT_ATTRIBUTION_SQL = named_columns(ROLLOUT_ATTRIBUTION_SQL, ['site_id', 'start_date', 'change_id', 'change_ts_utc', 'change_type', 'fleet_wide', 'lead_hours'])
+STEADY_STATE_LOSS_SQL = named_columns(STEADY_STATE_LOSS_SQL, ['records_received', 'records_delivered', 'records_valid', 'lost_in_transfer', 'lost_in_validation', 'total_loss_pct', 'transfer_loss_pct', 'validation_loss_pct'])
+RATE_METHOD_GAP_SQL = named_columns(RATE_METHOD_GAP_SQL, ['site_id', 'week_start', 'delivery_sum_rate', 'delivery_mean_rate', 'delivery_gap', 'valid_sum_rate', 'valid_mean_rate', 'valid_gap', 'differs'])
+RULE_INCIDENT_SHIFT_SQL = named_columns(RULE_INCIDENT_SHIFT_SQL, ['site_id', 'rule_id', 'inside_fail_pct', 'outside_fail_pct', 'max_inside_daily_pct'])
+BATCH_SLOT_PROFILE_SQL = named_columns(BATCH_SLOT_PROFILE_SQL, ['site_id', 'hour', 'batches', 'failed', 'retried', 'days_with_failure', 'max_retry_count'])
+RETRY_STORM_DAYS_SQL = named_columns(RETRY_STORM_DAYS_SQL, ['event_date', 'site_id', 'batches', 'min_retry_count', 'max_retry_count', 'failed'])
+SLOT_FAILURE_STREAKS_SQL = named_columns(SLOT_FAILURE_STREAKS_SQL, ['site_id', 'hour', 'first_day', 'last_day', 'days'])
+INCIDENT_KPI_RANGES_SQL = named_columns(INCIDENT_KPI_RANGES_SQL, ['site_id', 'start_date', 'metric', 'incident_min', 'incident_max', 'normal_min', 'normal_max'])
+RULE_BREACH_DAYS_SQL = named_columns(RULE_BREACH_DAYS_SQL, ['event_date', 'site_id', 'rule_id', 'rule_fail_pct', 'on_flagged_day'])
+FLEET_DAILY_TREND_SQL = named_columns(FLEET_DAILY_TREND_SQL, ['event_date', 'records_received', 'records_delivered', 'records_valid', 'delivery_rate_pct', 'valid_rate_pct', 'sites_reporting', 'sites_flagged'])
+WORKFLOW_WEEKLY_SQL = named_columns(WORKFLOW_WEEKLY_SQL, ['workflow', 'week_start', 'sites', 'records_received', 'records_delivered', 'records_valid', 'delivery_rate_pct', 'valid_rate_pct'])
+CALENDAR_GAP_REPORT_SQL = named_columns(CALENDAR_GAP_REPORT_SQL, ['site_id', 'event_date', 'inside_site_span', 'date_missing_everywhere'])
+RECONCILIATION_MONITOR_SQL = named_columns(RECONCILIATION_MONITOR_SQL, ['event_date', 'site_id', 'batch_records', 'records_received', 'ratio', 'site_median_ratio', 'deviation', 'out_of_band'])
+FIXED_PERIOD_BASELINES_SQL = named_columns(FIXED_PERIOD_BASELINES_SQL, ['site_id', 'days', 'baseline_delivery_pct', 'baseline_valid_pct', 'baseline_p95_s'])
+CHANGE_LOG_CLEAN_SQL = named_columns(CHANGE_LOG_CLEAN_SQL, ['change_id', 'change_ts_utc', 'change_date', 'scope_norm', 'fleet_wide', 'change_type', 'description', 'environment'])

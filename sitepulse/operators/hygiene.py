@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import LATE_ALLOWANCE_HOURS
 from sitepulse.functions import day_start_ts, hours_between, utc_date, week_start
+from sitepulse.operators.marts import named_columns
 from sitepulse.schemas import EVENTS
 
 EVENT_COLUMNS = [f.name for f in EVENTS.fields]
@@ -233,3 +234,10 @@ FROM batch_events
 WHERE site_id IS NULL OR status IS NULL OR status NOT IN ('success', 'failed')
    OR retry_count IS NULL OR retry_count < 0
 """
+
+
+# Result column names of the SQL above, as the queries name them.
+FAILED_BATCH_LOG_SQL = named_columns(FAILED_BATCH_LOG_SQL, ['transfer_id', 'event_date', 'event_ts_utc', 'site_id', 'status', 'retry_count', 'duration_seconds', 'error_message'])
+LATE_ARRIVAL_REPORT_SQL = named_columns(LATE_ARRIVAL_REPORT_SQL, ['event_date', 'rows', 'late_rows', 'max_delay_hours', 'late_sites'])
+WEEKLY_DURATION_P95_SQL = named_columns(WEEKLY_DURATION_P95_SQL, ['site_id', 'week_start', 'batches', 'p95_duration_s', 'max_duration_s'])
+FLEET_WEEKLY_DURATION_P95_SQL = named_columns(FLEET_WEEKLY_DURATION_P95_SQL, ['week_start', 'batches', 'p95_duration_s', 'sites'])

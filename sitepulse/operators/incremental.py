@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import PREVIOUS_LOAD_MARK
 from sitepulse.functions import pct, rnd
-from sitepulse.operators.marts import KEY, batch_reliability, site_day_core
+from sitepulse.operators.marts import KEY, batch_reliability, named_columns, site_day_core
 from sitepulse.schemas import DAILY_COLUMNS
 
 UPSERT_COLUMNS = [*DAILY_COLUMNS, "version_ts", "restated"]
@@ -163,3 +163,7 @@ SELECT d AS event_date, site_id, count(*), count(*) FILTER (WHERE status = 'fail
        count(*) FILTER (WHERE retry_count > 0), max(retry_count), max(duration_seconds)
 FROM ev WHERE site_id IS NOT NULL AND d IN (SELECT d FROM touched) GROUP BY ALL
 """
+
+
+# Result column names of the SQL above, as the queries name them.
+LATE_EVENT_PARTITION_RELOAD_SQL = named_columns(LATE_EVENT_PARTITION_RELOAD_SQL, ['event_date', 'site_id', 'batches_total', 'batches_failed', 'batches_retried', 'max_retry_count', 'max_batch_duration_s'])

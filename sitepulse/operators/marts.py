@@ -255,6 +255,11 @@ def kpi_trends(core: DataFrame) -> DataFrame:
     ).select("site_id", "event_date", "metric", "value", "in_incident")
 
 
+def named_columns(sql: str, columns: list[str]) -> str:
+    """Wrap SQL so that its result columns carry the given names, in order."""
+    return f"SELECT * FROM ({sql}) AS named_result({', '.join(columns)})"
+
+
 # Reference SQL (DuckDB dialect) over the sources registered as views under
 # their table names.  Tests run it beside the DataFrame operators.
 CORE_SQL = """
