@@ -34,14 +34,7 @@ def batch_reliability(events: DataFrame) -> DataFrame:
     """
     return (
         events.where(F.col("site_id").isNotNull())
-        .select(
-            utc_date("event_ts_utc").alias("event_date"),
-            "site_id",
-            "status",
-            "retry_count",
-            "duration_seconds",
-        )
-        .groupBy(*KEY)
+        .groupBy(utc_date("event_ts_utc").alias("event_date"), "site_id")
         .agg(
             F.count(F.lit(1)).alias("batches_total"),
             F.count_if(F.col("status") == "failed").alias("batches_failed"),
@@ -91,17 +84,20 @@ def rule_day_summary(rules: DataFrame, thresholds: Thresholds = DEFAULT) -> Data
     )
 
 
-def with_daily_rates(daily: DataFrame) -> DataFrame:
-    """Daily rows with delivery and valid rates (2 decimals, half to even).
+def daily_rate_columns() -> list[Column]:
+    """Delivery and valid rates of a daily row (2 decimals, half to even).
 
     Valid rate divides by delivered records, not received ones.
     """
-    return daily.withColumns(
-        {
-            "delivery_rate_pct": rnd(pct("records_delivered", "records_received"), 2),
-            "valid_rate_pct": rnd(pct("records_valid", "records_delivered"), 2),
-        }
-    )
+    return [
+        rnd(pct("records_delivered", "records_received"), 2).alias("delivery_rate_pct"),
+        rnd(pct("records_valid", "records_delivered"), 2).alias("valid_rate_pct"),
+    ]
+
+
+def with_daily_rates(daily: DataFrame) -> DataFrame:
+    """Daily rows with their delivery and valid rates."""
+    return daily.select("*", *daily_rate_columns())
 
 
 def baseline_columns(over=None) -> list[Column]:
@@ -185,15 +181,15 @@ def site_day_core(
     window partitioned by site so the core needs no join back to a baseline
     table; the same partitioning serves the weekly and incident operators.
     """
-    rated = with_daily_rates(daily.select(*DAILY_COLUMNS))
+    rated = daily.select(*DAILY_COLUMNS, *daily_rate_columns())
     joined = rated.join(batch_reliability(events), KEY, "left").join(
         rule_day_summary(rules, thresholds), KEY, "left"
     )
-    by_site = Window.partitionBy("site_id")
-    with_base = joined.select("*", *baseline_columns(by_site))
+    with_base = joined.select("*", *baseline_columns(Window.partitionBy("site_id")))
     flags = flag_columns(thresholds)
     any_flag = flags["flag_delivery"] | flags["flag_valid"] | flags["flag_latency"] | flags["flag_retry"]
-    return with_base.withColumns(flags).withColumn("any_flag", any_flag).select(*CORE_ORDER)
+    named = {**flags, "any_flag": any_flag}
+    return with_base.select(*[named[c].alias(c) if c in named else F.col(c) for c in CORE_ORDER])
 
 
 def flagged_days(core: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ read with the declared schema, a header check and ``FAILFAST`` parsing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,9 +44,25 @@ def conform(df: DataFrame, declared: T.StructType, name: str = "source") -> Data
     return df.select(*declared_names, *extras)
 
 
+# Schemas of Parquet tables already checked in this Spark application, by path.
+_CHECKED: dict[tuple[str, str], T.StructType] = {}
+
+
 def read_parquet(spark: SparkSession, path: str, declared: T.StructType, name: str = "source") -> DataFrame:
-    """Read a Parquet table and conform it to its declared schema."""
-    return conform(spark.read.parquet(path), declared, name)
+    """Read a Parquet table and conform it to its declared schema.
+
+    The first read of a path in an application takes the schema from the
+    files and checks it; later reads reuse the checked schema and skip the
+    footer scan (a table is not expected to change its columns while one
+    application runs).
+    """
+    key = (spark.sparkContext.applicationId, path)
+    checked = _CHECKED.get(key)
+    if checked is not None:
+        return spark.read.schema(checked).parquet(path)
+    df = conform(spark.read.parquet(path), declared, name)
+    _CHECKED[key] = df.schema
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
@@ -72,14 +88,32 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(root, name), schemas.SOURCES[name], name)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The extracts of one run, as lazy DataFrames."""
+    """The extracts of one run, read on first use with their declared schemas.
+
+    A job touches only the sources it needs, so a job over the daily table
+    never lists or validates the batch log.
+    """
 
-    daily: DataFrame
-    events: DataFrame
-    rules: DataFrame
-    changes: DataFrame
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return read_source(self._spark, self._root, "transfer_daily")
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return read_source(self._spark, self._root, "batch_events")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        return read_source(self._spark, self._root, "rule_results")
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        return read_source(self._spark, self._root, "change_log")
 
     def register(self) -> None:
         """Expose the sources as temporary views under their table names."""
@@ -90,10 +124,5 @@ class Sources:
 
 
 def load_catalog(spark: SparkSession, root: str) -> Sources:
-    """Read the four extracts of a run from folder ``root``."""
-    return Sources(
-        daily=read_source(spark, root, "transfer_daily"),
-        events=read_source(spark, root, "batch_events"),
-        rules=read_source(spark, root, "rule_results"),
-        changes=read_source(spark, root, "change_log"),
-    )
+    """The four extracts of a run in folder ``root``, each read when first used."""
+    return Sources(spark, root)
