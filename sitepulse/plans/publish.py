@@ -9,11 +9,16 @@ executor never recomputes the whole core.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse import schemas
-from sitepulse.operators import checks, hygiene, marts
+from sitepulse.config import PREVIOUS_LOAD_MARK
+from sitepulse.operators import checks, hygiene, incremental, marts
 from sitepulse.session import shared_folder
 from sitepulse.sources import load_catalog, read_csv, read_source
 
@@ -24,8 +29,14 @@ class QualityFailure(RuntimeError):
     """At least one data-quality check failed."""
 
 
-def _folder(spark: SparkSession, job: str, out: str | None) -> str:
-    return (out or f"{shared_folder(spark)}/{job}").rstrip("/")
+def _folder(spark: SparkSession, job: str, out: str | None, path: str | None = None) -> str:
+    """The job's output folder: ``out``, or one per job (and source folder) under the shared folder."""
+    if out:
+        return out.rstrip("/")
+    folder = f"{shared_folder(spark)}/{job}"
+    if path is not None:
+        folder += "/" + hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+    return folder
 
 
 def build_marts(spark: SparkSession, path: str, out: str) -> dict[str, DataFrame]:
@@ -124,8 +135,6 @@ def quality_report(spark: SparkSession, path: str, out: str | None = None) -> Da
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A published mart read back with its declared schema, or None when it was never written."""
-    from pyspark.errors import AnalysisException
-
     from sitepulse.sources import conform
 
     try:
@@ -164,3 +173,91 @@ def ingest_events_quarantine(spark: SparkSession, path: str, out: str | None = N
     clean.write.mode("overwrite").parquet(f"{folder}/clean")
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantined")
     return spark.read.parquet(f"{folder}/quarantined")
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.parquet(folder).schema
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+    return True
+
+
+# Sites are grouped into this many buckets for the stored core, so a restatement
+# rewrites the core of its bucket only.
+SITE_BUCKETS = 256
+
+
+def site_bucket():
+    """Bucket of a site id for the stored core."""
+    return F.pmod(F.xxhash64("site_id"), F.lit(SITE_BUCKETS))
+
+
+def maintain_daily_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Keep a persistent daily table current with the restatements of ``path``.
+
+    The table (partitioned by event_date) is created from the daily extract on
+    first use; restated rows are merged into the date partitions they touch,
+    latest version winning, keys not yet present inserted; rerunning with the
+    same restatements changes nothing.  The core of the site buckets that had
+    a restatement is then recomputed from the table (a baseline spans all of
+    a site's days) and overwrites those buckets of ``site_day_core``.
+    Returns the maintained table.
+    """
+    folder = _folder(spark, "incremental_daily_upsert", out, path)
+    table = f"{folder}/daily"
+    daily = read_source(spark, path, "transfer_daily")
+    restatements = read_source(spark, path, "daily_restatements")
+    if not _exists(spark, table):
+        initial = incremental.latest_versions(
+            daily.select(
+                *incremental.DAILY_COLUMNS, F.col("extracted_at").alias("version_ts"), F.lit(False).alias("restated")
+            )
+        )
+        initial.write.mode("overwrite").partitionBy("event_date").parquet(table)
+    incremental.merge_restatements(spark, table, restatements, f"{folder}/staging/{uuid.uuid4().hex}")
+    stored = spark.read.parquet(table)
+    touched = restatements.select(site_bucket().alias("site_bucket")).distinct()
+
+    def in_touched(df: DataFrame) -> DataFrame:
+        return df.withColumn("site_bucket", site_bucket()).join(F.broadcast(touched), "site_bucket", "left_semi")
+
+    core = marts.site_day_core(
+        in_touched(stored), in_touched(read_source(spark, path, "batch_events")), in_touched(read_source(spark, path, "rule_results"))
+    )
+    (
+        core.withColumn("site_bucket", site_bucket())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("site_bucket")
+        .parquet(f"{folder}/site_day_core")
+    )
+    return spark.read.parquet(table).select(*incremental.UPSERT_COLUMNS)
+
+
+def reload_late_partitions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Keep a stored batch mart current: recompute only the days that received late rows.
+
+    On first use the mart is built from the rows loaded by the previous load
+    mark.  Each run recomputes the UTC days that received rows after that
+    mark, overwrites only those date partitions, and returns their rows.
+    """
+    folder = _folder(spark, "late_event_partition_reload", out, path)
+    table = f"{folder}/batch_reliability"
+    events = read_source(spark, path, "batch_events")
+    if not _exists(spark, table):
+        previous = events.where(F.col("loaded_at") <= F.lit(PREVIOUS_LOAD_MARK))
+        marts.batch_reliability(previous).write.mode("overwrite").partitionBy("event_date").parquet(table)
+    rows = incremental.late_event_partition_reload(events)
+    staged = f"{folder}/staging/{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").parquet(staged)
+    reloaded = spark.read.parquet(staged)
+    incremental.reload_partitions(reloaded, table)
+    touched = reloaded.select("event_date").distinct()
+    return (
+        spark.read.parquet(table)
+        .join(F.broadcast(touched), "event_date", "left_semi")
+        .select(*[f.name for f in schemas.BATCH_MART.fields])
+    )

@@ -119,3 +119,26 @@ def test_checks_on_published_marts_skip_when_absent(spark, data_dir, scratch):
     present = publish.quality_report_on_published(spark, src, f"{scratch}/marts")
     assert present.where("status = 'SKIP'").count() == 0
     assert present.count() == 16
+
+
+def test_maintained_daily_table_equals_the_upsert_and_reruns_are_idempotent(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.01"
+    cols = ["event_date", "site_id", "version_ts", "restated"]
+    expected = sorted(map(tuple, jobs.incremental_daily_upsert(spark, src).select(*cols).collect()))
+    first = sorted(map(tuple, publish.maintain_daily_table(spark, src, scratch).select(*cols).collect()))
+    second = sorted(map(tuple, publish.maintain_daily_table(spark, src, scratch).select(*cols).collect()))
+    assert first == expected == second
+    core = spark.read.parquet(f"{scratch}/site_day_core")
+    restated_sites = {r.site_id for r in read_source(spark, src, "daily_restatements").select("site_id").distinct().collect()}
+    assert restated_sites <= {r.site_id for r in core.select("site_id").distinct().collect()}
+    stored = spark.read.parquet(f"{scratch}/daily")
+    for site in restated_sites:
+        assert core.where(F.col("site_id") == site).count() == stored.where(F.col("site_id") == site).count()
+
+
+def test_stored_mart_reload_matches_the_recomputed_days(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.01"
+    expected = sorted(map(tuple, jobs.late_event_partition_reload(spark, src).collect()))
+    first = sorted(map(tuple, publish.reload_late_partitions(spark, src, scratch).collect()))
+    again = sorted(map(tuple, publish.reload_late_partitions(spark, src, scratch).collect()))
+    assert first == expected == again
