@@ -60,7 +60,7 @@ def nightly_rebuild(spark: SparkSession, path: str, out: str | None = None) -> D
     Returns one row per table (table_name, row_count), counted from the
     tables as read back.  A rerun on the same input writes the same tables.
     """
-    folder = _folder(spark, "nightly_rebuild", out)
+    folder = _folder(spark, "nightly_rebuild", out, path)
     built = build_marts(spark, path, folder)
     for name, df in built.items():
         if name != "site_day_core":
@@ -90,7 +90,7 @@ def publish_csv_marts(spark: SparkSession, path: str, out: str | None = None) ->
     values_equal is true when the rows read back equal the rows written as
     multisets (``exceptAll`` both ways is empty).
     """
-    folder = _folder(spark, "publish_csv_marts", out)
+    folder = _folder(spark, "publish_csv_marts", out, path)
     built = build_marts(spark, path, f"{folder}/_work")
     results = []
     for name in MART_NAMES:
@@ -125,7 +125,7 @@ def quality_report(spark: SparkSession, path: str, out: str | None = None) -> Da
     The core is stored once (lineage cut) and the model and weekly checks
     read the stored copy.
     """
-    folder = _folder(spark, "quality_report", out)
+    folder = _folder(spark, "quality_report", out, path)
     s = load_catalog(spark, path)
     built = build_marts(spark, path, f"{folder}/_work")
     report = checks.quality_report(s.daily, s.events, s.rules, built["site_day_core"], built["weekly_scorecard"])
@@ -168,7 +168,7 @@ def enforce_quality(report: DataFrame) -> None:
 
 def ingest_events_quarantine(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Split the batch log into clean and quarantined tables; return the quarantined rows."""
-    folder = _folder(spark, "ingest_events_quarantine", out)
+    folder = _folder(spark, "ingest_events_quarantine", out, path)
     clean, quarantined = hygiene.split_quarantine(read_source(spark, path, "batch_events"))
     clean.write.mode("overwrite").parquet(f"{folder}/clean")
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantined")
