@@ -37,3 +37,17 @@ def test_weekly_rollup_adds_no_shuffle_after_the_core(spark, data_dir):
     core_plan = _plan(jobs.site_day_core(spark, f"{data_dir}/sf0.001"))
     weekly_plan = _plan(jobs.weekly_scorecard(spark, f"{data_dir}/sf0.001"))
     assert weekly_plan.count("Exchange hashpartitioning") <= core_plan.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["site_day_core", "weekly_scorecard", "incident_windows", "incident_narratives", "latest_week_scorecard",
+     "volume_shortfall", "rule_incident_shift", "reconciliation_monitor", "weekly_duration_p95", "threshold_sensitivity"],
+)
+def test_windows_are_partitioned(spark, data_dir, name):
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    assert not [w for w in windows if re.search(r"\], \[\], \[", w)], windows
