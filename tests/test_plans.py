@@ -39,15 +39,30 @@ def test_weekly_rollup_adds_no_shuffle_after_the_core(spark, data_dir):
     assert weekly_plan.count("Exchange hashpartitioning") <= core_plan.count("Exchange hashpartitioning")
 
 
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window specifications in a plan string that have no partitioning expression."""
+    import re
+
+    found = []
+    for spec in re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan):
+        first = spec.split(",")[0].strip()
+        if not first or re.search(r"(ASC|DESC) NULLS (FIRST|LAST)$", first):
+            found.append(spec)
+    return found
+
+
+def test_unpartitioned_window_detection(spark, data_dir):
+    # The reliability ranking ranks the distinct (flagged days, incidents) pairs in one window.
+    plan = _plan(jobs.site_reliability_ranking(spark, f"{data_dir}/sf0.001"))
+    assert unpartitioned_windows(plan)
+
+
 @pytest.mark.parametrize(
     "name",
     ["site_day_core", "weekly_scorecard", "incident_windows", "incident_narratives", "latest_week_scorecard",
      "volume_shortfall", "rule_incident_shift", "reconciliation_monitor", "weekly_duration_p95", "threshold_sensitivity"],
 )
 def test_windows_are_partitioned(spark, data_dir, name):
-    import re
-
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
-    assert windows
-    assert not [w for w in windows if re.search(r"\], \[\], \[", w)], windows
+    assert "windowspecdefinition" in plan
+    assert not unpartitioned_windows(plan)
