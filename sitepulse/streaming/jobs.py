@@ -279,25 +279,70 @@ def incident_sessions(alert_keys: DataFrame) -> DataFrame:
     ).drop("_anchor")
 
 
+SESSION_SCHEMA = "site_id string, start_date date, end_date date, days long"
+
+
+def _site_runs(key, batches, state):
+    """Stateful step per site: add the new alert days, emit the site's current runs.
+
+    The state holds the site's distinct alert days; a run is a maximal
+    stretch of consecutive days, so a day that arrives late can join or
+    bridge runs, and the emitted set always replaces the site's previous one.
+    """
+    import datetime as _dt
+
+    import pandas as pd
+
+    days = set(state.get[0]) if state.exists else set()
+    for batch in batches:
+        days.update(batch["event_date"].tolist())
+    ordered = sorted(days)
+    state.update((ordered,))
+    runs, start, prev = [], None, None
+    for day in ordered:
+        if prev is None or day - prev != _dt.timedelta(days=1):
+            if start is not None:
+                runs.append((start, prev))
+            start = day
+        prev = day
+    if start is not None:
+        runs.append((start, prev))
+    yield pd.DataFrame(
+        {
+            "site_id": [key[0]] * len(runs),
+            "start_date": [r[0] for r in runs],
+            "end_date": [r[1] for r in runs],
+            "days": [(r[1] - r[0]).days + 1 for r in runs],
+        }
+    )
+
+
 def run_incident_sessions(spark: SparkSession, alerts_folder: str, out: str) -> DataFrame:
     """Keep runs of consecutive alert days per site up to date as alerts stream in.
 
-    Each micro-batch of alert keys is appended to ``out``/keys (partition of
-    its batch id); the runs are the gaps-and-islands of all keys so far, so a
-    run closes as soon as a later non-alert date separates it and reopens
-    nothing on replay.
+    Alerts are grouped by site in a stateful ``applyInPandasWithState`` step
+    whose state is the site's alert days (bounded by the calendar); each
+    micro-batch emits the full current run list of every site it touched, and
+    the sink keeps, per site, the list of its latest micro-batch.  A run
+    closes as soon as a later non-alert date separates it; replays rewrite
+    the same batch partition.
     """
-    keys_path = f"{out}/keys"
-    key_writer = _batch_partition_writer(keys_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        key_writer(batch.select("site_id", "event_date"), batch_id)
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
+    snapshots = f"{out}/runs"
+    writer = _batch_partition_writer(snapshots)
     stream = spark.readStream.schema(
         "event_date date, site_id string, delivery_rate_pct double, valid_rate_pct double, "
         "p95_latency_seconds long, flag_delivery boolean, flag_valid boolean, flag_latency boolean"
     ).parquet(alerts_folder)
-    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    keys = _read_or_empty(spark, keys_path, "site_id string, event_date date, batch_id long")
-    return incident_sessions(keys).select("site_id", "start_date", "end_date", "days")
-
+    runs = (
+        stream.select("site_id", "event_date")
+        .groupBy("site_id")
+        .applyInPandasWithState(
+            _site_runs, SESSION_SCHEMA, "days array<date>", "update", GroupStateTimeout.NoTimeout
+        )
+    )
+    _run(runs.writeStream.outputMode("update").foreachBatch(writer), f"{out}/_checkpoint")
+    history = _read_or_empty(spark, snapshots, SESSION_SCHEMA + ", batch_id long")
+    latest = history.groupBy("site_id").agg(F.max("batch_id").alias("batch_id"))
+    return history.join(latest, ["site_id", "batch_id"]).select("site_id", "start_date", "end_date", "days")
