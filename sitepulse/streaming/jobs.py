@@ -13,7 +13,9 @@ State is bounded by watermarks wherever the semantics allow: copies of a
 batch share their load time, so de-duplication keeps a transfer id only
 for a short allowance on ``loaded_at``.  Per-key summaries are written as
 partial aggregates per micro-batch and merged when read, so no unbounded
-aggregation state is held in the stream.
+aggregation state is held in the stream.  Incident sessions are a custom
+stateful step (``applyInPandasWithState``) keyed by site, whose state is
+the site's alert days.
 """
 
 from __future__ import annotations
