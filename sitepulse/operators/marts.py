@@ -60,27 +60,32 @@ def rule_failure_rates(rules: DataFrame) -> DataFrame:
 def rule_day_summary(rules: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
     """Per site-day: worst rule rate, number of breaching rows, worst rule, breaching rules.
 
-    One aggregate computes all four: the worst rule is the ``min_by`` over
-    (negated rate, rule id), so ties go to the smallest id and null rates
-    never win; the breaching list is a sorted distinct set joined by commas,
-    '' when nothing breaches.
+    The worst rule is the minimum of (negated rate, rule id), so ties go to
+    the smallest id and null rates never win.  The list of breaching rules
+    is built from the breaching rows only, which are few, in a separate small
+    aggregate joined back on the key; keeping a set per site-day out of the
+    main aggregate lets it run without per-group object buffers.  A site-day
+    with rule rows but no breach gets the empty string.
     """
+    rated = rules.select(*KEY, "rule_id", rule_fail_pct().alias("rule_fail_pct"))
     rate = F.col("rule_fail_pct")
     breach = rate > F.lit(thresholds.rule_breach_pct)
-    return (
-        rules.select(*KEY, "rule_id", rule_fail_pct().alias("rule_fail_pct"))
+    summary = rated.groupBy(*KEY).agg(
+        F.max(rate).alias("dq_worst_rule_fail_pct"),
+        F.count_if(breach).alias("dq_rules_breaching"),
+        F.min(F.when(rate.isNotNull(), F.struct((-rate).alias("r"), F.col("rule_id").alias("id")))).alias("_worst"),
+    )
+    breaching = (
+        rated.where(breach)
         .groupBy(*KEY)
-        .agg(
-            F.max(rate).alias("dq_worst_rule_fail_pct"),
-            F.count_if(breach).alias("dq_rules_breaching"),
-            F.min_by(
-                "rule_id",
-                F.when(rate.isNotNull(), F.struct((-rate).alias("r"), F.col("rule_id").alias("id"))),
-            ).alias("dq_worst_rule_id"),
-            F.array_join(F.array_sort(F.collect_set(F.when(breach, F.col("rule_id")))), ",").alias(
-                "dq_breaching_rule_ids"
-            ),
-        )
+        .agg(F.array_join(F.array_sort(F.collect_set("rule_id")), ",").alias("_ids"))
+    )
+    return summary.join(breaching, KEY, "left").select(
+        *KEY,
+        "dq_worst_rule_fail_pct",
+        "dq_rules_breaching",
+        F.col("_worst.id").alias("dq_worst_rule_id"),
+        F.coalesce("_ids", F.lit("")).alias("dq_breaching_rule_ids"),
     )
 
 
