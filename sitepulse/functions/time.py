@@ -17,19 +17,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Integer floor division of a long by a positive constant, without doubles."""
+    exact = value - F.pmod(value, F.lit(divisor))
+    return F.call_function("div", exact, F.lit(divisor))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant."""
-    micros = F.unix_micros(_col(ts))
-    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """UTC hour of day (0-23) of an instant, as a long."""
     within_day = F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY))
-    return ((within_day - F.pmod(within_day, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast(
-        "long"
-    )
+    return _floor_div(within_day, MICROS_PER_HOUR).cast("long")
 
 
 def day_start_ts(d: Column | str, plus_days: int = 0) -> Column:

@@ -86,3 +86,9 @@ def test_thousands_and_english_list(spark):
     )
     got = [r.y for r in df.select(english_list("a").alias("y")).collect()]
     assert got == ["", "delivery", "delivery and latency", "delivery, data quality and retries"]
+
+
+def test_utc_date_floors_before_the_epoch(spark):
+    df = spark.sql("SELECT TIMESTAMP '1969-12-31 23:00:00+00:00' AS ts")
+    row = df.select(utc_date("ts").alias("d"), utc_hour("ts").alias("h")).first()
+    assert row.d == dt.date(1969, 12, 31) and row.h == 23
