@@ -27,3 +27,10 @@ def test_stakeholder_page_has_a_line_per_site_the_fleet_and_each_incident(spark,
     assert len(sections["incidents"]) == len(stories)
     for s in stories:
         assert any(s.span in line and s.details in line and s.recovery in line for line in sections["incidents"])
+
+
+def test_dedup_keeps_one_row_per_transfer_id(spark, data_dir):
+    out = jobs.dedup_batch_events(spark, f"{data_dir}/odd")
+    assert out.count() == out.select("transfer_id").distinct().count()
+    events = spark.read.parquet(f"{data_dir}/odd/batch_events.parquet")
+    assert out.count() == events.select("transfer_id").distinct().count()
