@@ -30,7 +30,6 @@ from sitepulse.config import LATE_ALLOWANCE_HOURS, REFERENCE_PERIOD
 from sitepulse.functions import day_start_ts, pct, rnd, utc_date
 from sitepulse.operators.analyses import fixed_period_baselines
 from sitepulse.operators.hygiene import EVENT_COLUMNS, is_late
-from sitepulse.operators.incidents import run_anchor
 from sitepulse.operators.marts import KEY, rule_fail_pct
 
 # How long a transfer id is remembered after its load time.  Redelivered
@@ -271,16 +270,6 @@ def run_flag_alerts(
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 
-def incident_sessions(alert_keys: DataFrame) -> DataFrame:
-    """Runs of consecutive alert days per site: start, end and number of days."""
-    anchored = alert_keys.select("site_id", "event_date").distinct().withColumn("_anchor", run_anchor())
-    return anchored.groupBy("site_id", "_anchor").agg(
-        F.min("event_date").alias("start_date"),
-        F.max("event_date").alias("end_date"),
-        F.count(F.lit(1)).alias("days"),
-    ).drop("_anchor")
-
-
 SESSION_SCHEMA = "site_id string, start_date date, end_date date, days long"
 
 
