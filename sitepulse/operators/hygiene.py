@@ -113,11 +113,14 @@ def late_arrival_report(events: DataFrame, allowance_hours: int = LATE_ALLOWANCE
     )
 
 
-def approx_distinct_transfers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_transfers(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per site-day: exact row count and a HyperLogLog++ estimate of distinct transfer ids.
 
     The sketch merges map-side, so a hot site-day costs one small sketch
-    per task.  The estimate is capped by the row count.
+    per task.  A relative standard deviation of 2 % keeps 4,096 registers
+    per site-day (about 3 KB) and puts 5 % at 2.5 standard deviations; a
+    1 % target would quadruple the buffer of every group.  The estimate is
+    capped by the row count.
     """
     return (
         events.where(F.col("site_id").isNotNull())
