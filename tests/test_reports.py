@@ -34,3 +34,36 @@ def test_dedup_keeps_one_row_per_transfer_id(spark, data_dir):
     assert out.count() == out.select("transfer_id").distinct().count()
     events = spark.read.parquet(f"{data_dir}/odd/batch_events.parquet")
     assert out.count() == events.select("transfer_id").distinct().count()
+
+
+def test_distinct_transfer_estimates_meet_their_accuracy_on_real_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sitepulse.functions import utc_date
+
+    folder = f"{data_dir}/sf0.01"
+    events = spark.read.parquet(f"{folder}/batch_events.parquet")
+    exact = (
+        events.where(F.col("site_id").isNotNull())
+        .groupBy(utc_date("event_ts_utc").alias("event_date"), "site_id")
+        .agg(F.count_distinct("transfer_id").alias("exact"))
+    )
+    joined = jobs.approx_distinct_transfers(spark, folder).join(exact, ["event_date", "site_id"])
+    within = joined.select((F.abs(F.col("distinct_transfers") - F.col("exact")) <= 0.05 * F.col("exact")).alias("ok"))
+    share = within.agg(F.avg(F.col("ok").cast("double"))).first()[0]
+    assert share >= 0.95
+    assert joined.where(F.col("distinct_transfers") > F.col("rows")).count() == 0
+
+
+def test_approximate_quantiles_rank_within_one_percent_on_real_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/sf0.01"
+    events = spark.read.parquet(f"{folder}/batch_events.parquet").where(F.col("duration_seconds").isNotNull())
+    q = {r.site_id: r for r in jobs.approx_duration_quantiles(spark, folder).collect()}
+    for site in ["SITE-00-0000", None]:
+        rows = events if site is None else events.where(F.col("site_id") == site)
+        n = rows.count()
+        for value, target in [(q[site].p50_s, 0.5), (q[site].p95_s, 0.95), (q[site].p99_s, 0.99)]:
+            share = rows.where(F.col("duration_seconds") <= value).count() / n
+            assert abs(share - target) <= 0.01
