@@ -38,15 +38,16 @@ def dedup_batch_events(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
-    """Transfers logged more than once, with their copy counts."""
+    """Transfers logged more than once, with their copy counts.
+
+    Copies of a transfer are identical, so its site and day are part of the
+    grouping key and the count runs as a plain hash aggregate.
+    """
     return (
-        events.groupBy("transfer_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("site_id").alias("site_id"),
-            F.first(utc_date("event_ts_utc")).alias("event_date"),
-        )
+        events.groupBy("transfer_id", "site_id", utc_date("event_ts_utc").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+        .select("transfer_id", "copies", "site_id", "event_date")
     )
 
 
