@@ -51,6 +51,7 @@ LETTERS = {
     r"\p{Lu}": "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ",
     r"\p{L}": "àáâäçèéêëìíîïñòóôöùúûü",
 }
+SAME_LENGTH_ATTEMPTS = 3
 MAX_ATTEMPTS = 50
 
 
@@ -61,7 +62,10 @@ def kind_of(entity: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
-    """What stands for an entity; each attempt gives another value."""
+    """What stands for an entity; each attempt gives another value.
+
+    Short entities can have fewer free values than there are entities; later attempts add digits.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
     # Each place draws from its own part of the digest, which is run through again for long entities.
     draw = lambda i: F.conv(F.substring(F.sha2(F.concat(digest, i.cast("string")), 256), 1, 8), 16, 10).cast("long")
@@ -88,7 +92,8 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     hexadecimal = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]"), pick("0123456789", i)).when(c.rlike("[a-f]"), pick("abcdef", i)).otherwise(pick("ABCDEF", i))), "")
     domain = F.when(entity == F.upper(entity), F.upper(F.substring(digest, 1, 8))).otherwise(F.substring(digest, 1, 8))
     ending = F.when(entity == F.upper(entity), ".EXAMPLE").otherwise(".example")
-    return (
+    more = F.translate(F.substring(digest, 9, max(0, attempt - SAME_LENGTH_ATTEMPTS)), "abcdef", "012345")
+    value = (
         F.when(kind == "given_name", names)
         .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
         .when(kind == "secret", hexadecimal)
@@ -96,6 +101,7 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         .when(kind == "phone", F.concat(F.regexp_extract(entity, r"^(\+[0-9]{1,2})?", 1), spelled(F.regexp_replace(entity, r"^\+[0-9]{1,2}", ""))))
         .otherwise(spelled(entity))
     )
+    return F.concat(value, more)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
