@@ -711,20 +711,23 @@ def retry_storm_days(events: DataFrame, min_retries: int = 2) -> DataFrame:
     """Site-days on which every batch retried at least ``min_retries`` times.
 
     A whole day of retried batches points at the site's endpoint or
-    credentials rather than at single bad batches.  Rows without a site or
-    retry count are left out; repeats count each time.
+    credentials rather than at single bad batches.  A day with a batch whose
+    retry count is unknown does not qualify.  Rows without a site are left
+    out; repeats count each time.
     """
     c = F.col
     return (
-        events.where(c("site_id").isNotNull() & c("retry_count").isNotNull())
+        events.where(c("site_id").isNotNull())
         .groupBy(utc_date("event_ts_utc").alias("event_date"), "site_id")
         .agg(
             F.count(F.lit(1)).alias("batches"),
+            F.count("retry_count").alias("_known"),
             F.min("retry_count").alias("min_retry_count"),
             F.max("retry_count").alias("max_retry_count"),
             F.count_if(c("status") == "failed").alias("failed"),
         )
-        .where(c("min_retry_count") >= F.lit(min_retries))
+        .where((c("min_retry_count") >= F.lit(min_retries)) & (c("_known") == c("batches")))
+        .drop("_known")
     )
 
 
@@ -1113,8 +1116,8 @@ FROM incidents i LEFT JOIN cand c ON c.site_id = i.site_id AND c.start_date = i.
 RETRY_STORM_DAYS_SQL = """
 SELECT CAST(timezone('UTC', event_ts_utc) AS DATE) AS event_date, site_id, count(*), min(retry_count),
        max(retry_count), count(*) FILTER (WHERE status = 'failed')
-FROM batch_events WHERE site_id IS NOT NULL AND retry_count IS NOT NULL
-GROUP BY ALL HAVING min(retry_count) >= 2
+FROM batch_events WHERE site_id IS NOT NULL
+GROUP BY ALL HAVING min(retry_count) >= 2 AND count(retry_count) = count(*)
 """
 
 SLOT_FAILURE_STREAKS_SQL = """

@@ -21,7 +21,8 @@ from sitepulse.schemas import DAILY_COLUMNS
 UPSERT_COLUMNS = [*DAILY_COLUMNS, "version_ts", "restated"]
 
 
-def _versions(daily: DataFrame, restatements: DataFrame) -> DataFrame:
+def daily_versions(daily: DataFrame, restatements: DataFrame) -> DataFrame:
+    """Extracted and restated daily rows as versions of their site-days."""
     current = daily.select(*DAILY_COLUMNS, F.col("extracted_at").alias("version_ts"), F.lit(False).alias("restated"))
     restated = restatements.select(
         *DAILY_COLUMNS, F.col("restated_at").alias("version_ts"), F.lit(True).alias("restated")
@@ -46,35 +47,47 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def incremental_daily_upsert(daily: DataFrame, restatements: DataFrame) -> DataFrame:
     """The daily table after applying restatements: latest version per key, new keys inserted."""
-    return latest_versions(_versions(daily, restatements))
+    return latest_versions(daily_versions(daily, restatements))
 
 
-def merge_restatements(spark: SparkSession, table: str, restatements: DataFrame, staging: str) -> list[str]:
-    """Merge restated rows into a stored daily table partitioned by event_date.
+def newer_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """The latest version of every key that ``stored`` lacks or holds in an older version."""
+    held = stored.select(*KEY, F.col("version_ts").alias("_held"))
+    found = latest_versions(versions).join(held, KEY, "left")
+    return found.where(F.col("_held").isNull() | (F.col("version_ts") > F.col("_held"))).drop("_held")
+
+
+def merge_versions(spark: SparkSession, table: str, versions: DataFrame, staging: str) -> DataFrame:
+    """Merge versions of daily rows into a stored daily table partitioned by event_date.
 
-    Only the date partitions that restatements touch are rewritten.  The new
-    content of those partitions is first written to ``staging`` (a folder
-    this call owns), which cuts the lineage to the table being replaced.
-    Returns the touched dates as ISO strings.
+    Only the date partitions with a new key or a newer version are rewritten.  The changes and
+    the new content of those partitions are first written under ``staging`` (a folder this call
+    owns), which cuts the lineage to the table being replaced.  Returns the changed rows.
     """
-    stored = spark.read.parquet(table)
-    touched = restatements.select("event_date").distinct()
+    stored = spark.read.parquet(table).select(*UPSERT_COLUMNS)
+    newer_versions(stored, versions).write.parquet(f"{staging}/changes")
+    changes = spark.read.parquet(f"{staging}/changes")
+    touched = changes.select("event_date").distinct()
     current = stored.join(F.broadcast(touched), "event_date", "left_semi")
-    versions = current.select(*UPSERT_COLUMNS).unionByName(
-        restatements.select(
-            *DAILY_COLUMNS, F.col("restated_at").alias("version_ts"), F.lit(True).alias("restated")
-        )
-    )
-    latest_versions(versions).write.mode("overwrite").partitionBy("event_date").parquet(staging)
-    replacement = spark.read.parquet(staging)
+    latest_versions(current.unionByName(changes)).write.parquet(f"{staging}/dates")
+    # One task per date, or a few for a date with many sites, so files do not multiply.
     (
-        replacement.select(*UPSERT_COLUMNS)
+        spark.read.parquet(f"{staging}/dates")
+        .select(*UPSERT_COLUMNS)
+        .repartition("event_date", F.pmod(F.xxhash64("site_id"), F.lit(4)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(table)
     )
-    return [r.event_date.isoformat() for r in replacement.select("event_date").distinct().collect()]
+    return changes
+
+
+def merge_restatements(spark: SparkSession, table: str, restatements: DataFrame, staging: str) -> list[str]:
+    """Merge restated rows into a stored daily table; returns the changed dates as ISO strings."""
+    versions = restatements.select(*DAILY_COLUMNS, F.col("restated_at").alias("version_ts"), F.lit(True).alias("restated"))
+    changes = merge_versions(spark, table, versions, staging)
+    return [r.event_date.isoformat() for r in changes.select("event_date").distinct().collect()]
 
 
 def restatement_impact(

@@ -9,6 +9,7 @@ executor never recomputes the whole core.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -40,8 +41,9 @@ def _folder(spark: SparkSession, job: str, out: str | None, path: str | None = N
 
 
 def build_marts(spark: SparkSession, path: str, out: str) -> dict[str, DataFrame]:
-    """Build the five marts; the core is stored under ``out`` and reused from there."""
+    """Check the four sources and build the five marts; the core is stored under ``out`` and reused from there."""
     s = load_catalog(spark, path)
+    s.changes  # a missing or malformed change log stops the run, though no mart reads it
     core_path = f"{out}/site_day_core"
     marts.site_day_core(s.daily, s.events, s.rules).write.mode("overwrite").parquet(core_path)
     core = spark.read.parquet(core_path)
@@ -196,61 +198,69 @@ def site_bucket():
 
 
 def maintain_daily_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Keep a persistent daily table current with the restatements of ``path``.
-
-    The table (partitioned by event_date) is created from the daily extract on
-    first use; restated rows are merged into the date partitions they touch,
-    latest version winning, keys not yet present inserted; rerunning with the
-    same restatements changes nothing.  The core of the site buckets that had
-    a restatement is then recomputed from the table (a baseline spans all of
-    a site's days) and overwrites those buckets of ``site_day_core``.
-    Returns the maintained table.
+    """Keep a persistent daily table current with the extract and the restatements of ``path``.
+
+    Every run merges new site-days and newer versions into the date partitions they touch,
+    latest version winning; a rerun with the same input changes nothing.  The core, the weekly
+    scorecard and the flagged days are stored beside it in site buckets, and those of the
+    changed sites are refreshed (a baseline spans all of a site's days); the first run builds
+    them for every site.  Returns the maintained table.
     """
     folder = _folder(spark, "incremental_daily_upsert", out, path)
     table = f"{folder}/daily"
-    daily = read_source(spark, path, "transfer_daily")
-    restatements = read_source(spark, path, "daily_restatements")
+    versions = incremental.daily_versions(
+        read_source(spark, path, "transfer_daily"), read_source(spark, path, "daily_restatements")
+    )
     if not _exists(spark, table):
-        initial = incremental.latest_versions(
-            daily.select(
-                *incremental.DAILY_COLUMNS, F.col("extracted_at").alias("version_ts"), F.lit(False).alias("restated")
-            )
-        )
-        initial.write.mode("overwrite").partitionBy("event_date").parquet(table)
-    incremental.merge_restatements(spark, table, restatements, f"{folder}/staging/{uuid.uuid4().hex}")
-    stored = spark.read.parquet(table)
-    touched = restatements.select(site_bucket().alias("site_bucket")).distinct()
+        changes = incremental.latest_versions(versions)
+        changes.write.mode("overwrite").partitionBy("event_date").parquet(table)
+        changes = spark.read.parquet(table)
+    else:
+        changes = incremental.merge_versions(spark, table, versions, f"{folder}/staging/{uuid.uuid4().hex}")
+    touched = changes.select(site_bucket().alias("site_bucket")).distinct()
 
     def in_touched(df: DataFrame) -> DataFrame:
-        return df.withColumn("site_bucket", site_bucket()).join(F.broadcast(touched), "site_bucket", "left_semi")
+        return df.withColumn("site_bucket", site_bucket()).join(F.broadcast(touched), "site_bucket", "left_semi").drop("site_bucket")
 
-    core = marts.site_day_core(
-        in_touched(stored), in_touched(read_source(spark, path, "batch_events")), in_touched(read_source(spark, path, "rule_results"))
-    )
-    (
-        core.withColumn("site_bucket", site_bucket())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("site_bucket")
-        .parquet(f"{folder}/site_day_core")
-    )
+    def store(df: DataFrame, name: str) -> None:
+        (
+            df.withColumn("site_bucket", site_bucket())
+            .repartition("site_bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("site_bucket")
+            .parquet(f"{folder}/{name}")
+        )
+
+    stored = spark.read.parquet(table)
+    events, rules = read_source(spark, path, "batch_events"), read_source(spark, path, "rule_results")
+    store(marts.site_day_core(in_touched(stored), in_touched(events), in_touched(rules)), "site_day_core")
+    core = in_touched(spark.read.parquet(f"{folder}/site_day_core").drop("site_bucket"))
+    store(marts.weekly_scorecard(core), "weekly_scorecard")
+    store(marts.flagged_days(core), "flagged_days")
     return spark.read.parquet(table).select(*incremental.UPSERT_COLUMNS)
 
 
-def reload_late_partitions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def reload_late_partitions(
+    spark: SparkSession,
+    path: str,
+    out: str | None = None,
+    prev_as_of: dt.datetime = PREVIOUS_LOAD_MARK,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
     """Keep a stored batch mart current: recompute only the days that received late rows.
 
-    On first use the mart is built from the rows loaded by the previous load
-    mark.  Each run recomputes the UTC days that received rows after that
-    mark, overwrites only those date partitions, and returns their rows.
+    On first use the mart is built from the rows loaded by ``prev_as_of``, the mark of
+    the previous load.  Each run recomputes the UTC days that received rows after that
+    mark and up to ``as_of``, overwrites only those date partitions, and returns their rows.
     """
     folder = _folder(spark, "late_event_partition_reload", out, path)
     table = f"{folder}/batch_reliability"
     events = read_source(spark, path, "batch_events")
     if not _exists(spark, table):
-        previous = events.where(F.col("loaded_at") <= F.lit(PREVIOUS_LOAD_MARK))
+        previous = events.where(F.col("loaded_at") <= F.lit(prev_as_of))
         marts.batch_reliability(previous).write.mode("overwrite").partitionBy("event_date").parquet(table)
-    rows = incremental.late_event_partition_reload(events)
+    rows = incremental.late_event_partition_reload(events, prev_as_of, as_of)
     staged = f"{folder}/staging/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").parquet(staged)
     reloaded = spark.read.parquet(staged)

@@ -44,25 +44,9 @@ def conform(df: DataFrame, declared: T.StructType, name: str = "source") -> Data
     return df.select(*declared_names, *extras)
 
 
-# Schemas of Parquet tables already checked in this Spark application, by path.
-_CHECKED: dict[tuple[str, str], T.StructType] = {}
-
-
 def read_parquet(spark: SparkSession, path: str, declared: T.StructType, name: str = "source") -> DataFrame:
-    """Read a Parquet table and conform it to its declared schema.
-
-    The first read of a path in an application takes the schema from the
-    files and checks it; later reads reuse the checked schema and skip the
-    footer scan (a table is not expected to change its columns while one
-    application runs).
-    """
-    key = (spark.sparkContext.applicationId, path)
-    checked = _CHECKED.get(key)
-    if checked is not None:
-        return spark.read.schema(checked).parquet(path)
-    df = conform(spark.read.parquet(path), declared, name)
-    _CHECKED[key] = df.schema
-    return df
+    """Read a Parquet table and conform it to its declared schema; the files are checked on every read."""
+    return conform(spark.read.parquet(path), declared, name)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

@@ -1,47 +1,36 @@
 """Structured Streaming jobs over extracts that land as Parquet files.
 
-Every job reads a landing folder as a file stream with a declared schema,
-keeps its progress in a checkpoint folder, and writes through a sink that
-is exactly-once on restart: the Parquet file sink (its commit log), or a
-``foreachBatch`` writer that overwrites the partition of the micro-batch
-id, so a replayed batch rewrites the same files.  Each ``run_*`` function
-drives the stream with ``availableNow`` (process what has landed, then
-stop) and returns the current result table; running it again after a stop
-resumes from the checkpoint.
-
-State is bounded by watermarks wherever the semantics allow: copies of a
-batch share their load time, so de-duplication keeps a transfer id only
-for a short allowance on ``loaded_at``.  Per-key summaries are written as
-partial aggregates per micro-batch and merged when read, so no unbounded
-aggregation state is held in the stream.  Incident sessions are a custom
-stateful step (``applyInPandasWithState``) keyed by site, whose state is
-the site's alert days.
+Every job reads a landing folder as a file stream with a declared schema, keeps its
+progress in a checkpoint folder, and writes each micro-batch into partitions that carry
+its number, so a micro-batch that is run again after a failure rewrites the same files.
+Each ``run_*`` function processes what has landed, then stops, and returns the current
+result table; running it again resumes from the checkpoint.
+
+What was seen before is kept in tables beside the results, not in stream state with a
+time limit, so a row counts however late or out of order it lands.  A micro-batch looks
+up only the days that it holds itself.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse import schemas
 from sitepulse.config import LATE_ALLOWANCE_HOURS, REFERENCE_PERIOD
-from sitepulse.functions import day_start_ts, pct, rnd, utc_date
+from sitepulse.functions import pct, rnd, utc_date
 from sitepulse.operators.analyses import fixed_period_baselines
 from sitepulse.operators.hygiene import EVENT_COLUMNS, is_late
 from sitepulse.operators.marts import KEY, rule_fail_pct
 
-# How long a transfer id is remembered after its load time.  Redelivered
-# copies are identical, load time included, so they arrive together.
-DEDUP_ALLOWANCE = "6 hours"
+FILES_PER_TRIGGER = 4
+SESSION_BUCKETS = 64
 
-# How late (after its event day) a daily row may be extracted and still be
-# judged by the alert stream; keys older than this leave the state store.
-EXTRACT_ALLOWANCE = "60 days"
 
-
-def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 4) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet landing folder as a stream, with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
@@ -53,19 +42,28 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_partition_writer(path: str):
-    """foreachBatch writer that replaces the partition of the batch id (idempotent on replay)."""
+def _write_batch(df: DataFrame, batch_id: int, path: str, *parts: str) -> None:
+    """Replace what micro-batch ``batch_id`` wrote to ``path`` in the partitions it fills."""
+    numbered = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    _replace_partitions(numbered, path, "batch_id", *parts)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
 
-    return write
+def _replace_partitions(df: DataFrame, path: str, *parts: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def _unseen(batch: DataFrame, batch_id: int, seen: str, keys: list[str], day: str) -> DataFrame:
+    """Rows of a micro-batch whose keys no other micro-batch has in the table ``seen``.
+
+    Only the days between the first and the last of the batch are read.  What an earlier
+    attempt at the same batch left there does not count.
+    """
+    span = batch.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    schema = ", ".join(f"{name} {kind}" for name, kind in batch.select(*dict.fromkeys([*keys, day])).dtypes) + ", batch_id long"
+    known = _read_or_empty(batch.sparkSession, seen, schema).where(F.col("batch_id") != batch_id)
+    if span["first"] is not None:
+        known = known.where(F.col(day).between(F.lit(span["first"]), F.lit(span["last"])))
+    return batch.join(known.select(*keys), keys, "left_anti")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -80,19 +78,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- Batch log: de-duplication ----------------------------------------------------------
 
 
-def deduplicated_events(stream: DataFrame) -> DataFrame:
-    """The batch-log stream with redelivered copies of a transfer id dropped."""
-    return stream.withWatermark("loaded_at", DEDUP_ALLOWANCE).dropDuplicatesWithinWatermark(["transfer_id"])
+def new_transfers(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Rows of a micro-batch of the batch log that bring a transfer for the first time, with load_date.
+
+    Copies of a transfer are identical, load time included, so one of them is kept and only
+    stored transfers of the same load days can hold earlier ones.
+    """
+    rows = batch.distinct().withColumn("load_date", utc_date("loaded_at"))
+    return _unseen(rows, batch_id, seen, ["transfer_id"], "load_date")
 
 
-def run_event_dedup(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def run_event_dedup(spark: SparkSession, landing: str, out: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the batch log into ``out``/events with each transfer id written once."""
-    stream = deduplicated_events(read_stream(spark, landing, schemas.EVENTS))
-    _run(
-        stream.select(*EVENT_COLUMNS).writeStream.format("parquet").option("path", f"{out}/events"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    events = f"{out}/events"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(new_transfers(batch, batch_id, events), batch_id, events, "load_date")
+
+    stream = read_stream(spark, landing, schemas.EVENTS, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _read_or_empty(spark, events, _ddl(schemas.EVENTS)).select(*EVENT_COLUMNS)
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
 # --- Batch log: streaming batch mart ---------------------------------------------------
@@ -119,37 +128,41 @@ def merged_batch_mart(partials: DataFrame) -> DataFrame:
     )
 
 
+def _refresh(spark: SparkSession, partials: str, batch_id: int, merge, table: str) -> None:
+    """Write the merged rows of the dates that a micro-batch touched to ``table``, partitioned by event_date."""
+    stored = _read_or_empty(spark, partials, "event_date date, batch_id long")
+    touched = stored.where(F.col("batch_id") == batch_id).select("event_date").distinct()
+    if not touched.isEmpty():
+        _replace_partitions(merge(stored.join(F.broadcast(touched), "event_date", "left_semi")), table, "event_date")
+
+
 def run_batch_mart(
-    spark: SparkSession, landing: str, out: str, allowance_hours: int = LATE_ALLOWANCE_HOURS
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    allowance_hours: int = LATE_ALLOWANCE_HOURS,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Maintain the batch mart from the streamed batch log.
+    """Maintain the table ``out``/mart, the batch mart of the streamed batch log.
 
-    Rows later than the allowance go to ``out``/late; the others, with each
-    transfer id counted once, become per-batch partial marts in
-    ``out``/partials, merged on read into one row per site-day.
+    Rows later than the allowance go to ``out``/late; the others, with each transfer id counted
+    once, are reduced per micro-batch and merged into the dates they touch.
     """
-    late_path, partial_path = f"{out}/late", f"{out}/partials"
-    late_writer = _batch_partition_writer(late_path)
-    partial_writer = _batch_partition_writer(partial_path)
+    late, seen, partials, mart = (f"{out}/{name}" for name in ("late", "seen", "partials", "mart"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        late_writer(batch.where(F.col("_late")).drop("_late"), batch_id)
-        kept = batch.where(~F.col("_late") & F.col("site_id").isNotNull())
-        partial_writer(_partial_batch_mart(kept), batch_id)
-        batch.unpersist()
-
-    stream = deduplicated_events(read_stream(spark, landing, schemas.EVENTS)).withColumn(
-        "_late", is_late(allowance_hours)
-    )
+        rows = new_transfers(batch, batch_id, seen).withColumn("_late", is_late(allowance_hours)).persist()
+        _write_batch(rows.where("_late").drop("_late", "load_date"), batch_id, late)
+        kept = rows.where(~F.col("_late") & F.col("site_id").isNotNull())
+        _write_batch(_partial_batch_mart(kept), batch_id, partials)
+        _refresh(spark, partials, batch_id, merged_batch_mart, mart)
+        _write_batch(rows.select("transfer_id", "load_date"), batch_id, seen, "load_date")
+        rows.unpersist()
+
+    stream = read_stream(spark, landing, schemas.EVENTS, files_per_trigger)
     _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    partials = _read_or_empty(
-        spark,
-        partial_path,
-        "event_date date, site_id string, batches_total long, batches_failed long, batches_retried long, "
-        "max_retry_count long, max_batch_duration_s long, batch_id long",
-    )
-    return merged_batch_mart(partials)
+    columns = [f.name for f in schemas.BATCH_MART.fields]
+    return _read_or_empty(spark, mart, _ddl(schemas.BATCH_MART)).select(*columns)
 
 
 # --- Rule results: streaming rule summary ------------------------------------------------
@@ -182,22 +195,25 @@ def merged_rule_summary(partials: DataFrame) -> DataFrame:
     )
 
 
-def run_rule_rates(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Maintain the per site-day rule summary from streamed rule results."""
-    partial_path = f"{out}/partials"
-    partial_writer = _batch_partition_writer(partial_path)
+def run_rule_rates(spark: SparkSession, landing: str, out: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Maintain the table ``out``/summary, the per site-day rule summary of streamed rule results."""
+    partials, summary = f"{out}/partials", f"{out}/summary"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial_writer(_partial_rule_summary(batch), batch_id)
-
-    _run(read_stream(spark, landing, schemas.RULES).writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    partials = _read_or_empty(
-        spark,
-        partial_path,
-        "event_date date, site_id string, worst_rate double, breaching long, "
-        "worst struct<r:double,id:string>, breaching_ids array<string>, batch_id long",
-    )
-    return merged_rule_summary(partials)
+        _write_batch(_partial_rule_summary(batch), batch_id, partials)
+        _refresh(spark, partials, batch_id, merged_rule_summary, summary)
+
+    stream = read_stream(spark, landing, schemas.RULES, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    columns = {
+        "event_date": "date",
+        "site_id": "string",
+        "dq_worst_rule_fail_pct": "double",
+        "dq_rules_breaching": "long",
+        "dq_worst_rule_id": "string",
+        "dq_breaching_rule_ids": "string",
+    }
+    return _read_or_empty(spark, summary, ", ".join(map(" ".join, columns.items()))).select(*columns)
 
 
 # --- Daily rows: alerts against frozen baselines --------------------------------------------
@@ -242,98 +258,70 @@ ALERT_COLUMNS = [
 ]
 
 
+ALERT_SCHEMA = (
+    "event_date date, site_id string, delivery_rate_pct double, valid_rate_pct double, "
+    "p95_latency_seconds long, flag_delivery boolean, flag_valid boolean, flag_latency boolean"
+)
+
+
 def run_flag_alerts(
     spark: SparkSession,
     landing: str,
     daily_for_baselines: DataFrame,
     out: str,
     period: tuple[dt.date, dt.date] = REFERENCE_PERIOD,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Alert on daily rows as they land, judged against baselines frozen over ``period``.
 
-    Only the first-arriving row of a site-day is judged: keys are
-    de-duplicated within the extraction allowance, on the event day.  The
-    baselines are a static table (one row per site) joined to the stream.
+    The baselines are written to ``out``/baselines by the first run and kept by later ones.
+    Each site-day is judged once, by the row extracted first among those that land together.
     """
-    baselines = fixed_period_baselines(daily_for_baselines, *period).select(
-        "site_id", "baseline_delivery_pct", "baseline_valid_pct", "baseline_p95_s"
-    )
-    rows = (
-        read_stream(spark, landing, schemas.DAILY)
-        .where(F.col("event_date") > F.lit(period[1]))
-        .withColumn("_day", day_start_ts("event_date"))
-        .withWatermark("_day", EXTRACT_ALLOWANCE)
-        .dropDuplicatesWithinWatermark(KEY)
-    )
-    alerts = judge_against_baselines(rows, baselines).select(*ALERT_COLUMNS)
-    _run(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
-
+    frozen, judged, alerts = f"{out}/baselines", f"{out}/judged", f"{out}/alerts"
+    columns = ["site_id", "baseline_delivery_pct", "baseline_valid_pct", "baseline_p95_s"]
+    try:
+        spark.read.parquet(frozen)
+    except AnalysisException:
+        fixed_period_baselines(daily_for_baselines, *period).select(*columns).write.mode("overwrite").parquet(frozen)
+    baselines = spark.read.parquet(frozen)
 
-SESSION_SCHEMA = "site_id string, start_date date, end_date date, days long"
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rest = [c for c in batch.columns if c not in KEY]
+        first = batch.groupBy(*KEY).agg(F.min_by(F.struct(*rest), "extracted_at").alias("_row")).select(*KEY, "_row.*")
+        rows = _unseen(first, batch_id, judged, KEY, "event_date").persist()
+        _write_batch(judge_against_baselines(rows, baselines).select(*ALERT_COLUMNS), batch_id, alerts)
+        _write_batch(rows.select(*KEY), batch_id, judged, "event_date")
+        rows.unpersist()
+
+    stream = read_stream(spark, landing, schemas.DAILY, files_per_trigger).where(F.col("event_date") > F.lit(period[1]))
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _read_or_empty(spark, alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
-def _site_runs(key, batches, state):
-    """Stateful step per site: add the new alert days, emit the site's current runs.
+def run_incident_sessions(spark: SparkSession, alerts_folder: str, out: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Maintain the table ``out``/runs: runs of consecutive alert days per site, as alerts stream in.
 
-    The state holds the site's distinct alert days; a run is a maximal
-    stretch of consecutive days, so a day that arrives late can join or
-    bridge runs, and the emitted set always replaces the site's previous one.
+    A day that arrives late can join two runs, so the runs of the site buckets that a
+    micro-batch touches are computed anew from the alert days stored so far.
     """
-    import datetime as _dt
-
-    import pandas as pd
-
-    days = set(state.get[0]) if state.exists else set()
-    for batch in batches:
-        days.update(batch["event_date"].tolist())
-    ordered = sorted(days)
-    state.update((ordered,))
-    runs, start, prev = [], None, None
-    for day in ordered:
-        if prev is None or day - prev != _dt.timedelta(days=1):
-            if start is not None:
-                runs.append((start, prev))
-            start = day
-        prev = day
-    if start is not None:
-        runs.append((start, prev))
-    yield pd.DataFrame(
-        {
-            "site_id": [key[0]] * len(runs),
-            "start_date": [r[0] for r in runs],
-            "end_date": [r[1] for r in runs],
-            "days": [(r[1] - r[0]).days + 1 for r in runs],
-        }
-    )
-
-
-def run_incident_sessions(spark: SparkSession, alerts_folder: str, out: str) -> DataFrame:
-    """Keep runs of consecutive alert days per site up to date as alerts stream in.
+    days, runs = f"{out}/days", f"{out}/runs"
+    bucket = F.pmod(F.xxhash64("site_id"), F.lit(SESSION_BUCKETS)).alias("site_bucket")
 
-    Alerts are grouped by site in a stateful ``applyInPandasWithState`` step
-    whose state is the site's alert days (bounded by the calendar); each
-    micro-batch emits the full current run list of every site it touched, and
-    the sink keeps, per site, the list of its latest micro-batch.  A run
-    closes as soon as a later non-alert date separates it; replays rewrite
-    the same batch partition.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    snapshots = f"{out}/runs"
-    writer = _batch_partition_writer(snapshots)
-    stream = spark.readStream.schema(
-        "event_date date, site_id string, delivery_rate_pct double, valid_rate_pct double, "
-        "p95_latency_seconds long, flag_delivery boolean, flag_valid boolean, flag_latency boolean"
-    ).parquet(alerts_folder)
-    runs = (
-        stream.select("site_id", "event_date")
-        .groupBy("site_id")
-        .applyInPandasWithState(
-            _site_runs, SESSION_SCHEMA, "days array<date>", "update", GroupStateTimeout.NoTimeout
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select("site_id", "event_date", bucket).distinct(), batch_id, days, "site_bucket")
+        stored = _read_or_empty(spark, days, "site_id string, event_date date, batch_id long, site_bucket long")
+        touched = stored.where(F.col("batch_id") == batch_id).select("site_bucket").distinct()
+        known = stored.join(F.broadcast(touched), "site_bucket", "left_semi").select("site_id", "event_date").distinct()
+        place = F.row_number().over(Window.partitionBy("site_id").orderBy("event_date"))
+        found = (
+            known.withColumn("_run", F.date_sub("event_date", place))
+            .groupBy("site_id", "_run")
+            .agg(F.min("event_date").alias("start_date"), F.max("event_date").alias("end_date"), F.count("*").alias("days"))
+            .select("site_id", "start_date", "end_date", "days", bucket)
         )
-    )
-    _run(runs.writeStream.outputMode("update").foreachBatch(writer), f"{out}/_checkpoint")
-    history = _read_or_empty(spark, snapshots, SESSION_SCHEMA + ", batch_id long")
-    latest = history.groupBy("site_id").agg(F.max("batch_id").alias("batch_id"))
-    return history.join(latest, ["site_id", "batch_id"]).select("site_id", "start_date", "end_date", "days")
+        _replace_partitions(found, runs, "site_bucket")
+
+    stream = spark.readStream.schema(ALERT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(alerts_folder)
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    schema = "site_id string, start_date date, end_date date, days long"
+    return _read_or_empty(spark, runs, schema).select("site_id", "start_date", "end_date", "days")

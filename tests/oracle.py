@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["transfer_daily", "batch_events", "rule_results", "change_log", "daily_restatements"]
-
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con.execute(sql).df()
 
 

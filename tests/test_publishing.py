@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import datetime as dt
 import os
 
@@ -142,3 +145,41 @@ def test_stored_mart_reload_matches_the_recomputed_days(spark, data_dir, scratch
     first = sorted(map(tuple, publish.reload_late_partitions(spark, src, scratch).collect()))
     again = sorted(map(tuple, publish.reload_late_partitions(spark, src, scratch).collect()))
     assert first == expected == again
+
+
+def _copy_sources(spark, source, target, names):
+    for name in names:
+        spark.read.parquet(f"{source}/{name}.parquet").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+
+def test_each_upsert_run_takes_new_days_and_refreshes_the_marts(spark, data_dir, scratch):
+    folder, source = f"{data_dir}/odd", f"{scratch}/source"
+    _copy_sources(spark, folder, source, ["batch_events", "rule_results", "daily_restatements"])
+    daily = spark.read.parquet(f"{folder}/transfer_daily.parquet")
+    daily.where("event_date < '2026-05-01'").write.parquet(f"{source}/transfer_daily.parquet")
+    first = publish.maintain_daily_table(spark, source, f"{scratch}/out").count()
+    daily.write.mode("overwrite").parquet(f"{source}/transfer_daily.parquet")
+    spark.catalog.refreshByPath(source)
+    grown = publish.maintain_daily_table(spark, source, f"{scratch}/out")
+    once = publish.maintain_daily_table(spark, folder, f"{scratch}/other")
+    assert first < grown.count() == once.count() == grown.select("event_date", "site_id").distinct().count()
+    for mart in ("site_day_core", "weekly_scorecard", "flagged_days"):
+        a, b = (spark.read.parquet(f"{scratch}/{out}/{mart}") for out in ("out", "other"))
+        assert a.exceptAll(b.select(a.columns)).isEmpty() and a.count() == b.count(), mart
+
+
+def test_a_source_that_loses_a_column_stops_the_next_read(spark, data_dir, scratch):
+    from sitepulse.sources import SchemaMismatch, read_source
+
+    _copy_sources(spark, f"{data_dir}/odd", scratch, ["rule_results"])
+    read_source(spark, scratch, "rule_results").count()
+    rest = spark.read.parquet(f"{data_dir}/odd/rule_results.parquet").drop("records_failed")
+    rest.write.mode("overwrite").parquet(f"{scratch}/rule_results.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, scratch, "rule_results")
+
+
+def test_the_rebuild_needs_a_change_log(spark, data_dir, scratch):
+    _copy_sources(spark, f"{data_dir}/odd", f"{scratch}/in", ["transfer_daily", "batch_events", "rule_results"])
+    with pytest.raises(AnalysisException):
+        publish.nightly_rebuild(spark, f"{scratch}/in", f"{scratch}/out")

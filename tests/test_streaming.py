@@ -57,3 +57,44 @@ def test_rule_stream_equals_the_batch_summary(spark, scratch):
     streamed = streams.run_rule_rates(spark, landing, f"{scratch}/out")
     batch = marts.rule_day_summary(spark.createDataFrame(rows, schemas.RULES))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_a_transfer_that_lands_far_out_of_order_is_kept(spark, scratch):
+    day = dt.datetime(2026, 3, 2, 1, tzinfo=dt.timezone.utc)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(spark, [_event("T1", day + dt.timedelta(days=30), "S1", "success", 0, day + dt.timedelta(days=30))], landing)
+    streams.run_event_dedup(spark, landing, out)
+    old = [
+        _event("T2", day, "S1", "success", 0, day + dt.timedelta(minutes=5)),
+        _event("T3", day, "S1", "success", 0, day + dt.timedelta(days=9)),
+    ]
+    _land(spark, old, landing)
+    assert {r.transfer_id for r in streams.run_event_dedup(spark, landing, out).collect()} == {"T1", "T2", "T3"}
+    mart = streams.run_batch_mart(spark, landing, f"{scratch}/mart")
+    assert {(r.event_date.day, r.batches_total) for r in mart.collect()} == {(1, 1), (2, 1)}
+    assert [r.transfer_id for r in spark.read.parquet(f"{scratch}/mart/late").collect()] == ["T3"]
+
+
+def _daily(day, delivered, extracted):
+    return (day, "S1", "WF", 1000, delivered, delivered, 60, 100, extracted)
+
+
+def test_alerts_judge_the_first_extracted_row_against_frozen_baselines(spark, scratch):
+    start = dt.date(2026, 1, 5)
+    noon = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    normal = spark.createDataFrame([_daily(start + dt.timedelta(days=i), 990, noon) for i in range(20)], schemas.DAILY)
+    day, landing, out = dt.date(2026, 3, 2), f"{scratch}/landing", f"{scratch}/out"
+    rows = [
+        _daily(day, 500, noon + dt.timedelta(hours=5)),
+        _daily(day, 990, noon),
+        _daily(day - dt.timedelta(days=1), 500, noon + dt.timedelta(days=90)),
+    ]
+    spark.createDataFrame(rows, schemas.DAILY).coalesce(1).write.parquet(landing)
+    alerts = streams.run_flag_alerts(spark, landing, normal, out).collect()
+    assert [r.event_date for r in alerts] == [day - dt.timedelta(days=1)]
+    # The second run brings other daily rows for the baselines; those of the first run stay in force.
+    later = spark.createDataFrame([_daily(day + dt.timedelta(days=1), 500, noon), _daily(day, 400, noon)], schemas.DAILY)
+    later.coalesce(1).write.mode("append").parquet(landing)
+    low = normal.withColumn("records_delivered", normal.records_delivered - 600)
+    alerts = streams.run_flag_alerts(spark, landing, low, out).collect()
+    assert sorted(r.event_date for r in alerts) == [day - dt.timedelta(days=1), day + dt.timedelta(days=1)]
