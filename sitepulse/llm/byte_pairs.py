@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 from struct import pack
@@ -33,7 +33,11 @@ WORD_PATTERN = regex.compile(
 CUT_PATTERN = regex.compile(r"(?<=\S)(?=\s)")
 BLANKS_MEET = re.compile(r" \s|\s ")
 CHUNK_CHARS = 1 << 20
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
+#: Texts are searched for new words in groups of about so many characters.
+LEARN_CHARS = 1 << 21
+#: Words up to this length are merged many at a time.
+TOGETHER_BYTES = 65
 CACHED_CHARS = 40
 
 
@@ -75,6 +79,11 @@ class ByteBpe(dict):
         self.none = len(pairs)
         self.rank_of = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
+        # The same pairs as sorted numbers, to look up many at once.
+        keys = np.array([a << 32 | b for a, b in self.rank_of], dtype="int64")
+        self.pair_order = np.argsort(keys)
+        self.pair_keys = keys[self.pair_order]
+        self.merged_ids = np.array(self.merged, dtype="int64")
         self.id_of_byte = [0] * 256
         for letter, byte in letters.items():
             self.id_of_byte[byte] = vocab[letter]
@@ -121,6 +130,75 @@ class ByteBpe(dict):
                     nodes[node] = low
         return [i for i in ids if i is not None]
 
+    def ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Ranks of many pairs of ids; ``none`` for pairs that do not merge."""
+        keys = first << 32 | second
+        at = np.searchsorted(self.pair_keys, keys).clip(max=len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_order[at], self.none)
+
+    def merge_together(self, words: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of many words with at most ``width`` pairs: one segment tree per row, one merge per step."""
+        sizes = np.array([len(w) for w in words])
+        ids = np.full((len(words), width + 2), -1, dtype="int64")
+        ids[np.arange(width + 2) < sizes[:, None]] = np.array(self.id_of_byte)[np.frombuffer(b"".join(words), np.uint8)]
+        places = np.arange(width + 2)
+        after, before = np.tile(places + 1, (len(words), 1)), np.tile(places - 1, (len(words), 1))
+        stop, nodes = self.none * width, np.empty((len(words), 2 * width), dtype="int64")
+        paired = places[:width] < sizes[:, None] - 1
+        nodes[:, width:] = np.where(paired, self.ranks(ids[:, :width], ids[:, 1 : width + 1]), self.none) * width + places[:width]
+        half = width
+        while half > 1:
+            nodes[:, half // 2 : half] = np.minimum(nodes[:, half : 2 * half : 2], nodes[:, half + 1 : 2 * half : 2])
+            half //= 2
+        root = min(1, 2 * width - 1)
+        while (row := np.flatnonzero(nodes[:, root] < stop)).size:
+            rank, at = np.divmod(nodes[row, root], width)
+            gone, merged, left = after[row, at], self.merged_ids[rank], before[row, at]
+            follows = after[row, gone]
+            ids[row, at], ids[row, gone], after[row, at], before[row, follows] = merged, -1, follows, at
+            right_rank = np.where(follows < sizes[row], self.ranks(merged, ids[row, follows]), self.none)
+            left_rank = np.where(left >= 0, self.ranks(ids[row, left], merged), self.none)
+            inner, led = gone < width, left >= 0
+            nodes[row[inner], width + gone[inner]] = stop + gone[inner]
+            nodes[row, width + at] = right_rank * width + at
+            nodes[row[led], width + left[led]] = (left_rank * width + left)[led]
+            for leaf in (np.minimum(gone, width - 1), at, np.maximum(left, 0)):
+                node = width + leaf
+                for _ in range(width.bit_length() - 1):
+                    node = node >> 1
+                    nodes[row, node] = np.minimum(nodes[row, 2 * node], nodes[row, 2 * node + 1])
+        kept = ids >= 0
+        packed, ends = ids[kept].astype("<u4").tobytes(), np.cumsum(kept.sum(axis=1)) * 4
+        return [packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def learn(self, texts: list[str]) -> None:
+        """Remember the ids of all short words in some texts."""
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        pieces = set()
+        for text in texts:
+            pieces.update(_pieces(text))
+        words = {word for piece in pieces.difference(self) for word in WORD_PATTERN.findall(piece)}
+        by_width: dict[int, list[str]] = {}
+        for word in words.difference(self):
+            if 2 <= (size := len(word.encode())) <= TOGETHER_BYTES:
+                by_width.setdefault(1 << (size - 2).bit_length(), []).append(word)
+        for width, some in by_width.items():
+            self.update(zip(some, self.merge_together([w.encode() for w in some], width)))
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """``encode`` for many texts; null counts as empty."""
+        out, group, chars = [], [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= LEARN_CHARS:
+                self.learn([t for t in group if len(t) <= LEARN_CHARS])
+                out += map(self.encode, group)
+                group, chars = [], 0
+        self.learn([t for t in group if len(t) <= LEARN_CHARS])
+        return [*out, *map(self.encode, group)]
+
     def __missing__(self, piece: str) -> bytes:
         words = WORD_PATTERN.findall(piece)
         if len(words) > 1:
@@ -192,7 +270,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = tokenizer(tokenizer_file)
         for texts in batches:
-            yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series(bpe.encode_all(texts), dtype=object)
 
     return ids(text)
 
@@ -216,12 +294,20 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     the ids.  Repeated rows give repeated results, other columns are ignored, an
     empty table gives an empty result.
     """
-    coded = documents.select("doc_id", encode(F.col("text"), tokenizer_file).alias("ids"))
+
+    @pandas_udf("ids binary, text string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(tokenizer_file)
+        for texts in batches:
+            ids = bpe.encode_all(texts)
+            yield pd.DataFrame({"ids": ids, "text": [bpe.decode(packed) for packed in ids]})
+
+    coded = documents.select("doc_id", there_and_back("text").alias("coded"))
     return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer_file), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
