@@ -130,25 +130,28 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     Texts without entities, null and empty ones among them, stay as they are, and so do all
     other columns and repeated rows.  An empty table stays empty.
     """
-    matches = F.regexp_extract_all("text", F.lit(ENTITY_PATTERN), F.lit(0))
-    found = F.coalesce(F.col("text").rlike(HINT_PATTERN) & F.col("text").rlike(ENTITY_PATTERN), F.lit(False))
-    private = documents.where(found)
-    seen = private.select(F.explode(matches).alias("entity")).distinct()
+    # Detection costs more than all else here, so its results are written once, beside the documents.
+    entities = F.when(F.col("text").rlike(HINT_PATTERN), F.regexp_extract_all("text", F.lit(ENTITY_PATTERN), F.lit(0)))
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    marked = staged(documents.select(whole.alias("document"), entities.alias("entities")), "detected_entities")
+    found = F.coalesce(F.size("entities") > 0, F.lit(False))
+    private = marked.where(found)
+    seen = private.select(F.explode("entities").alias("entity")).distinct()
     surrogates = assign_surrogates(staged(seen.select(kind_of(F.col("entity")).alias("kind"), "entity"), "entities"), key)
 
     # A private text becomes its pieces, each with the entity that follows it, and is put together again.
-    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    others = F.struct(*(F.col(f"document.`{c}`") for c in documents.columns if c != "text"))
     pieces = private.select(
         F.monotonically_increasing_id().alias("row"),
-        whole.alias("document"),
-        F.arrays_zip(F.split("text", ENTITY_PATTERN).alias("piece"), matches.alias("entity")).alias("pieces"),
-    ).select("row", F.posexplode("pieces").alias("place", "part"), F.when(F.col("place") == 0, F.struct(*(F.col(f"document.`{c}`") for c in documents.columns if c != "text"))).alias("rest"))
+        "document",
+        F.arrays_zip(F.split("document.text", ENTITY_PATTERN).alias("piece"), F.col("entities").alias("entity")).alias("pieces"),
+    ).select("row", F.posexplode("pieces").alias("place", "part"), F.when(F.col("place") == 0, others).alias("rest"))
     named = pieces.select("row", "place", "rest", "part.piece", "part.entity").join(surrogates.drop("kind"), "entity", "left")
     part = F.struct("place", F.concat("piece", F.coalesce("surrogate", F.lit(""))).alias("text"))
     joined = named.groupBy("row").agg(F.array_sort(F.collect_list(part)).alias("parts"), F.first("rest", ignorenulls=True).alias("rest"))
     text = F.array_join(F.transform("parts", lambda p: p["text"]), "")
     replaced = joined.select(*(text.alias(c) if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns))
-    return documents.where(~found).unionByName(replaced)
+    return marked.where(~found).select("document.*").unionByName(replaced)
 
 
 #: Used where a caller names no key; set your own to make surrogates unpredictable.
