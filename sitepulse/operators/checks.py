@@ -107,20 +107,30 @@ def daily_source_checks(daily: DataFrame) -> DataFrame:
 
 
 def event_source_checks(events: DataFrame, daily: DataFrame) -> DataFrame:
-    """C7-C9 on the batch log."""
+    """C7-C9 on the batch log, read once.
+
+    Log and daily rows meet in one aggregate per site-day; rows without a site count in the
+    row checks only.
+    """
     c = F.col
-    event_keys = (
-        events.where(c("site_id").isNotNull()).select(utc_date("event_ts_utc").alias("event_date"), "site_id").distinct()
+    logged = events.select(
+        utc_date("event_ts_utc").alias("event_date"),
+        "site_id",
+        c("site_id").isNotNull().alias("in_log"),
+        F.lit(False).alias("in_daily"),
+        _not(c("status").isin("success", "failed")).cast("long").alias("c8"),
+        _not(c("retry_count") >= 0).cast("long").alias("c9"),
+    )
+    reported = daily.select(
+        *KEY, F.lit(False).alias("in_log"), F.lit(True).alias("in_daily"), F.lit(0).alias("c8"), F.lit(0).alias("c9")
     )
-    daily_keys = daily.select(*KEY).distinct()
-    only_events = event_keys.join(daily_keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("a"))
-    only_daily = daily_keys.join(event_keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("b"))
-    row_checks = events.agg(
-        F.count_if(_not(c("status").isin("success", "failed"))).alias("c8"),
-        F.count_if(_not(c("retry_count") >= 0)).alias("c9"),
+    site_days = (
+        logged.unionByName(reported)
+        .groupBy(*KEY)
+        .agg(F.bool_or("in_log").alias("in_log"), F.bool_or("in_daily").alias("in_daily"), F.sum("c8").alias("c8"), F.sum("c9").alias("c9"))
     )
-    stats = only_events.crossJoin(only_daily).crossJoin(row_checks)
-    return _rows(stats, {"C7": c("a") + c("b"), "C8": c("c8"), "C9": c("c9")})
+    stats = site_days.agg(F.count_if(c("in_log") != c("in_daily")).alias("c7"), sum0("c8").alias("c8"), sum0("c9").alias("c9"))
+    return _rows(stats, {"C7": c("c7"), "C8": c("c8"), "C9": c("c9")})
 
 
 def rule_source_checks(rules: DataFrame, daily: DataFrame) -> DataFrame:

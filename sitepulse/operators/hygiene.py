@@ -154,13 +154,16 @@ def approx_duration_quantiles(events: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def exact_quantile(rows: DataFrame, group: list[str], value: str, q_percent: int) -> DataFrame:
+def exact_quantile(
+    rows: DataFrame, group: list[str], value: str, q_percent: int, weight: str | None = None
+) -> DataFrame:
     """Per group: count, the smallest value v with at least q_percent % of values <= v, and max.
 
     Integer arithmetic on cumulative counts (``100 * cum >= q * total``)
-    keeps the threshold exact.
+    keeps the threshold exact.  ``weight`` names a column that says how many
+    times a row counts.
     """
-    hist = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    hist = rows.groupBy(*group, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     cum = hist.select(

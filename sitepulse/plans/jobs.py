@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, marts, scorecard
+from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, marts, profiles, scorecard
 from sitepulse.sources import load_catalog, read_source
 
 
@@ -320,6 +320,26 @@ def fleet_weekly_duration_p95(spark: SparkSession, path: str) -> DataFrame:
     return hygiene.fleet_weekly_duration_p95(_events(spark, path))
 
 
+def site_week_latency_profile(spark: SparkSession, path: str) -> DataFrame:
+    """True weekly p95 of batch duration beside weekly summaries of daily p95 values."""
+    return profiles.site_week_latency_profile(read_source(spark, path, "transfer_daily"), _events(spark, path))
+
+
+def workflow_batch_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly batch failures, retries and durations per transfer workflow."""
+    return profiles.workflow_batch_profile(read_source(spark, path, "transfer_daily"), _events(spark, path))
+
+
+def incident_rule_attribution(spark: SparkSession, path: str) -> DataFrame:
+    """Rules that breached in each data-quality incident, against their normal failure rate."""
+    return profiles.incident_rule_attribution(_incidents(spark, path)[1], read_source(spark, path, "rule_results"))
+
+
+def baseline_drift(spark: SparkSession, path: str) -> DataFrame:
+    """Four-week medians per site against its fixed baselines, with the bad days that flags miss."""
+    return profiles.baseline_drift(read_source(spark, path, "transfer_daily"))
+
+
 # --- Checks ----------------------------------------------------------------------------------
 
 
