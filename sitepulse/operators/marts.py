@@ -4,9 +4,9 @@ Grain discipline: every finer source is reduced to ``(event_date, site_id)``
 before it meets the daily funnel, so the core has exactly one row per daily
 row and the left joins cannot fan out.
 
-Plan shape: the batch log and the rule results are each reduced by one
-hash aggregate with a map-side partial step (a hot site is absorbed before
-the shuffle).  The daily rows and both reduced marts are hash-partitioned on
+Plan shape: the batch log is reduced by a hash aggregate with a map-side
+partial step (a hot site is absorbed before the shuffle); the few rule results
+of a site-day are shuffled once as they are.  The daily rows and both reduced marts are hash-partitioned on
 the same key, so they meet in sort-merge joins without further exchanges,
 or AQE turns a small side into a broadcast at run time.  The core is then
 shuffled once by ``site_id`` for the baseline medians; weekly rollups and
@@ -61,31 +61,23 @@ def rule_day_summary(rules: DataFrame, thresholds: Thresholds = DEFAULT) -> Data
     """Per site-day: worst rule rate, number of breaching rows, worst rule, breaching rules.
 
     The worst rule is the minimum of (negated rate, rule id), so ties go to
-    the smallest id and null rates never win.  The list of breaching rules
-    is built from the breaching rows only, which are few, in a separate small
-    aggregate joined back on the key; keeping a set per site-day out of the
-    main aggregate lets it run without per-group object buffers.  A site-day
-    with rule rows but no breach gets the empty string.
+    the smallest id and null rates never win.  A site-day with rule rows but
+    no breach gets the empty string.  A site-day has few rule rows, so they
+    are shuffled as they are, without a sort or a set per group before it.
     """
-    rated = rules.select(*KEY, "rule_id", rule_fail_pct().alias("rule_fail_pct"))
     rate = F.col("rule_fail_pct")
     breach = rate > F.lit(thresholds.rule_breach_pct)
-    summary = rated.groupBy(*KEY).agg(
-        F.max(rate).alias("dq_worst_rule_fail_pct"),
-        F.count_if(breach).alias("dq_rules_breaching"),
-        F.min(F.when(rate.isNotNull(), F.struct((-rate).alias("r"), F.col("rule_id").alias("id")))).alias("_worst"),
-    )
-    breaching = (
-        rated.where(breach)
+    worst = F.min(F.when(rate.isNotNull(), F.struct((-rate).alias("r"), F.col("rule_id").alias("id"))))
+    return (
+        rules.select(*KEY, "rule_id", rule_fail_pct().alias("rule_fail_pct"))
+        .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(F.array_join(F.array_sort(F.collect_set("rule_id")), ",").alias("_ids"))
-    )
-    return summary.join(breaching, KEY, "left").select(
-        *KEY,
-        "dq_worst_rule_fail_pct",
-        "dq_rules_breaching",
-        F.col("_worst.id").alias("dq_worst_rule_id"),
-        F.coalesce("_ids", F.lit("")).alias("dq_breaching_rule_ids"),
+        .agg(
+            F.max(rate).alias("dq_worst_rule_fail_pct"),
+            F.count_if(breach).alias("dq_rules_breaching"),
+            worst["id"].alias("dq_worst_rule_id"),
+            F.array_join(F.array_sort(F.collect_set(F.when(breach, F.col("rule_id")))), ",").alias("dq_breaching_rule_ids"),
+        )
     )
 
 

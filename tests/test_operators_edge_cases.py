@@ -220,3 +220,26 @@ def test_dedup_and_quarantine_keep_row_counts_whole(spark):
     assert [r.reason for r in quarantined.collect()] == ["null_site"]
     report = hygiene.duplicate_event_report(events).collect()
     assert report == [Row(transfer_id="T1", copies=2, site_id="S1", event_date=D(2026, 1, 5))]
+
+
+def _violations(report) -> dict[str, int]:
+    return {r.check_id: r.violations for r in report.collect()}
+
+
+def test_model_checks_count_extra_rows_and_undefined_rates(spark):
+    monday = D(2026, 1, 5)
+    daily = daily_rows(spark, [(monday + dt.timedelta(days=i), "S1", 100, 90, 80, 60) for i in range(7)])
+    core = marts.site_day_core(daily, event_rows(spark, []), rule_rows(spark, []))
+    assert _violations(checks.model_checks(core, daily)) == {"C12": 0, "C13": 0}
+    assert _violations(checks.model_checks(core.union(core.limit(1)), daily)) == {"C12": 1, "C13": 0}
+    quiet = daily.union(daily_rows(spark, [(monday + dt.timedelta(days=7), "S1", 0, 0, 0, 60)]))
+    core = marts.site_day_core(quiet, event_rows(spark, []), rule_rows(spark, []))
+    assert _violations(checks.model_checks(core, quiet)) == {"C12": 0, "C13": 1}
+
+
+def test_weekly_checks_count_a_week_of_six_days(spark):
+    monday = D(2026, 1, 5)
+    daily = daily_rows(spark, [(monday + dt.timedelta(days=i), "S1", 100, 90, 80, 60) for i in range(13)])
+    core = marts.site_day_core(daily, event_rows(spark, []), rule_rows(spark, []))
+    found = _violations(checks.weekly_checks(marts.weekly_scorecard(core), core, spark))
+    assert found == {"C14": 1, "C15": 0, "C16": 0}

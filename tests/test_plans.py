@@ -66,3 +66,15 @@ def test_windows_are_partitioned(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "windowspecdefinition" in plan
     assert not unpartitioned_windows(plan)
+
+
+@pytest.mark.parametrize(
+    "name,scans", [("rule_day_summary", 1), ("event_source_checks", 2), ("site_week_latency_profile", 2), ("site_day_core", 3)]
+)
+def test_each_source_is_scanned_once(spark, data_dir, name, scans):
+    assert _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).count("FileScan") == scans
+
+
+def test_rule_summary_shuffles_once_and_sorts_nothing_before_it(spark, data_dir):
+    plan = _plan(jobs.rule_day_summary(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange") == 1 and "Sort " not in plan and "SortAggregate" not in plan
