@@ -38,6 +38,8 @@ CACHED_PIECES = 400_000
 LEARN_CHARS = 1 << 21
 #: Words up to this length are merged many at a time.
 TOGETHER_BYTES = 65
+#: Words that are merged in one go, which bounds the memory of their segment trees.
+MERGED_AT_ONCE = 8_192
 CACHED_CHARS = 40
 
 
@@ -184,7 +186,9 @@ class ByteBpe(dict):
             if 2 <= (size := len(word.encode())) <= TOGETHER_BYTES:
                 by_width.setdefault(1 << (size - 2).bit_length(), []).append(word)
         for width, some in by_width.items():
-            self.update(zip(some, self.merge_together([w.encode() for w in some], width)))
+            for start in range(0, len(some), MERGED_AT_ONCE):
+                part = some[start : start + MERGED_AT_ONCE]
+                self.update(zip(part, self.merge_together([w.encode() for w in part], width)))
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """``encode`` for many texts; null counts as empty."""
@@ -258,8 +262,8 @@ def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode(text: Column, tokenizer_file: str) -> Column:
-    """Token ids of a text column as binary: little-endian unsigned 32-bit integers.
+def encode(text: Column, tokenizer_file: str, id_bytes: int = 4) -> Column:
+    """Token ids of a text column as binary: little-endian unsigned integers of ``id_bytes`` bytes, 2 or 4.
 
     A null text counts as empty; an empty text gives empty binary.  The strings of
     special tokens become their special ids, as the tokenizers library does.
@@ -270,7 +274,10 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = tokenizer(tokenizer_file)
         for texts in batches:
-            yield pd.Series(bpe.encode_all(texts), dtype=object)
+            packed = bpe.encode_all(texts)
+            if id_bytes != 4:
+                packed = [np.frombuffer(p, "<u4").astype(f"<u{id_bytes}").tobytes() for p in packed]
+            yield pd.Series(packed, dtype=object)
 
     return ids(text)
 
