@@ -36,8 +36,16 @@ def mix(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Token ids of every document, packed as little-endian unsigned 32-bit integers."""
-    ids = docs.select("doc_id", "source", byte_pairs.encode(F.col("text"), byte_pairs.default_tokenizer()).alias("ids"))
+    """Token ids of every document, packed as little-endian unsigned 32-bit integers.
+
+    The order of the mix is that of the files ``docs`` is read from and of their rows, which Spark
+    does not keep when it reads them.  The result is sorted by it, and ``place`` grows along it.
+    """
+    file = F.col("_metadata.file_name")
+    mixed = docs.select("doc_id", "source", "text", F.regexp_extract(file, r"^part-(\d+)", 1).cast("int").alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = ["part", "file", "row"]
+    mixed = mixed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    ids = mixed.select("doc_id", "source", "place", byte_pairs.encode(F.col("text"), byte_pairs.default_tokenizer()).alias("ids"))
     return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
@@ -51,8 +59,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, path: str) -> DataFrame:
-    """All stages over the table ``documents`` in the folder ``path``."""
+    """All stages over the table ``documents`` in the folder ``path``; the result is in the order of the mix."""
     docs = read_table(spark, path, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, path), name.replace(" ", "_"))
-    return docs
+    return docs.orderBy("place")

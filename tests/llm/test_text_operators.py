@@ -207,3 +207,13 @@ def test_pipeline_keeps_columns_and_good_first_copies(spark, data_dir):
         before, docs = docs.count(), stage(spark, docs, folder)
         assert docs.columns == columns and 0 < docs.count() <= before, name
     assert corpus_pipeline.run(spark, folder).where("n_tokens > 0").count() > 0
+
+
+def test_token_table_is_in_the_order_of_the_mix(spark, scratch):
+    # Later files are larger, and Spark reads large files first.
+    docs = spark.range(0, 600, 1, 12).selectExpr("id AS doc_id", "'s' AS source", "repeat(concat(id, ' '), int(id)) AS text")
+    docs.write.parquet(f"{scratch}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    assert [r.doc_id for r in tokens.select("doc_id").collect()] == [*range(600)]
+    tokens.write.parquet(f"{scratch}/tokens")
+    assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("place").collect()] == [*range(600)]
