@@ -20,9 +20,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, path: str) -> Data
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every group of near duplicates: the one with the smallest id.
+
+    Of several rows with that id one stays.  A row without an id comes after all others of its
+    group, so it stays only if no row of the group has an id.
+    """
+    # The numbers of the rows are written with them, so that every later read finds the same ones.
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered_documents")
+    row = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    copies = simhash.near_duplicates(numbered.select(row.alias("doc_id"), F.col("document.text").alias("text")))
+    kept = copies.where("doc_id.row = component_id.row").select("doc_id.row")
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def protect_people(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

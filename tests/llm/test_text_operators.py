@@ -217,3 +217,11 @@ def test_token_table_is_in_the_order_of_the_mix(spark, scratch):
     assert [r.doc_id for r in tokens.select("doc_id").collect()] == [*range(600)]
     tokens.write.parquet(f"{scratch}/tokens")
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("place").collect()] == [*range(600)]
+
+
+def test_one_row_of_every_group_of_copies_stays(spark):
+    # Made up for the test: repeated rows, rows without an id, and one id with two texts.
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "only here"), (None, "twice here"), (None, "twice here"), (2, "one text"), (2, "another one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted({*rows} - {(None, "a b c d")}, key=str)
