@@ -96,3 +96,14 @@ def test_mix_keeps_every_row(spark, monkeypatch):
         assert mixed.count() == 301 and mixed.where("slot is null or block is null").isEmpty()
     assert mixing.in_mixed_order(docs.drop("slot")).columns == ["doc_id", "text", "source"]
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_true_weights_hold_over_many_periods(spark):
+    weights = np.array([1 / 3, *(2 / 3 / 19 for _ in range(19))])
+    table = spark.createDataFrame(list(enumerate(weights.tolist())), "queue int, weight double")
+    slots = mixing.schedule(table, 60).toPandas().sort_values("slot")
+    assert slots["slot"].tolist() == list(range(60 * mixing.PERIOD))
+    for queue, own in slots.groupby("queue"):
+        assert own["nth"].tolist() == list(range(len(own)))
+        done = np.cumsum(slots["queue"].to_numpy() == queue)
+        assert np.abs(done - np.arange(1, len(done) + 1) * weights[queue]).max() < 2
