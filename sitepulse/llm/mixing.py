@@ -1,7 +1,8 @@
 """Mixing sources to target weights, block by block.
 
 The texts of each source are dealt into blocks of about equal size, and every slot of the mix
-goes to one queue of blocks.  Large sources have a queue each; all others share the last one.
+goes to one queue of blocks.  Large sources have a queue each; all others share the last one,
+in which each is spread thinly enough to keep its own target.
 
 Slots are planned in periods.  By the end of each period every queue has had its true weight
 of all slots so far, rounded up or down, so nothing is lost to rounding however long the mix
@@ -110,7 +111,8 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
         "source", "chars", "share", F.coalesce("queue", F.lit(MAX_SOURCES + 1)).alias("queue")
     )
     queues = staged(dealt.groupBy("queue").agg(F.sum("share").alias("weight"), F.max("chars").alias("chars")), "queues")
-    full = F.when(F.col("queue") <= MAX_SOURCES, F.ceil(F.col("chars") / BLOCK_CHARS)).otherwise(F.lit(1))
+    # A source with a small part of its queue's weight has that part of each of the queue's blocks.
+    full = F.when(F.col("queue") <= MAX_SOURCES, F.ceil(F.col("chars") / BLOCK_CHARS)).otherwise(F.col("chars") / BLOCK_CHARS * F.col("weight") / F.col("share"))
     spread = dealt.join(F.broadcast(queues.select("queue", "weight")), "queue").select(F.col("source").alias("of"), "queue", "weight", full.cast("double").alias("blocks"))
 
     # Once all queues of single sources have run out, the last one has the mix for itself.

@@ -107,3 +107,18 @@ def test_true_weights_hold_over_many_periods(spark):
         assert own["nth"].tolist() == list(range(len(own)))
         done = np.cumsum(slots["queue"].to_numpy() == queue)
         assert np.abs(done - np.arange(1, len(done) + 1) * weights[queue]).max() < 2
+
+
+def test_small_sources_keep_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 1_000)
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    # 40 sources of 200 texts; those named a get three times the weight of the others.
+    docs = spark.range(8_000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "concat(if(id % 40 < 20, 'a', 'b'), id % 40) AS source")
+    weights = {f"{'a' if i < 20 else 'b'}{i}": 3.0 if i < 20 else 1.0 for i in range(40)}
+    mixed = mixing.mix_sources(docs, weights).toPandas()
+    assert len(mixed) == 8_000 and mixed["slot"].nunique() > 700
+    # The sources named a run out after 20 * 20 * 4 / 3 slots; until then they have three quarters of the mix.
+    early = mixed[mixed["slot"] < 400]["source"]
+    assert abs(early.str.startswith("a").mean() - 0.75) < 0.03
+    shares = early.value_counts(normalize=True)
+    assert all(0.5 < shares[name] / (weight / 80) < 1.5 for name, weight in weights.items())
