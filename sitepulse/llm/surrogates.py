@@ -8,24 +8,28 @@ DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.given_names import GIVEN_NAMES, WORDS
 from sitepulse.llm.tables import read_table, staged
 
-#: Given names by script and gender; a surrogate comes from the same list.
-GIVEN_NAMES = {
-    "latin_female": ("Alice", "Barbara", "Charlotte", "Dorothy", "Emily", "Franziska", "Gabriela", "Hannah", "Isabella", "Jessica", "Katharina", "Margaret"),
-    "latin_male": ("Alexander", "Benjamin", "Christopher", "Daniel", "Edward", "Fernando", "Gregory", "Hendrik", "Jonathan", "Michael", "Nicholas", "William"),
-    "cyrillic_female": ("Анастасия", "Екатерина", "Ирина", "Людмила", "Мария", "Наталья", "Ольга", "Татьяна"),
-    "cyrillic_male": ("Александр", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей", "Юрий"),
-}
+
+def one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words that shares their beginnings, so a text is compared letter by letter."""
+    groups: dict[str, list[str]] = {}
+    for word in sorted(words):
+        groups.setdefault(word[:1], []).append(word[1:])
+    ends = groups.pop("", None) is not None
+    branches = "|".join(first + (one_of(rest) if any(rest) else "") for first, rest in groups.items())
+    return f"(?:{branches})" + "?" * ends
+
+
 _NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_GIVEN = "|".join(_NAMES)
-#: Looks at the first letter before it tries the whole list.
-_STARTS_LIKE_NAME = f"(?=[{''.join(sorted({name[0] for name in _NAMES}))}])"
+_GIVEN = one_of(_NAMES)
 #: What is replaced, by kind; a text position belongs to the first kind that matches.
 ENTITIES = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -36,12 +40,12 @@ ENTITIES = {
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\p{L}\p{N}])"
     r"|\+[0-9]{8,15}(?![\p{L}\p{N}])",
     "person_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}])",
-    "given_name": rf"{_STARTS_LIKE_NAME}(?:{_GIVEN})(?!\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?:{_GIVEN}) )\p{{Lu}}\p{{Ll}}++",
+    "given_name": rf"(?:{one_of({*_NAMES} - WORDS)}(?!\p{{L}})|{one_of(WORDS)}(?= \p{{Lu}}\p{{Ll}}))",
+    "surname": rf"(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?<!\p{{L}}){_GIVEN} )\p{{Lu}}\p{{Ll}}++",
 }
 ENTITY_PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(ENTITIES.values()) + ")"
 #: Only texts with one of these can hold an entity.
-HINT_PATTERN = rf"[0-9@]|{_STARTS_LIKE_NAME}(?:{_GIVEN})"
+HINT_PATTERN = rf"[0-9@]|{_GIVEN}"
 LETTERS = {
     "[0-9]": "0123456789",
     "[a-z]": "abcdefghijklmnopqrstuvwxyz",
@@ -57,8 +61,8 @@ MAX_ATTEMPTS = 50
 
 def kind_of(entity: Column) -> Column:
     """The kind of a detected entity."""
-    kinds = [(kind, rf"^(?:{pattern})$") for kind, pattern in ENTITIES.items() if kind != "surname"]
-    return F.coalesce(*(F.when(entity.rlike(pattern), kind) for kind, pattern in kinds), F.lit("surname"))
+    kinds = [(kind, rf"^(?:{pattern})$") for kind, pattern in ENTITIES.items() if kind not in ("given_name", "surname")]
+    return F.coalesce(F.when(entity.isin(*_NAMES), "given_name"), *(F.when(entity.rlike(pattern), kind) for kind, pattern in kinds), F.lit("surname"))
 
 
 def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
@@ -75,17 +79,13 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         return F.coalesce(*(F.when(old.rlike(sort), pick(letters, i)) for sort, letters in LETTERS.items()), old)
 
     spelled = lambda text: F.array_join(F.transform(F.split(text, ""), letter), "")
+    # A keyed shift along the list: different names stay different and none stays itself.
+    lists = [(F.split(F.lit(" ".join(names)), " "), len(names)) for names in GIVEN_NAMES.values()]
+    shift = lambda size: F.pmod(F.xxhash64(F.lit(key)), F.lit(size - 1)) + 1
     names = F.coalesce(
         *(
-            # A keyed shift along the list: different names stay different and none stays itself.
-            F.when(
-                entity.isin(*names),
-                F.element_at(
-                    F.array(*map(F.lit, names)),
-                    ((F.array_position(F.array(*map(F.lit, names)), entity) - 1 + F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)) + 1) % len(names) + 1).cast("int"),
-                ),
-            )
-            for names in GIVEN_NAMES.values()
+            F.when(F.array_contains(names, entity), F.element_at(names, ((F.array_position(names, entity) - 1 + shift(size)) % size + 1).cast("int")))
+            for names, size in lists
         )
     )
     octet = lambda i: (draw(F.lit(i)) % 254 + 1).cast("string")

@@ -225,3 +225,16 @@ def test_one_row_of_every_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted({*rows} - {(None, "a b c d")}, key=str)
+
+
+def test_common_names_are_found_and_stay_different(spark):
+    # Made up for the test: no real people.
+    text = "John Miller, Mary Jones, Anna and Thomas Weber met Mark Fisher; Алексей Петров left. Mark the date. Annapolis"
+    (out,) = surrogates.replace_entities(_documents(spark, [text]), "test").collect()
+    for old in ("John", "Miller", "Mary", "Jones", "Anna ", "Thomas", "Weber", "Mark F", "Fisher", "Алексей", "Петров"):
+        assert old not in out.text, old
+    assert out.text.endswith(" left. Mark the date. Annapolis")
+    names = [(name,) for names in surrogates.GIVEN_NAMES.values() for name in names]
+    entities = spark.createDataFrame(names, "entity string").select(surrogates.kind_of(F.col("entity")).alias("kind"), "entity")
+    found = surrogates.assign_surrogates(entities, "test").toPandas()
+    assert len(found) == len(names) == found["surrogate"].nunique() and (found["surrogate"] != found["entity"]).all()
