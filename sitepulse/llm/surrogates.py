@@ -37,8 +37,9 @@ ENTITIES = {
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}\p{N}])",
     "ip": r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?![\p{L}\p{N}])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\p{L}\p{N}])"
-    r"|\+[0-9]{8,15}(?![\p{L}\p{N}])",
+    # After a country code, countries group the digits in their own ways.
+    "phone": r"\+[0-9](?:\)?[ .-]?\(?[0-9]){7,16}(?![\p{L}\p{N}])"
+    r"|(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\p{L}\p{N}])",
     "person_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}])",
     "given_name": rf"(?:{one_of({*_NAMES} - WORDS)}(?!\p{{L}})|{one_of(WORDS)}(?= \p{{Lu}}\p{{Ll}}))",
     "surname": rf"(?=\p{{Lu}})(?<=\p{{L}} )(?<=(?<!\p{{L}}){_GIVEN} )\p{{Lu}}\p{{Ll}}++",

@@ -238,3 +238,13 @@ def test_common_names_are_found_and_stay_different(spark):
     entities = spark.createDataFrame(names, "entity string").select(surrogates.kind_of(F.col("entity")).alias("kind"), "entity")
     found = surrogates.assign_surrogates(entities, "test").toPandas()
     assert len(found) == len(names) == found["surrogate"].nunique() and (found["surrogate"] != found["entity"]).all()
+
+
+def test_phone_numbers_of_many_countries_are_found(spark):
+    # Made up for the test: no real numbers.
+    numbers = ["+44 20 7946 0958", "+33 6 12 34 56 78", "+49 (0)30 901820-55", "+39.06.6982.1234", "+45 12 34 56 78", "+7 495 123-45-67", "+358 9 1234567", "+14155550132", "(377) 555-0271"]
+    out = surrogates.replace_entities(_documents(spark, [f"Call {n}, or 3 + 4 times." for n in numbers]), "test")
+    texts = {r.doc_id: r.text for r in out.collect()}
+    for i, number in enumerate(numbers):
+        shape = re.escape(re.sub("[0-9]", "0", number)).replace("0", "[0-9]")
+        assert number not in texts[i] and re.fullmatch(rf"Call {shape}, or 3 \+ 4 times\.", texts[i]), texts[i]
