@@ -26,8 +26,8 @@ DIGITS = bytes(range(48, 58))
 STOPS = b".,;:'\"()-?"
 BLANKS = b" \t\r\n\v\f"
 OWN_FEATURES = 8
-#: Lines of a document that the fit sees, at most; scoring reads every line.
-FIT_LINES = 40
+#: Lines of a chain in the fit, at most; longer documents become several chains, so every line counts.
+CHAIN_LINES = 64
 FIT_STEPS = 300
 KEPT_QUALITY = 0.3
 
@@ -115,6 +115,23 @@ def document_quality(text: str, model: LineModel) -> float:
     return float(np.average(good, weights=sizes))
 
 
+def _chains(features: list[np.ndarray], labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of chains of similar length: features, which lines exist, and the label of each chain."""
+    batches: dict[int, list[tuple[np.ndarray, float]]] = {}
+    for lines, label in zip(features, labels):
+        for start in range(0, len(lines), CHAIN_LINES):
+            chain = lines[start : start + CHAIN_LINES]
+            batches.setdefault((len(chain) - 1).bit_length(), []).append((chain, label))
+    out = []
+    for chains in batches.values():
+        sizes = np.array([len(chain) for chain, _ in chains])
+        x = np.zeros((len(chains), sizes.max(), chains[0][0].shape[1]))
+        for i, (chain, _) in enumerate(chains):
+            x[i, : len(chain)] = chain
+        out.append((x, np.arange(sizes.max()) < sizes[:, None], np.array([label for _, label in chains])))
+    return out
+
+
 def fit(texts: pd.DataFrame) -> LineModel:
     """A model from labelled texts (columns text and label, 1 for good quality).
 
@@ -125,21 +142,19 @@ def fit(texts: pd.DataFrame) -> LineModel:
     width = 3 * OWN_FEATURES + 1
     weights, follow = np.zeros(width), np.zeros((2, 2))
     if len(texts):
-        found = [line_features(text)[0][:FIT_LINES] for text in texts["text"]]
-        labels = texts["label"].to_numpy("float64")
-        real = np.arange(FIT_LINES) < np.array([len(f) for f in found])[:, None]
-        x = np.zeros((len(found), FIT_LINES, width))
-        for i, f in enumerate(found):
-            x[i, : len(f)] = f
-        # Documents count alike, however many lines they have.
-        goal = np.where(real, labels[:, None], 0)
-        same = (real[:, 1:]).sum(1)
-        target = np.diag([(same * (1 - labels)).sum(), (same * labels).sum()])
+        batches = _chains([line_features(text)[0] for text in texts["text"]], texts["label"].to_numpy("float64"))
+        lines, target = sum(real.sum() for _, real, _ in batches), np.zeros((2, 2))
+        for _, real, labels in batches:
+            same = (real[:, 1:]).sum(1)
+            target += np.diag([(same * (1 - labels)).sum(), (same * labels).sum()])
         moment, spread = np.zeros(width + 4), np.zeros(width + 4)
         for step in range(1, FIT_STEPS + 1):
-            good, pairs = good_lines(x @ weights, follow, real)
-            slope = np.einsum("dl,dlf->f", np.where(real, goal - good, 0), x) - 0.5 * weights
-            slope = np.concatenate([slope, (target - pairs).ravel() - 5.0 * follow.ravel()]) / real.sum()
+            slope, pairs = -0.5 * weights, np.zeros((2, 2))
+            for x, real, labels in batches:
+                good, found = good_lines(x @ weights, follow, real)
+                slope += np.where(real, labels[:, None] - good, 0).ravel() @ x.reshape(-1, width)
+                pairs += found
+            slope = np.concatenate([slope, (target - pairs).ravel() - 5.0 * follow.ravel()]) / lines
             moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
             move = 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             weights, follow = weights + move[:width], follow + move[width:].reshape(2, 2)

@@ -248,3 +248,10 @@ def test_phone_numbers_of_many_countries_are_found(spark):
     for i, number in enumerate(numbers):
         shape = re.escape(re.sub("[0-9]", "0", number)).replace("0", "[0-9]")
         assert number not in texts[i] and re.fullmatch(rf"Call {shape}, or 3 \+ 4 times\.", texts[i]), texts[i]
+
+
+def test_line_model_learns_from_late_lines():
+    # Made up for the test: bad texts open like good ones and turn to junk after 50 lines.
+    clean, junk = "The river rises in the hills and flows to the sea.\n", "$$ || ## 99 || $$ %% 99\n"
+    model = line_quality.fit(pd.DataFrame({"text": [clean * 50, clean * 50 + junk * 160] * 20, "label": [1, 0] * 20}))
+    assert line_quality.document_quality(clean * 9, model) > line_quality.document_quality(junk * 9, model) + 0.4
