@@ -25,7 +25,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -35,15 +35,16 @@ from sitepulse.llm.tables import read_table, staged
 
 SHINGLE_WORDS = 3
 SIMILAR_PCT = 90
-#: Groups with fewer shingles often agree by chance; a set may leave out up to SPARE_GROUPS of them.
+#: Groups with fewer shingles often agree by chance; a set may leave out as many of them as there are spare ones.
 FULL_GROUP = 3
 SPARE_GROUPS = 4
+SPARE_SHARE = 0.15
 #: Sets meet others of their size class; each class reaches up to this many times its smallest size.
 SIZE_STEP = 1.4
 AXES = 32
 LEAF = 16
 #: Shingles that are compared in one task; groups with more of them are dealt over several tasks.
-CELL_SHINGLES = 1 << 20
+CELL_SHINGLES = 1 << 21
 QUERIES_AT_ONCE = 128
 
 
@@ -86,7 +87,9 @@ def meeting_keys(hashes: np.ndarray, similar_pct: int = SIMILAR_PCT) -> np.ndarr
     for place in range(max(home, 0), home + 2):
         if 100 * size < similar_pct * int(starts[place]):
             continue
-        groups = most_differences(2 * (int(starts[place + 1]) - 1), similar_pct) + 1 + SPARE_GROUPS
+        needed = most_differences(2 * (int(starts[place + 1]) - 1), similar_pct) + 1
+        spare = SPARE_GROUPS + int(SPARE_SHARE * needed)
+        groups = needed + spare
         group = (hashes % np.uint64(groups)).astype(np.int64)
         counts = np.bincount(group, minlength=groups)
         # The sum of random hashes stands for the set of them.
@@ -94,7 +97,7 @@ def meeting_keys(hashes: np.ndarray, similar_pct: int = SIMILAR_PCT) -> np.ndarr
         np.add.at(content, group, hashes)
         content = (content ^ np.uint64(place * 0x9E3779B97F4A7C15 % (1 << 64))) + np.arange(groups, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         full = counts >= FULL_GROUP
-        keys.append(content[full] if groups - full.sum() <= SPARE_GROUPS else content)
+        keys.append(content[full] if groups - full.sum() <= spare else content)
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, dtype=np.int64)
 
 
@@ -179,13 +182,38 @@ def _cell_links(cell: pd.DataFrame, similar_pct: int) -> pd.DataFrame:
     return pd.DataFrame(np.array(links, dtype=np.int64).reshape(-1, 2), columns=["src", "dst"])
 
 
-def _neighbours(classes: DataFrame) -> DataFrame:
-    """Classes that share a meeting key with others, directly or in a chain: set_id and component."""
-    keys = classes.select("set_id", F.explode("keys").alias("key"))
-    # A key that many classes share is reduced to its smallest class before it is joined.
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    met = keys.join(shared.select("key", "low"), "key").where("set_id <> low")
-    return connected_components(met.select(F.col("low").alias("src"), F.col("set_id").alias("dst"))).withColumnRenamed("node", "set_id")
+def _first_holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first class of each batch that holds a key, and for the others a link to it in ``low``.
+
+    So however many classes share a key, few rows with it are left to bring together.
+    """
+    for batch in batches:
+        keys = np.concatenate([*batch["keys"], np.empty(0, dtype=np.int64)])
+        ids = np.repeat(batch["set_id"].to_numpy("int64"), batch["keys"].map(len))
+        order = np.argsort(keys, kind="stable")
+        keys, ids = keys[order], ids[order]
+        first = np.ones(len(keys), dtype=bool)
+        first[1:] = keys[1:] != keys[:-1]
+        low = ids[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
+        yield pd.DataFrame({"key": keys[first], "set_id": ids[first], "low": ids[first]})
+        links = np.unique(np.column_stack([ids[~first], low[~first]]), axis=0)
+        # A class is a key of its own here, which spreads the links.
+        yield pd.DataFrame({"key": links[:, 0], "set_id": links[:, 0], "low": links[:, 1]})
+
+
+def _neighbours(sketches: DataFrame) -> DataFrame:
+    """Classes that share a meeting key with others, directly or in a chain.
+
+    Columns: set_id, first_id (the smallest doc_id), component, and its weight in shingles and pivot.
+    """
+    holders = sketches.select("set_id", "keys").mapInPandas(_first_holders, "key long, set_id long, low long")
+    lowest = F.min("set_id").over(Window.partitionBy("key"))
+    met = holders.select("set_id", F.when(F.col("low") != F.col("set_id"), F.col("low")).otherwise(lowest).alias("low"))
+    parts = connected_components(met.where("set_id <> low").toDF("src", "dst")).withColumnRenamed("node", "set_id")
+    classes = sketches.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
+    found = staged(classes.join(parts, "set_id"), "shingle_neighbours")
+    weights = found.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.min("set_id").alias("pivot"))
+    return found.join(weights, "component")
 
 
 def _cells(sets: DataFrame, similar_pct: int) -> tuple[DataFrame, DataFrame]:
@@ -194,22 +222,20 @@ def _cells(sets: DataFrame, similar_pct: int) -> tuple[DataFrame, DataFrame]:
     Small components are packed together.  In a large one, most sets are near copies of its pivot,
     which is found out first; then only the others need to ask all sets for links, block by block.
     """
-    weights = staged(sets.groupBy("component").agg(F.sum(F.size("hashes")).alias("weight"), F.min("set_id").alias("pivot")), "neighbour_weights")
-    small, large = weights.where(F.col("weight") <= CELL_SHINGLES), weights.where(F.col("weight") > CELL_SHINGLES)
-    packs = max(1, -(-(small.agg(F.sum("weight")).first()[0] or 0) // CELL_SHINGLES))
+    small, large = sets.where(F.col("weight") <= CELL_SHINGLES), sets.where(F.col("weight") > CELL_SHINGLES)
+    packs = max(1, -(-(small.agg(F.sum("n_shingles")).first()[0] or 0) // CELL_SHINGLES))
     none = F.lit(None).cast("long")
     yes, no = F.lit(True), F.lit(False)
     shape = ["component", "set_id", "hashes"]
-    packed = sets.join(small.select("component"), "component", "left_semi").select(
+    packed = small.select(
         none.alias("owner"), F.pmod(F.xxhash64("component"), F.lit(packs)).alias("ask"), none.alias("file"), *shape,
         yes.alias("asking"), yes.alias("filed"), no.alias("settled"),
     )
 
-    members = sets.join(large, "component")
-    pivots = members.where("set_id = pivot").select("component", F.col("hashes").alias("of_pivot")).dropDuplicates(["component"])
+    pivots = large.where("set_id = pivot").select("component", F.col("hashes").alias("of_pivot")).dropDuplicates(["component"])
     shared = F.size(F.array_intersect("hashes", "of_pivot"))
     close = (100 + similar_pct) * shared >= similar_pct * (F.size("hashes") + F.size("of_pivot"))
-    members = staged(members.join(pivots, "component").select(*shape, "pivot", close.alias("settled")), "large_neighbourhoods")
+    members = staged(large.join(pivots, "component").select(*shape, "pivot", close.alias("settled")), "large_neighbourhoods")
     known = members.where("settled and set_id <> pivot").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
     half = CELL_SHINGLES // 2
     blocks = members.groupBy("component").agg(
@@ -252,10 +278,11 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, similar_
     data = F.col("text").cast("binary")
     sketches = staged(documents.select("doc_id", sketch(data).alias("s")).select("doc_id", "s.*"), "shingle_sketches")
     named = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = staged(named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")), "shingle_classes")
-    asked = classes.select("set_id", "first_id").join(_neighbours(classes), "set_id")
+    asked = _neighbours(named)
     texts = documents.select(F.col("doc_id").alias("first_id"), data.alias("text"))
-    sets = staged(texts.join(asked, "first_id").select("set_id", "component", hashes("text").alias("hashes")), "shingle_sets")
+    # The neighbours grow with the corpus, so they are never broadcast, whatever their size today.
+    asking = texts.join(asked.hint("merge"), "first_id").select("set_id", "component", "weight", "pivot", hashes("text").alias("hashes"))
+    sets = staged(asking.withColumn("n_shingles", F.size("hashes")), "shingle_sets")
     cells, known = _cells(sets, similar_pct)
 
     def links(cell: pd.DataFrame) -> pd.DataFrame:
@@ -264,7 +291,8 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, similar_
     found = cells.groupBy("owner", "ask", "file").applyInPandas(links, "src long, dst long")
 
     parts = connected_components(found.unionByName(known)).withColumnRenamed("node", "set_id")
-    linked = classes.select("set_id", "first_id").join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    linked = classes.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = linked.join(smallest, "component").select("set_id", "component_id")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
