@@ -48,6 +48,9 @@ RECONCILIATION_BAND = (0.5, 2.0)
 # Previous load mark of the incremental batch-mart reload.
 PREVIOUS_LOAD_MARK = dt.datetime(2026, 7, 6, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+# Bounds of the nightly loads that build up a store; one more load takes all later rows.
+NIGHTLY_BOUNDS = tuple(dt.datetime(2026, month, day, tzinfo=dt.timezone.utc) for month, day in ((5, 4), (6, 1), (7, 6)))
+
 # Freshness: a site more than this many days behind the fleet is stale.
 STALE_AFTER_DAYS = 1
 

@@ -178,10 +178,15 @@ def site_day_core(
     window partitioned by site so the core needs no join back to a baseline
     table; the same partitioning serves the weekly and incident operators.
     """
+    return core_from_marts(daily, batch_reliability(events), rule_day_summary(rules, thresholds), thresholds)
+
+
+def core_from_marts(
+    daily: DataFrame, batches: DataFrame, rule_days: DataFrame, thresholds: Thresholds = DEFAULT
+) -> DataFrame:
+    """The core model from a batch mart and a rule summary that are there already."""
     rated = daily.select(*DAILY_COLUMNS, *daily_rate_columns())
-    joined = rated.join(batch_reliability(events), KEY, "left").join(
-        rule_day_summary(rules, thresholds), KEY, "left"
-    )
+    joined = rated.join(batches, KEY, "left").join(rule_days, KEY, "left")
     with_base = joined.select("*", *baseline_columns(Window.partitionBy("site_id")))
     flags = flag_columns(thresholds)
     any_flag = flags["flag_delivery"] | flags["flag_valid"] | flags["flag_latency"] | flags["flag_retry"]
