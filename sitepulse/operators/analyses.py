@@ -397,7 +397,7 @@ def rule_breach_days(rule_rates: DataFrame, core: DataFrame, breach_pct: float =
 
 def clean_changes(changes: DataFrame, fleet_scope: str = FLEET_SCOPE) -> DataFrame:
     """One row per change id with a normalised scope, a fleet-wide marker and its UTC date."""
-    scope_norm = F.upper(F.trim("scope"))
+    scope_norm = F.upper(F.regexp_replace("scope", r"(?U)^\s+|\s+$", ""))
     return changes.dropDuplicates(["change_id"]).select(
         "change_id",
         "change_ts_utc",
@@ -410,10 +410,15 @@ def clean_changes(changes: DataFrame, fleet_scope: str = FLEET_SCOPE) -> DataFra
     )
 
 
-def incident_change_context(
-    incidents: DataFrame, changes: DataFrame, events: DataFrame, fleet_scope: str = FLEET_SCOPE
-) -> DataFrame:
-    """Changes in scope during each incident and their offset from its first failed batch.
+def _incident_dates(incidents: DataFrame) -> DataFrame:
+    """One row per incident and date."""
+    return incidents.select(
+        "site_id", "start_date", "end_date", F.explode(F.sequence("start_date", "end_date")).alias("_day")
+    )
+
+
+def changes_during(incidents: DataFrame, changes: DataFrame, fleet_scope: str = FLEET_SCOPE) -> DataFrame:
+    """Changes in scope during each incident.
 
     Incidents are expanded to their dates, so matching a change by day is an
     equi-join: site changes on (site, day), fleet-wide changes on day.
@@ -422,16 +427,23 @@ def incident_change_context(
     clean = clean_changes(changes, fleet_scope).select(
         "change_id", "change_ts_utc", "change_type", "change_date", "scope_norm", "fleet_wide"
     )
-    dates = incidents.select(
-        "site_id", "start_date", "end_date", F.explode(F.sequence("start_date", "end_date")).alias("_day")
-    )
+    dates = _incident_dates(incidents)
     site_match = dates.join(
         clean.where(~c("fleet_wide")),
         (dates["site_id"] == clean["scope_norm"]) & (dates["_day"] == clean["change_date"]),
     )
     fleet_match = dates.join(clean.where(c("fleet_wide")), dates["_day"] == clean["change_date"])
     cols = ["site_id", "start_date", "change_id", "change_ts_utc", "change_type", "fleet_wide"]
-    matches = site_match.select(*cols).unionByName(fleet_match.select(*cols))
+    return site_match.select(*cols).unionByName(fleet_match.select(*cols))
+
+
+def incident_change_context(
+    incidents: DataFrame, changes: DataFrame, events: DataFrame, fleet_scope: str = FLEET_SCOPE
+) -> DataFrame:
+    """Changes in scope during each incident and their offset from its first failed batch."""
+    c = F.col
+    dates = _incident_dates(incidents)
+    matches = changes_during(incidents, changes, fleet_scope)
     failed = (
         events.where((c("status") == "failed") & c("site_id").isNotNull())
         .groupBy("site_id", utc_date("event_ts_utc").alias("_day"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, marts, profiles, scorecard
+from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, marts, profiles, reviews, scorecard
 from sitepulse.sources import load_catalog, read_source
 
 
@@ -421,3 +421,23 @@ FROM (
   UNION ALL SELECT 'change_log', count(*) FROM change_log
 ) t
 """
+
+
+# --- Looking back -------------------------------------------------------------------------
+
+
+def scorecard_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly figures as first published beside what late rows and corrections make of them."""
+    return reviews.scorecard_revisions(read_source(spark, path, "transfer_daily"), read_source(spark, path, "daily_restatements"))
+
+
+def change_impact(spark: SparkSession, path: str) -> DataFrame:
+    """The week before each change against the week after, at the sites it covers and at all others."""
+    return reviews.change_impact(_core(spark, path), load_catalog(spark, path).changes)
+
+
+def incident_findings(spark: SparkSession, path: str) -> DataFrame:
+    """One investigation file per incident."""
+    s = load_catalog(spark, path)
+    core, found = _incidents(spark, path)
+    return reviews.incident_findings(core, found, s.events, s.changes)
