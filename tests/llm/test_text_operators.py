@@ -110,7 +110,7 @@ def test_near_duplicates_of_odd_texts(spark):
 #: Made up for the tests: no real people, numbers or keys.
 PRIVATE = [
     "Write to ann.05@mail.example.com or ANN.05@MAIL.EXAMPLE.COM, call +1 (377) 555-0271.",
-    "ann.05@mail.example.com paid with 2390409500648960 from 10.20.30.40",
+    "ann.05@mail.example.com paid with 2390409500648966 from 10.20.30.40",
     "Emily Stone met Екатерина Иванова; Emily left.",
     "token = \"9abc9ff9ca9fb9e9c999a9eb99999999a999bdde\"",
 ]
@@ -123,7 +123,7 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(spark):
     texts = {r.doc_id: r.text for r in out.collect()}
     n = len(ODD_TEXTS)
     assert [texts[i] for i in range(n)] == ODD_TEXTS
-    for old in ("ann.05@", "ANN.05@", "555-0271", "2390409500648960", "10.20.30.40", "Emily", "Stone", "Иванова", "9abc9ff9"):
+    for old in ("ann.05@", "ANN.05@", "555-0271", "2390409500648966", "10.20.30.40", "Emily", "Stone", "Иванова", "9abc9ff9"):
         assert all(old not in texts[i] for i in range(n, n + 5)), old
     mail = re.search(r"\S+@\S+\.example", texts[n])[0]
     assert mail in texts[n + 1] and texts[n + 1] == texts[n + 4] and re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}\.", texts[n])
@@ -133,6 +133,38 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_kind(spark):
     assert surrogates.replace_entities(docs.limit(0), "test").count() == 0
 
 
+#: Made up for the tests: no real people or numbers.  Each text with the parts that must go, and those that must stay.
+PEOPLE = [
+    ("John Miller called. Later Miller left, and so did Miller's dog.", "John Miller", "called Later left dog"),
+    ("John O'Brien, John F. Kennedy, Mary McDonald and Anna Smith-Jones met Jan van der Berg.", "John O'Brien Kennedy Mary McDonald Anna Smith Jones Berg", "met van der"),
+    ("It cost 123.456.789 euros, ISBN 978-3-16-148410-0, at 1712345678901 ms, serial 4417744280351548.", "", "123.456.789 978-3-16-148410-0 1712345678901 4417744280351548"),
+    ("Екатерина Иванова и Иван Иванов. Иванова ушла.", "Екатерина Иванова Иван Иванов", "ушла"),
+    ("Phone 020 7946 0958 or 555-123-4567, card 4111 1111 1111 1111.", "7946 4567 1111", "Phone card"),
+    ("Will You come? You may. Leon is a town.", "", "Will You Leon"),
+]
+
+
+def test_people_are_replaced_throughout_and_numbers_stay(spark):
+    out = surrogates.replace_entities(_documents(spark, [text for text, _, _ in PEOPLE]), "test")
+    texts = {r.doc_id: r.text for r in out.collect()}
+    for i, (old, gone, kept) in enumerate(PEOPLE):
+        words = set(re.findall(r"[\w'.-]*\w", texts[i])) | set(re.findall(r"\w+", texts[i]))
+        assert not words & set(gone.split()), texts[i]
+        assert set(kept.split()) <= words, texts[i]
+        assert gone or texts[i] == old
+    names = re.findall(r"[А-Я]\w+", texts[3])
+    assert names[1] == names[3] + "а" == names[4] and names[2] in surrogates.GIVEN_NAMES["cyrillic_male"]
+    again = re.findall(r"[A-Z]\w+", texts[0])
+    assert again[1] == again[3] == again[4]
+
+
+def test_given_names_are_permuted_by_the_key():
+    one, other = surrogates.permuted_names("a"), surrogates.permuted_names("b")
+    assert len({*one.values()}) == len(one) and all(a != b for a, b in one.items())
+    steps = {(names.index(one[n]) - i) % len(names) for names in surrogates.GIVEN_NAMES.values() for i, n in enumerate(names)}
+    assert len(steps) > 100 and sum(one[n] == other[n] for n in one) < 30
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # All numbers of two digits are taken, so every surrogate must be drawn until it is longer.
     entities = spark.range(100).selectExpr("'card' AS kind", "lpad(id, 2, '0') AS entity")
