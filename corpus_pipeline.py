@@ -35,7 +35,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
 def protect_people(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Surrogates in place of personal data, with the text length brought up to date."""
-    return surrogates.replace_entities(docs, surrogates.DEFAULT_KEY).withColumn("n_chars", F.length("text").cast("long"))
+    return surrogates.replace_entities(docs, surrogates.secret_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
