@@ -33,7 +33,9 @@ def one_of(words: Iterable[str]) -> str:
 _NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _GIVEN = one_of(_NAMES)
 _PARTICLES = r"(?:(?:van|von|de|del|della|da|di|du|la|le|der|den|ten|ter|bin|ibn|al|el|dos|das|zu) ){0,3}"
-_SURNAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*(?:[-'’](?!s(?!\p{L}))\p{L}+)*"
+#: Words that are no surname though they stand in capitals after a word like "Will" or "May".
+_ORDINARY = r"(?!(?:You|He|She|We|They|It|The|This|That|There|Day|Your|His|Her|My|Our)(?!\p{L}))"
+_SURNAME = _ORDINARY + r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*(?:[-'’](?!s(?!\p{L}))\p{L}+)*"
 #: A given name, perhaps more of them or initials, and a surname.
 FULL_NAME = rf"(?<![\p{{L}}\p{{N}}]){_GIVEN}(?: {_GIVEN}| \p{{Lu}}\.)* {_PARTICLES}{_SURNAME}"
 #: What is replaced besides names, by kind; a text position belongs to the first kind that matches.
