@@ -18,10 +18,11 @@ from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from sitepulse.llm.labels import fit_logistic, held_out, training_texts
 from sitepulse.llm.tables import read_table
@@ -52,8 +53,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BASE_WEIGHT = 3.0
 #: Labelled texts that terms are learned from, at most.
 FIT_TEXTS = 30_000
-OPENING_CHARS = 20
-MIN_OPENINGS = 4
+#: Different toxic texts that must hold a word before it can be a term.
+MIN_TEXTS = 4
 MIN_WEIGHT = 3.0
 
 
@@ -124,30 +125,42 @@ def density(hits: float, chars: int) -> float:
 @pandas_udf(ArrayType(StringType()))
 def candidate_words(texts: pd.Series) -> pd.Series:
     """The different words of each text that could be terms."""
-    return texts.map(lambda text: [w for w in {*LETTERS.findall(text.lower())} if 4 <= len(w) <= 30])
+    return texts.map(lambda text: [w for w in {*LETTERS.findall(text.lower())} if len(w) > 1])
+
+
+@pandas_udf(LongType())
+def text_family(texts: pd.Series) -> pd.Series:
+    """A number that near copies of a text mostly share and other texts don't: the least hash of its word triples."""
+
+    def least(text: str) -> int:
+        words = text.lower().encode("utf-8", "surrogatepass").split()
+        triples = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+        return min(map(xxhash.xxh64_intdigest, map(b" ".join, triples))) >> 1
+
+    return texts.map(least).astype("int64")
 
 
 def learn_terms(texts: DataFrame) -> dict[str, float]:
     """Weights of terms, from labelled texts with the columns text and label.
 
-    A word enters the list when its smoothed log-odds reach MIN_WEIGHT and toxic texts with
-    at least MIN_OPENINGS different openings hold it, so a text that was copied many times adds
-    none of its words.  Only words that pass leave the executors.
+    A word enters the list when its smoothed log-odds reach MIN_WEIGHT and at least MIN_TEXTS
+    toxic texts hold it that are no near copies of each other, so a text that was copied many
+    times adds none of its words.  Only words that pass leave the executors.
     """
-    opening = F.substring("text", 1, OPENING_CHARS)
     sizes = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    words = texts.select("label", text_family("text").alias("family"), candidate_words("text").alias("words"))
     spread = (
-        texts.select("label", opening.alias("opening"), F.explode(candidate_words("text")).alias("word"))
+        words.select("label", "family", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(
             F.sum("label").alias("toxic"),
             F.sum(1 - F.col("label")).alias("clean"),
-            F.count_distinct(F.when(F.col("label") == 1, F.col("opening"))).alias("openings"),
+            F.count_distinct(F.when(F.col("label") == 1, F.col("family"))).alias("families"),
         )
     )
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    kept = spread.where((F.col("openings") >= MIN_OPENINGS) & (odds >= MIN_WEIGHT))
+    kept = spread.where((F.col("families") >= MIN_TEXTS) & (odds >= MIN_WEIGHT))
     return {term: BASE_WEIGHT for term in BASE_TERMS} | {r["word"]: r["w"] for r in kept.select("word", odds.alias("w")).collect()}
 
 

@@ -213,6 +213,19 @@ def test_held_out_accuracy(spark, data_dir, job, label, least):
     assert (both["predicted"] == both[label]).mean() >= least and both["score"].between(0, 1).all()
 
 
+def test_terms_are_learned_whatever_the_openings_but_not_from_copies(spark):
+    rng = random.Random(4)
+    filler = lambda: " ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(99)) for _ in range(30))
+    # Made up for the test: "zog" stands in different toxic texts, "copied" in one text and its near copies.
+    toxic = [f"A reader wrote to us: {filler()} you zog {filler()}" for _ in range(40)]
+    same = filler() + filler()
+    toxic += [f"{same} copied {same} {i}" for i in range(40)]
+    clean = [f"A reader wrote to us: {filler()} {filler()}" for _ in range(200)]
+    texts = spark.createDataFrame([(t, 1) for t in toxic] + [(t, 0) for t in clean], "text string, label int")
+    learned = toxicity.learn_terms(texts)
+    assert "zog" in learned and "copied" not in learned and "reader" not in learned
+
+
 def test_scores_of_odd_texts_without_labels(spark):
     docs = _documents(spark, ODD_TEXTS)
     none = labels.training_texts(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"), "toxic")
