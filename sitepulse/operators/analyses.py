@@ -218,22 +218,26 @@ def noise_profile(core: DataFrame) -> DataFrame:
     """Spread and worst deviation from baseline on unflagged days, per site and for the fleet.
 
     One ``rollup`` computes the per-site rows and the pooled fleet row
-    (site_id null) in a single aggregation.
+    (site_id null) in a single aggregation.  Sites without unflagged days
+    have no row; the fleet row stays even if every day of the core is flagged.
     """
-    normal = core.where(~F.col("any_flag")).select(
+    normal = lambda value: F.when(~F.col("any_flag"), value)
+    rows = core.select(
         "site_id",
-        _deviation("delivery_rate_pct", "baseline_delivery_pct").alias("_ddev"),
-        _deviation("valid_rate_pct", "baseline_valid_pct").alias("_vdev"),
-        F.try_divide(F.col("p95_latency_seconds").cast("double"), F.col("baseline_p95_s")).alias("_ratio"),
+        normal(F.lit(1)).alias("_day"),
+        normal(_deviation("delivery_rate_pct", "baseline_delivery_pct")).alias("_ddev"),
+        normal(_deviation("valid_rate_pct", "baseline_valid_pct")).alias("_vdev"),
+        normal(F.try_divide(F.col("p95_latency_seconds").cast("double"), F.col("baseline_p95_s"))).alias("_ratio"),
     )
-    return normal.rollup("site_id").agg(
-        F.count(F.lit(1)).alias("days"),
+    profile = rows.rollup("site_id").agg(
+        F.count("_day").alias("days"),
         F.stddev_samp("_ddev").alias("delivery_sigma"),
         F.stddev_samp("_vdev").alias("valid_sigma"),
         F.max(F.abs("_ddev")).alias("worst_delivery_dev"),
         F.max(F.abs("_vdev")).alias("worst_valid_dev"),
         F.max("_ratio").alias("worst_p95_ratio"),
     )
+    return profile.where("days > 0 OR site_id IS NULL")
 
 
 def _with_site_noise(core: DataFrame, noise: DataFrame) -> DataFrame:

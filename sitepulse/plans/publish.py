@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -204,10 +205,18 @@ def maintain_daily_table(spark: SparkSession, path: str, out: str | None = None)
     latest version winning; a rerun with the same input changes nothing.  The core, the weekly
     scorecard and the flagged days are stored beside it in site buckets, and those of the
     changed sites are refreshed (a baseline spans all of a site's days); the first run builds
-    them for every site.  Returns the maintained table.
+    them for every site, and so does a run after one that stopped half way.  Late batches alone
+    refresh nothing here; see ``nightly_loads`` for that.  Returns the maintained table.
     """
     folder = _folder(spark, "incremental_daily_upsert", out, path)
-    table = f"{folder}/daily"
+    table, runs = f"{folder}/daily", f"{folder}/runs"
+
+    def note(ended: bool) -> None:
+        row = spark.createDataFrame([(time.time_ns(), ended)], "at long, ended boolean")
+        row.coalesce(1).write.mode("append").parquet(runs)
+
+    stopped = _exists(spark, runs) and not spark.read.parquet(runs).orderBy(F.desc("at")).first().ended
+    note(ended=False)
     versions = incremental.daily_versions(
         read_source(spark, path, "transfer_daily"), read_source(spark, path, "daily_restatements")
     )
@@ -217,7 +226,8 @@ def maintain_daily_table(spark: SparkSession, path: str, out: str | None = None)
         changes = spark.read.parquet(table)
     else:
         changes = incremental.merge_versions(spark, table, versions, f"{folder}/staging/{uuid.uuid4().hex}")
-    touched = changes.select(site_bucket().alias("site_bucket")).distinct()
+    outdated = spark.read.parquet(table) if stopped else changes
+    touched = outdated.select(site_bucket().alias("site_bucket")).distinct()
 
     def in_touched(df: DataFrame) -> DataFrame:
         return df.withColumn("site_bucket", site_bucket()).join(F.broadcast(touched), "site_bucket", "left_semi").drop("site_bucket")
@@ -238,6 +248,7 @@ def maintain_daily_table(spark: SparkSession, path: str, out: str | None = None)
     core = in_touched(spark.read.parquet(f"{folder}/site_day_core").drop("site_bucket"))
     store(marts.weekly_scorecard(core), "weekly_scorecard")
     store(marts.flagged_days(core), "flagged_days")
+    note(ended=True)
     return spark.read.parquet(table).select(*incremental.UPSERT_COLUMNS)
 
 

@@ -9,7 +9,9 @@ read with the declared schema, a header check and ``FAILFAST`` parsing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +19,9 @@ from pyspark.sql import types as T
 from sitepulse import schemas
 
 
+SCHEMAS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or carries it with another type."""
 
@@ -45,8 +50,18 @@ def conform(df: DataFrame, declared: T.StructType, name: str = "source") -> Data
 
 
 def read_parquet(spark: SparkSession, path: str, declared: T.StructType, name: str = "source") -> DataFrame:
-    """Read a Parquet table and conform it to its declared schema; the files are checked on every read."""
-    return conform(spark.read.parquet(path), declared, name)
+    """Read a Parquet table and conform it to its declared schema; every file is checked on every read.
+
+    Spark takes the schema of a table from one of its files and reads columns that others lack as
+    nulls, so each file is asked for its own.
+    """
+    table = spark.read.parquet(path)
+    files = [unquote(file) for file in table.inputFiles()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+            for part in pool.map(spark.read.option("basePath", path).parquet, files):
+                conform(part, declared, name)
+    return conform(table, declared, name)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

@@ -183,3 +183,40 @@ def test_the_rebuild_needs_a_change_log(spark, data_dir, scratch):
     _copy_sources(spark, f"{data_dir}/odd", f"{scratch}/in", ["transfer_daily", "batch_events", "rule_results"])
     with pytest.raises(AnalysisException):
         publish.nightly_rebuild(spark, f"{scratch}/in", f"{scratch}/out")
+
+
+def test_one_bad_file_among_several_stops_the_job(spark, data_dir, scratch):
+    from sitepulse.sources import SchemaMismatch, read_source
+
+    daily = spark.read.parquet(f"{data_dir}/odd/transfer_daily.parquet")
+    table = f"{scratch}/transfer_daily.parquet"
+    daily.repartition(3).write.parquet(table)
+    assert read_source(spark, scratch, "transfer_daily").count() == daily.count()
+    daily.drop("records_valid").coalesce(1).write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="records_valid"):
+        read_source(spark, scratch, "transfer_daily")
+
+
+@pytest.mark.parametrize("step", ["site_day_core", "weekly_scorecard", "flagged_days"])
+def test_an_upsert_that_stopped_is_made_good_by_the_next_run(spark, data_dir, scratch, monkeypatch, step):
+    source = f"{data_dir}/sf0.001"
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish.marts, step, stop)
+        with pytest.raises(InterruptedError):
+            publish.maintain_daily_table(spark, source, f"{scratch}/out")
+    publish.maintain_daily_table(spark, source, f"{scratch}/out")
+    publish.maintain_daily_table(spark, source, f"{scratch}/other")
+    for mart in ("site_day_core", "weekly_scorecard", "flagged_days"):
+        a, b = (spark.read.parquet(f"{scratch}/{out}/{mart}") for out in ("out", "other"))
+        assert a.exceptAll(b.select(a.columns)).isEmpty() and a.count() == b.count(), mart
+
+
+def test_the_noise_profile_has_a_fleet_row_when_every_day_is_flagged(spark, data_dir):
+    from sitepulse.operators import analyses
+
+    core = jobs.site_day_core(spark, f"{data_dir}/sf0.001").withColumn("any_flag", F.lit(True))
+    assert [(r.site_id, r.days) for r in analyses.noise_profile(core).collect()] == [(None, 0)]
