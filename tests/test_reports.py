@@ -22,6 +22,10 @@ def test_stakeholder_page_has_a_line_per_site_the_fleet_and_each_incident(spark,
     for r in page.collect():
         sections.setdefault(r.section, []).append(r.line)
     assert len(sections["table"]) == jobs.latest_week_scorecard(spark, folder).count()
+    latest = {r.site_id: r for r in jobs.latest_week_scorecard(spark, folder).collect()}
+    for site, row in latest.items():
+        line = next(line for line in sections["table"] if f"| {site} |" in line)
+        assert ("| nothing |" in line) == (row.flagged_days == 0)
     assert len(sections["fleet"]) == 1 and sections["fleet"][0].startswith("Week of ")
     stories = jobs.incident_narratives(spark, folder).collect()
     assert len(sections["incidents"]) == len(stories)
