@@ -129,11 +129,15 @@ def merged_batch_mart(partials: DataFrame) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, partials: str, batch_id: int, merge, table: str) -> None:
-    """Write the merged rows of the dates that a micro-batch touched to ``table``, partitioned by event_date."""
+    """Write the merged rows of the dates that a micro-batch touched to ``table``, partitioned by event_date.
+
+    Partial results lie by micro-batch and date.  Only files of the touched dates are read, of which
+    there are no more than days in the calendar.
+    """
     stored = _read_or_empty(spark, partials, "event_date date, batch_id long")
-    touched = stored.where(F.col("batch_id") == batch_id).select("event_date").distinct()
-    if not touched.isEmpty():
-        _replace_partitions(merge(stored.join(F.broadcast(touched), "event_date", "left_semi")), table, "event_date")
+    touched = [r.event_date for r in stored.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
+    if touched:
+        _replace_partitions(merge(stored.where(F.col("event_date").isin(touched))), table, "event_date")
 
 
 def run_batch_mart(
@@ -154,7 +158,7 @@ def run_batch_mart(
         rows = new_transfers(batch, batch_id, seen).withColumn("_late", is_late(allowance_hours)).persist()
         _write_batch(rows.where("_late").drop("_late", "load_date"), batch_id, late)
         kept = rows.where(~F.col("_late") & F.col("site_id").isNotNull())
-        _write_batch(_partial_batch_mart(kept), batch_id, partials)
+        _write_batch(_partial_batch_mart(kept), batch_id, partials, "event_date")
         _refresh(spark, partials, batch_id, merged_batch_mart, mart)
         _write_batch(rows.select("transfer_id", "load_date"), batch_id, seen, "load_date")
         rows.unpersist()
@@ -200,7 +204,7 @@ def run_rule_rates(spark: SparkSession, landing: str, out: str, files_per_trigge
     partials, summary = f"{out}/partials", f"{out}/summary"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_partial_rule_summary(batch), batch_id, partials)
+        _write_batch(_partial_rule_summary(batch), batch_id, partials, "event_date")
         _refresh(spark, partials, batch_id, merged_rule_summary, summary)
 
     stream = read_stream(spark, landing, schemas.RULES, files_per_trigger)

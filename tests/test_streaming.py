@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from sitepulse import schemas
 from sitepulse.operators import marts
@@ -98,3 +99,14 @@ def test_alerts_judge_the_first_extracted_row_against_frozen_baselines(spark, sc
     low = normal.withColumn("records_delivered", normal.records_delivered - 600)
     alerts = streams.run_flag_alerts(spark, landing, low, out).collect()
     assert sorted(r.event_date for r in alerts) == [day - dt.timedelta(days=1), day + dt.timedelta(days=1)]
+
+
+def test_a_micro_batch_reads_only_the_dates_it_touches(spark, scratch, capsys, monkeypatch):
+    merge = streams.merged_rule_summary
+    monkeypatch.setattr(streams, "merged_rule_summary", lambda rows: rows.explain() or merge(rows))
+    for number in range(3):
+        rows = [(dt.date(2026, 3, 2 + number), "S1", "VR-101", 1000, 20)]
+        spark.createDataFrame(rows, schemas.RULES).coalesce(1).write.mode("append").parquet(f"{scratch}/rules")
+    assert streams.run_rule_rates(spark, f"{scratch}/rules", f"{scratch}/out", files_per_trigger=1).count() == 3
+    filters = re.findall(r"PartitionFilters: \[(.*?)\], ", capsys.readouterr().out)
+    assert len(filters) == 3 and all("event_date" in f and f.count("2026-03") == 1 for f in filters)
