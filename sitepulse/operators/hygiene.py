@@ -69,11 +69,15 @@ def split_quarantine(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def has_failed() -> Column:
+    """Whether a batch failed or timed out (status compared trimmed and lower-cased)."""
+    return F.lower(F.trim("status")).isin("failed", "timeout")
+
+
 def failed_batch_log(events: DataFrame) -> DataFrame:
-    """Every failed or timed-out transfer (status compared trimmed and lower-cased)."""
-    status = F.lower(F.trim("status"))
+    """Every failed or timed-out transfer."""
     return (
-        events.where(status.isin("failed", "timeout"))
+        events.where(has_failed())
         .distinct()
         .select(
             "transfer_id",

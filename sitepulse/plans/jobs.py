@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, marts, profiles, reviews, scorecard
+from sitepulse.operators import analyses, checks, hygiene, incidents, incremental, investigations, level_shifts, marts, profiles, reviews, scorecard
 from sitepulse.sources import load_catalog, read_source
 
 
@@ -441,3 +441,23 @@ def incident_findings(spark: SparkSession, path: str) -> DataFrame:
     s = load_catalog(spark, path)
     core, found = _incidents(spark, path)
     return reviews.incident_findings(core, found, s.events, s.changes)
+
+
+def failure_signatures(spark: SparkSession, path: str) -> DataFrame:
+    """Error messages grouped into recurring causes, with the batches, sites and incidents they touch."""
+    return investigations.failure_signatures(_events(spark, path), _incidents(spark, path)[1])
+
+
+def rollback_links(spark: SparkSession, path: str) -> DataFrame:
+    """Each rollback with the change it undid and the incidents around both."""
+    return investigations.rollback_links(_incidents(spark, path)[1], load_catalog(spark, path).changes)
+
+
+def volume_dip_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Runs of days with far fewer records than usual, flagged or not."""
+    return investigations.volume_dip_windows(_core(spark, path))
+
+
+def site_level_shifts(spark: SparkSession, path: str) -> DataFrame:
+    """Lasting shifts in each site's delivery rate, valid rate and latency."""
+    return level_shifts.site_level_shifts(read_source(spark, path, "transfer_daily"))
