@@ -190,7 +190,7 @@ class ByteBpe(dict):
                 part = some[start : start + MERGED_AT_ONCE]
                 self.update(zip(part, self.merge_together([w.encode() for w in part], width)))
 
-    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode_all(self, texts: Iterable[str | None], special: bool = True) -> list[bytes]:
         """``encode`` for many texts; null counts as empty."""
         out, group, chars = [], [], 0
         for text in texts:
@@ -198,10 +198,10 @@ class ByteBpe(dict):
             chars += len(group[-1])
             if chars >= LEARN_CHARS:
                 self.learn([t for t in group if len(t) <= LEARN_CHARS])
-                out += map(self.encode, group)
+                out += [self.encode(t, special) for t in group]
                 group, chars = [], 0
         self.learn([t for t in group if len(t) <= LEARN_CHARS])
-        return [*out, *map(self.encode, group)]
+        return [*out, *(self.encode(t, special) for t in group)]
 
     def __missing__(self, piece: str) -> bytes:
         words = WORD_PATTERN.findall(piece)
@@ -216,12 +216,12 @@ class ByteBpe(dict):
             self[piece] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: str, special: bool = True) -> bytes:
         """All ids of a text, packed as little-endian unsigned 32-bit integers."""
-        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+        special = special and self.special_pattern is not None
         out = []
-        for part in parts:
-            if part in self.special:
+        for part in self.special_pattern.split(text) if special else [text]:
+            if special and part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
             else:
                 out += [b"".join(map(self.__getitem__, _pieces(chunk))) for chunk in _chunks(part)]
@@ -262,11 +262,12 @@ def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode(text: Column, tokenizer_file: str, id_bytes: int = 4) -> Column:
+def encode(text: Column, tokenizer_file: str, id_bytes: int = 4, special: bool = True) -> Column:
     """Token ids of a text column as binary: little-endian unsigned integers of ``id_bytes`` bytes, 2 or 4.
 
     A null text counts as empty; an empty text gives empty binary.  The strings of
-    special tokens become their special ids, as the tokenizers library does.
+    special tokens become their special ids, as the tokenizers library does; with
+    ``special`` off they are ordinary characters, so no text can forge a special id.
     ``tokenizer_file`` must be readable under the same path on every executor.
     """
 
@@ -274,7 +275,7 @@ def encode(text: Column, tokenizer_file: str, id_bytes: int = 4) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = tokenizer(tokenizer_file)
         for texts in batches:
-            packed = bpe.encode_all(texts)
+            packed = bpe.encode_all(texts, special)
             if id_bytes != 4:
                 packed = [np.frombuffer(p, "<u4").astype(f"<u{id_bytes}").tobytes() for p in packed]
             yield pd.Series(packed, dtype=object)

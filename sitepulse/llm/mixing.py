@@ -122,15 +122,20 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     part = F.floor(F.col("nth") / PERIOD)
     slots = plan.groupBy("queue", part.alias("part")).agg(F.array_sort(F.collect_list("slot")).alias("slots"))
 
+    # Both tables are written, so Spark knows their sizes: it sends them to every task while they are
+    # small and meets the documents by key once they are not.
+    slots, spread = staged(slots, "slots"), staged(spread, "source_blocks")
+
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
     placed = (
-        documents.join(F.broadcast(spread), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("block", F.floor(place * F.col("blocks")))
+        documents.select(F.struct("*").alias("row"), "source", place.alias("place"))
+        .join(spread, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("block", F.floor(F.col("place") * F.col("blocks")))
         .withColumn("part", F.floor(F.col("block") / PERIOD))
-        .join(F.broadcast(slots), ["queue", "part"], "left")
+        .join(slots, ["queue", "part"], "left")
     )
     slot = F.coalesce(F.get("slots", (F.col("block") % PERIOD).cast("int")), F.floor(F.col("block") / F.col("weight")))
-    return placed.withColumn("slot", slot).select(*(f"`{c}`" for c in documents.columns), "block", "slot")
+    return placed.select("row.*", "block", slot.alias("slot"))
 
 
 def in_mixed_order(documents: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.tables import staged
@@ -28,13 +28,39 @@ def write_token_files(documents: DataFrame, folder: str, separator: int, width:
 
     The text writer stores the bytes as they are and puts the separator where lines would end.
     """
-    end = separator.to_bytes(width, "little").decode("latin-1")
-    flat = documents.select(F.coalesce(F.col("ids"), F.lit(b"")).cast("string").alias("value"))
-    flat.write.option("encoding", "ISO-8859-1").option("lineSep", end).text(folder)
+    _flat_writer(documents.select(_as_text()), separator, width).text(folder)
+
+
+def write_numbered_token_files(documents: DataFrame, folder: str, separator: int, width: int = 2, files: int = 1) -> DataFrame:
+    """``write_token_files`` with a say in where each document goes; returns doc_id, file and document.
+
+    Documents are dealt over ``files`` folders, each with one file, by the hash of doc_id and lie there
+    in its order.  Needs ids without repeats; ``count_documents`` finds the documents again by them.
+    """
+    file = F.pmod(F.xxhash64("doc_id"), F.lit(files)).alias("file")
+    dealt = documents.select(file, "doc_id", _as_text()).repartition(files, "file").sortWithinPartitions("file", "doc_id")
+    _flat_writer(dealt.select("file", "value"), separator, width).partitionBy("file").text(folder)
+    nth = F.row_number().over(Window.partitionBy("file").orderBy("doc_id")) - 1
+    return documents.select("doc_id", file).withColumn("document", nth.cast("long"))
+
+
+def _as_text() -> Column:
+    return F.coalesce(F.col("ids"), F.lit(b"")).cast("string").alias("value")
+
+
+def _flat_writer(rows: DataFrame, separator: int, width: int) -> DataFrameWriter:
+    return rows.write.option("encoding", "ISO-8859-1").option("lineSep", separator.to_bytes(width, "little").decode("latin-1"))
+
+
+def count_documents(spark: SparkSession, folder: str, places: DataFrame, separator: int, width: int = 2) -> DataFrame:
+    """Tokens of the documents that ``write_numbered_token_files`` wrote to ``folder``: doc_id, n_tokens."""
+    counted = count_tokens(spark, folder, separator, width)
+    counted = counted.select(F.regexp_extract("path", r"/file=(\d+)/[^/]*$", 1).cast("long").alias("file"), "document", "n_tokens")
+    return places.join(counted, ["file", "document"], "left").select("doc_id", "n_tokens")
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, width: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Tokens of every document in the flat files of a folder: file, document (from 0), n_tokens.
+    """Tokens of every document in the flat files of a folder: file, document (from 0), n_tokens, path.
 
     The separator is not counted.  Documents without tokens count zero.  Ids after the last
     separator form a document of their own; bytes after the last whole id are ignored; empty files
@@ -67,4 +93,4 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     first = parts.where("part = 0").select("path", "block", F.coalesce(F.sum("separators").over(before), F.lit(0)).alias("passed"))
     documents = parts.join(first, ["path", "block"]).select("path", (F.col("passed") + F.col("part")).alias("document"), "n_tokens")
     counted = documents.groupBy("path", "document").agg(F.sum("n_tokens").alias("n_tokens"))
-    return counted.select(F.element_at(F.split("path", "/"), -1).alias("file"), "document", "n_tokens")
+    return counted.select(F.element_at(F.split("path", "/"), -1).alias("file"), "document", "n_tokens", "path")

@@ -188,6 +188,18 @@ def test_token_counts_over_block_borders(spark, scratch, width, block):
     assert [r.n_tokens for r in counted] == [1, 2]
 
 
+def test_token_counts_by_document_whatever_the_text(spark, scratch):
+    vocabulary = byte_pairs.default_tokenizer()
+    texts = ["one <|endoftext|> document", "", None, "<|endoftext|>", "a b c", "word " * 500]
+    docs = spark.createDataFrame([(7 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    ids = byte_pairs.encode(F.col("text"), vocabulary, id_bytes=2, special=False)
+    places = token_files.write_numbered_token_files(docs.select("doc_id", ids.alias("ids")), f"{scratch}/flat", 50256, files=3)
+    counted = {r.doc_id: r.n_tokens for r in token_files.count_documents(spark, f"{scratch}/flat", places, 50256).collect()}
+    bpe = byte_pairs.tokenizer(vocabulary)
+    assert counted == {7 * i: len(bpe.encode(t or "", special=False)) // 4 for i, t in enumerate(texts)}
+    assert all(bpe.decode(bpe.encode(t or "", special=False)) == (t or "") for t in texts) and counted[21] > 1
+
+
 def test_forward_backward_equals_all_labellings():
     rng = np.random.default_rng(1)
     fit, follow = rng.normal(size=(1, 7)) * 2, rng.normal(size=(2, 2))

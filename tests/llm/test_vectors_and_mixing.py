@@ -91,10 +91,21 @@ def test_mix_keeps_every_row(spark, monkeypatch):
     # One source holds most rows; others are null, tiny, or beyond the limit of queues.
     rows = [(i, "text " * (i % 4) if i % 7 else None, "hot" if i % 3 else [None, "a", "b", "c"][i % 4]) for i in range(300)]
     docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, source string").withColumn("slot", F.lit("old"))
+    # Columns named like those of the plan stay as they are.
+    clashing = ["weight", "queue", "blocks", "part", "slots", "place", "of", "row", "share", "a.b"]
+    docs = docs.select("*", *(F.lit(name).alias(name) for name in clashing))
     for weights in (None, {"hot": 0.5, None: 0.5}):
         mixed = mixing.mix_sources(docs, weights)
         assert mixed.count() == 301 and mixed.where("slot is null or block is null").isEmpty()
-    assert mixing.in_mixed_order(docs.drop("slot")).columns == ["doc_id", "text", "source"]
+        assert mixed.select(*(f"`{name}`" for name in clashing)).distinct().collect() == [tuple(clashing)]
+    assert mixing.in_mixed_order(docs.drop("slot")).columns == ["doc_id", "text", "source", *clashing]
+    # The same places when both tables of the plan are too large to be sent to every task.
+    small = {(r.doc_id, r.block, r.slot) for r in mixing.mix_sources(docs).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {(r.doc_id, r.block, r.slot) for r in mixing.mix_sources(docs).collect()} == small
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
