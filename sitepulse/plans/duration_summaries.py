@@ -8,7 +8,7 @@ same error, so a four-week figure reads 28 small rows per site however long the
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions import utc_date
@@ -63,12 +63,12 @@ def renew_summaries(events: DataFrame, store: str) -> None:
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(store)
 
 
-def _merged() -> list[Column]:
-    return [
-        F.sum("batches").alias("batches"),
-        F.hll_union_agg("transfers").alias("transfers"),
-        F.kll_merge_agg_bigint("durations", DURATION_ITEMS).alias("durations"),
-    ]
+def _merged() -> dict[str, Column]:
+    return {
+        "batches": F.sum("batches"),
+        "transfers": F.hll_union_agg("transfers"),
+        "durations": F.kll_merge_agg_bigint("durations", DURATION_ITEMS),
+    }
 
 
 def trailing_quantiles(summaries: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
@@ -78,12 +78,12 @@ def trailing_quantiles(summaries: DataFrame, days: int = TRAILING_DAYS) -> DataF
     """
     sites = summaries.select(*KEY, "batches", "transfers", "durations")
     part = F.pmod(F.xxhash64("site_id"), F.lit(FLEET_PARTS)).alias("_part")
-    fleet = sites.groupBy("event_date", part).agg(*_merged()).groupBy("event_date").agg(*_merged())
+    merged = [column.alias(name) for name, column in _merged().items()]
+    fleet = sites.groupBy("event_date", part).agg(*merged).groupBy("event_date").agg(*merged)
     each = sites.unionByName(fleet.withColumn("site_id", F.lit(None).cast("string")))
-    # A day belongs to its own span and to those that end on the days after it.
-    spans = each.select("*", F.explode(F.sequence("event_date", F.date_add("event_date", days - 1))).alias("_end"))
-    own = F.bool_or(F.col("event_date") == F.col("_end")).alias("_own")
-    found = spans.groupBy("site_id", F.col("_end").alias("event_date")).agg(*_merged(), own).where("_own")
+    # The days of a site meet in one task: as many rows as the calendar has days.
+    span = Window.partitionBy("site_id").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
+    found = each.select(*KEY, *(column.over(span).alias(name) for name, column in _merged().items()))
     measured = F.kll_sketch_get_n_bigint("durations") > 0
     quantile = lambda q: F.when(measured, F.kll_sketch_get_quantile_bigint("durations", F.lit(q)))
     return found.select(
