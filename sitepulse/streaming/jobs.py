@@ -84,8 +84,8 @@ def new_transfers(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     Copies of a transfer are identical, load time included, so one of them is kept and only
     stored transfers of the same load days can hold earlier ones.
     """
-    rows = batch.distinct().withColumn("load_date", utc_date("loaded_at"))
-    return _unseen(rows, batch_id, seen, ["transfer_id"], "load_date")
+    rows = batch.withColumn("load_date", utc_date("loaded_at"))
+    return _unseen(rows, batch_id, seen, ["transfer_id"], "load_date").distinct()
 
 
 def run_event_dedup(spark: SparkSession, landing: str, out: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
