@@ -49,7 +49,9 @@ def _write_batch(df: DataFrame, batch_id: int, path: str, *parts: str) -> None:
 
 
 def _replace_partitions(df: DataFrame, path: str, *parts: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    """Replace the partitions that ``df`` fills; a day or bucket goes into few files, as every later read lists them all."""
+    dealt = df.hint("rebalance", *(p for p in parts if p != "batch_id"))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def _unseen(batch: DataFrame, batch_id: int, seen: str, keys: list[str], day: str) -> DataFrame:

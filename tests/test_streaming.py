@@ -110,3 +110,14 @@ def test_a_micro_batch_reads_only_the_dates_it_touches(spark, scratch, capsys, m
     assert streams.run_rule_rates(spark, f"{scratch}/rules", f"{scratch}/out", files_per_trigger=1).count() == 3
     filters = re.findall(r"PartitionFilters: \[(.*?)\], ", capsys.readouterr().out)
     assert len(filters) == 3 and all("event_date" in f and f.count("2026-03") == 1 for f in filters)
+
+
+def test_a_day_of_a_micro_batch_is_one_file(spark, scratch):
+    day = dt.datetime(2026, 3, 2, 10, tzinfo=UTC)
+    _land(spark, [_event(f"T{i}", day, "S1", "success", 0, day + dt.timedelta(days=i % 2)) for i in range(100)], f"{scratch}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert streams.run_event_dedup(spark, f"{scratch}/landing", f"{scratch}/out").count() == 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(f"{scratch}/out/events").inputFiles()) == 2
