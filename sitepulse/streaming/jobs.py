@@ -58,14 +58,15 @@ def _unseen(batch: DataFrame, batch_id: int, seen: str, keys: list[str], day: st
     """Rows of a micro-batch whose keys no other micro-batch has in the table ``seen``.
 
     Only the days between the first and the last of the batch are read.  What an earlier
-    attempt at the same batch left there does not count.
+    attempt at the same batch left there does not count.  The table is far larger in memory than
+    its files suggest, so it is joined by a merge and never sent whole to every executor.
     """
     span = batch.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
     schema = ", ".join(f"{name} {kind}" for name, kind in batch.select(*dict.fromkeys([*keys, day])).dtypes) + ", batch_id long"
     known = _read_or_empty(batch.sparkSession, seen, schema).where(F.col("batch_id") != batch_id)
     if span["first"] is not None:
         known = known.where(F.col(day).between(F.lit(span["first"]), F.lit(span["last"])))
-    return batch.join(known.select(*keys), keys, "left_anti")
+    return batch.join(known.select(*keys).hint("merge"), keys, "left_anti")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -293,8 +294,8 @@ def run_flag_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rest = [c for c in batch.columns if c not in KEY]
-        first = batch.groupBy(*KEY).agg(F.min_by(F.struct(*rest), "extracted_at").alias("_row")).select(*KEY, "_row.*")
-        rows = _unseen(first, batch_id, judged, KEY, "event_date").persist()
+        unseen = _unseen(batch, batch_id, judged, KEY, "event_date")
+        rows = unseen.groupBy(*KEY).agg(F.min_by(F.struct(*rest), "extracted_at").alias("_row")).select(*KEY, "_row.*").persist()
         _write_batch(judge_against_baselines(rows, baselines).select(*ALERT_COLUMNS), batch_id, alerts)
         _write_batch(rows.select(*KEY), batch_id, judged, "event_date")
         rows.unpersist()

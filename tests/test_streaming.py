@@ -121,3 +121,12 @@ def test_a_day_of_a_micro_batch_is_one_file(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(spark.read.parquet(f"{scratch}/out/events").inputFiles()) == 2
+
+
+def test_what_was_seen_before_is_not_sent_to_every_executor(spark, scratch, capsys):
+    keys = spark.createDataFrame([(dt.date(2026, 3, 2), site) for site in ("S1", "S2")], "event_date date, site_id string")
+    streams._write_batch(keys.where("site_id = 'S1'"), 0, f"{scratch}/judged", "event_date")
+    unseen = streams._unseen(keys, 1, f"{scratch}/judged", ["event_date", "site_id"], "event_date")
+    unseen.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r.site_id for r in unseen.collect()] == ["S2"]
