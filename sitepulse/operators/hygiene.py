@@ -15,6 +15,8 @@ large site costs no more than a small one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,18 +121,20 @@ def late_arrival_report(events: DataFrame, allowance_hours: int = LATE_ALLOWANCE
 
 
 def approx_distinct_transfers(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per site-day: exact row count and a HyperLogLog++ estimate of distinct transfer ids.
+    """Per site-day: exact row count and a HyperLogLog estimate of distinct transfer ids.
 
-    The sketch merges map-side, so a hot site-day costs one small sketch
-    per task.  A relative standard deviation of 2 % keeps 4,096 registers
-    per site-day (about 3 KB) and puts 5 % at 2.5 standard deviations; a
-    1 % target would quadruple the buffer of every group.  The estimate is
-    capped by the row count.
+    Site-days are many and most hold few transfers, so the sketch starts as a short
+    list of hashes and takes registers only where a site-day has many.  At a relative
+    standard deviation of 2 % these are 4,096, which puts 5 % at 2.5 standard
+    deviations or more.  Sketches merge map-side, so a hot site-day costs one per
+    task.  The estimate is capped by the row count.
     """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg("transfer_id", min(max(registers, 4), 21))
     return (
         events.where(F.col("site_id").isNotNull())
         .groupBy(utc_date("event_ts_utc").alias("event_date"), "site_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("transfer_id", rsd).alias("_estimate"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(sketch).alias("_estimate"))
         .select("event_date", "site_id", "rows", F.least("_estimate", "rows").alias("distinct_transfers"))
     )
 

@@ -243,3 +243,12 @@ def test_weekly_checks_count_a_week_of_six_days(spark):
     core = marts.site_day_core(daily, event_rows(spark, []), rule_rows(spark, []))
     found = _violations(checks.weekly_checks(marts.weekly_scorecard(core), core, spark))
     assert found == {"C14": 1, "C15": 0, "C16": 0}
+
+
+def test_distinct_transfers_hold_no_registers_for_small_site_days(spark, capsys):
+    start = dt.datetime(2026, 1, 5, tzinfo=UTC)
+    found = hygiene.approx_distinct_transfers(event_rows(spark, [(f"T{i % 9}", start, f"S{i % 3}", "success", 0, 1) for i in range(12)]))
+    found.explain()
+    # Registers of a fixed sketch stand in the plan as columns MS[0], MS[1] and so on.
+    assert "MS[" not in capsys.readouterr().out
+    assert {tuple(r)[1:] for r in found.collect()} == {("S0", 4, 3), ("S1", 4, 3), ("S2", 4, 3)}
