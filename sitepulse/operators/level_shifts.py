@@ -8,9 +8,6 @@ The best cut is found exactly by dynamic programming over the days of one site a
 
 from __future__ import annotations
 
-from bisect import insort
-from collections.abc import Iterable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,66 +23,129 @@ SEGMENT_PRICE = 3.0
 #: Values are medians of at most two decimals, so they are whole in this unit and their distances exact.
 UNITS = 200
 SAME_TOTAL = 1e-6
+#: Pairs of a start and an end that a task holds at once.
+SPANS_AT_ONCE = 500_000
 
 
-def distances(values: Iterable[int]) -> list[int]:
-    """Summed absolute distance of the first one, two, three ... values from their own median.
+def span_distances(values: np.ndarray) -> np.ndarray:
+    """Summed absolute distance from their median of the values from each place to each later one.
 
-    A new value adds its distance from the median before it, or from the middle two values.
+    ``values`` holds series of one length as rows.  The values after each start form a list in order
+    of size.  They are taken out from the last one on, so the median moves by one place at most, and
+    the one taken out had added its distance from the middle values that remain.
     """
-    held, total, out = [], 0, []
-    for value in values:
-        if held:
-            low, high = held[(len(held) - 1) // 2], held[len(held) // 2]
-            total += max(low - value, value - high, 0)
-        insort(held, value)
-        out.append(total)
-    return out
-
-
-def best_cut(values: list[int], least: int = LEAST_DAYS, price: float = SEGMENT_PRICE) -> list[int]:
-    """Where the segments of the cheapest cut start; ``values`` are in UNITS.
+    count, size = values.shape
+    series, order = np.arange(count), np.argsort(values, axis=1, kind="stable")
+    rank = np.empty_like(order)
+    np.put_along_axis(rank, order, np.arange(1, size + 1)[None], axis=1)
+    ordered = np.pad(np.take_along_axis(values, order, axis=1), ((0, 0), (1, 1)))
+    lower, higher = (np.empty((count, size + 2, size), dtype="int32") for _ in range(2))
+    lower[..., 0], higher[..., 0] = np.arange(-1, size + 1), np.arange(1, size + 3)
+    middle = np.full((count, size), (size + 1) // 2)
+
+    def take_out(place: int, starts: slice, held: np.ndarray) -> None:
+        """Take the value at ``place`` out of the lists of ``starts``, which have ``held`` values."""
+        one, lists = series[:, None], np.arange(size)[starts]
+        out, at = rank[:, place, None], middle[:, starts]
+        down, up = lower[one, at, lists], higher[one, at, lists]
+        middle[:, starts] = np.where(held % 2, np.where(out < at, at, down), np.where(out > at, at, up))
+        below, above = lower[one, out, lists], higher[one, out, lists]
+        higher[one, below, lists], lower[one, above, lists] = above, below
+
+    for start in range(1, size):
+        lower[..., start], higher[..., start], middle[:, start] = lower[..., start - 1], higher[..., start - 1], middle[:, start - 1]
+        take_out(start - 1, slice(start, start + 1), np.array([size - start + 1]))
+    added = np.zeros((count, size, size), dtype="int64")
+    for place in range(size - 1, 0, -1):
+        held = place + 1 - np.arange(place)
+        take_out(place, slice(0, place), held)
+        low = middle[:, :place]
+        high = np.where(held % 2, higher[series[:, None], low, np.arange(place)], low)
+        value = values[:, place, None]
+        apart = np.maximum(np.take_along_axis(ordered, low, axis=1) - value, value - np.take_along_axis(ordered, high, axis=1))
+        added[:, :place, place] = np.maximum(apart, 0)
+    return added.cumsum(axis=2)
+
+
+def best_cuts(found: list[np.ndarray], least: int = LEAST_DAYS, price: float = SEGMENT_PRICE) -> list[list[int]]:
+    """Where the segments of the cheapest cut of each series start; values are in UNITS.
 
     Of equally cheap cuts the one with the fewest segments wins, then the one that cuts earliest.
     """
-    size = len(values)
+    sizes = np.array([len(values) for values in found])
+    count, size = len(found), sizes.max(initial=0)
     if size < 2 * least:
-        return [0] if size else []
-    each = price * np.log(size) * distances(values)[-1] / UNITS / size
+        return [[0] if one else [] for one in sizes]
+    # Shorter series are filled up in front, where no segment of theirs begins.
+    values = np.stack([np.pad(one, (size - len(one), 0)) for one in found]).astype("int64")
+    spans = span_distances(values)
+    series, held = np.arange(count), np.maximum(sizes, 1)
+    each = price * np.log(held) * spans[series, size - held, -1] / UNITS / held
     # For the values from each place on: distance and number of segments of the best cut, and where it cuts next.
-    far, parts, following = np.zeros(size + 1, dtype="int64"), np.zeros(size + 1, dtype="int64"), np.zeros(size + 1, dtype="int64")
+    far, parts, following = (np.zeros((count, size + 1), dtype="int64") for _ in range(3))
     for start in range(size - least, -1, -1):
         stops = np.array([*range(start + least, size - least + 1), size])
-        apart = np.array(distances(values[start:]))[stops - start - 1] + far[stops]
-        count = parts[stops] + 1
-        total = apart / UNITS + count * each
-        ties = np.flatnonzero(total <= total.min() + SAME_TOTAL)
-        best = ties[np.argmin(count[ties])]
-        far[start], parts[start], following[start] = apart[best], count[best], stops[best]
-    starts, at = [], 0
-    while at < size:
-        starts.append(at)
-        at = int(following[at])
-    return starts
+        apart = spans[:, start, stops - 1] + far[:, stops]
+        segments = parts[:, stops] + 1
+        total = apart / UNITS + segments * each[:, None]
+        ties = total <= total.min(axis=1, keepdims=True) + SAME_TOTAL
+        best = np.argmin(np.where(ties, segments, size + 1), axis=1)
+        far[:, start], parts[:, start], following[:, start] = apart[series, best], segments[series, best], stops[best]
+    cuts = []
+    for after, own in zip(following.tolist(), sizes.tolist()):
+        filled = at = size - own
+        if own < 2 * least:
+            cuts.append([0] if own else [])
+            continue
+        starts = []
+        while at < size:
+            starts.append(at - filled)
+            at = after[at]
+        cuts.append(starts)
+    return cuts
+
+
+def best_cut(values: list[int], least: int = LEAST_DAYS, price: float = SEGMENT_PRICE) -> list[int]:
+    """``best_cuts`` for one series."""
+    return best_cuts([np.array(values, dtype="int64")], least, price)[0]
 
 
 def site_level_shifts(daily: DataFrame, least_days: int = LEAST_DAYS, price: float = SEGMENT_PRICE) -> DataFrame:
     """The levels that each site's rates and latency settled at, with their dates and the shift from the level before.
 
-    Repeated rows of a date count as one value, their median.  A task holds one site's days of one
-    metric, however many sites there are.
+    Repeated rows of a date count as one value, their median.  Each site and metric is a series of its
+    own; series of like length are cut together, as many as fit into SPANS_AT_ONCE.
     """
     dates = with_daily_rates(daily).groupBy(*KEY).agg(*(F.median(m).alias(m) for m in METRICS))
     values = dates.unpivot([*KEY], [F.col(m).cast("double").alias(m) for m in METRICS], "metric", "value").where("value IS NOT NULL")
-
-    def levels(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("event_date")
-        starts = best_cut((rows["value"] * UNITS).round().astype("int64").tolist(), least_days, price)
-        parts = [rows.iloc[start:stop] for start, stop in zip(starts, [*starts[1:], len(rows)])]
-        found = [(p["site_id"].iloc[0], p["metric"].iloc[0], p["event_date"].iloc[0], p["event_date"].iloc[-1], len(p), p["value"].median()) for p in parts]
-        return pd.DataFrame(found, columns=["site_id", "metric", "start_date", "end_date", "days", "level"])
-
-    found = values.groupBy("site_id", "metric").applyInPandas(levels, "site_id string, metric string, start_date date, end_date date, days long, level double")
-    found = found.withColumn("level", rnd("level", 2))
+    # The rows are few for the work they make, so Spark must not join their partitions by size.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = values.repartition(tasks, "site_id", "metric").groupBy("site_id", "metric").agg(F.array_sort(F.collect_list(F.struct("event_date", "value"))).alias("days"))
+
+    @F.pandas_udf("array<int>")
+    def cut(found: pd.Series) -> pd.Series:
+        starts = pd.Series(index=found.index, dtype="object")
+        by_size = found.iloc[np.argsort(-found.map(len).to_numpy(), kind="stable")]
+        first = 0
+        while first < len(by_size):
+            some = by_size.iloc[first : first + max(SPANS_AT_ONCE // len(by_size.iloc[first]) ** 2, 1)]
+            rows = [(values * UNITS).round().astype("int64") for values in some]
+            starts[some.index] = pd.Series(best_cuts(rows, least_days, price), index=some.index)
+            first += len(some)
+        return starts
+
+    cuts = series.withColumn("starts", cut("days.value")).select("*", F.posexplode("starts").alias("nth", "start"))
+    stop = F.coalesce(F.get("starts", F.col("nth") + 1), F.size("days"))
+    part = cuts.select("site_id", "metric", F.slice("days", F.col("start") + 1, stop - F.col("start")).alias("part"))
+    ordered, size = F.array_sort("part.value"), F.size("part")
+    middle = F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))
+    found = part.select(
+        "site_id",
+        "metric",
+        F.get("part.event_date", F.lit(0)).alias("start_date"),
+        F.get("part.event_date", size - 1).alias("end_date"),
+        size.cast("long").alias("days"),
+        rnd(middle / 2, 2).alias("level"),
+    )
     before = F.lag("level").over(Window.partitionBy("site_id", "metric").orderBy("start_date"))
     return found.withColumn("shift", rnd(F.col("level") - before, 2))

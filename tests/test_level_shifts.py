@@ -54,3 +54,11 @@ def test_planted_shifts_are_found(spark):
     assert [(r.site_id, r.days, r.level) for r in found if r.metric == "delivery_rate_pct"] == [("S1", 110, 99.0), ("S2", 27, 99.0)]
     assert [r.days for r in found if (r.site_id, r.metric) == ("S2", "p95_latency_seconds")] == [27]
     assert not [r for r in found if r.metric == "valid_rate_pct"]
+
+
+def test_series_cut_together_are_cut_like_each_alone():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 6, size=(9, 13)) + np.repeat(rng.integers(0, 30, size=(9, 4)), 4, axis=1)[:, :13]
+    series = [row[: 13 - i % 4] for i, row in enumerate(rows)]
+    assert level_shifts.best_cuts(series, 3, 0.5) == [_cheapest(one.tolist(), 3, 0.5) for one in series]
+    assert level_shifts.best_cuts([series[0], series[1][:5], series[1][:0]], 3, 0.5)[1:] == [[0], []]
