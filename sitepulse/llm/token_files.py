@@ -10,13 +10,16 @@ that reach over blocks are put together from their parts.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.llm.tables import staged
 
@@ -31,17 +34,40 @@ def write_token_files(documents: DataFrame, folder: str, separator: int, width:
     _flat_writer(documents.select(_as_text()), separator, width).text(folder)
 
 
-def write_numbered_token_files(documents: DataFrame, folder: str, separator: int, width: int = 2, files: int = 1) -> DataFrame:
-    """``write_token_files`` with a say in where each document goes; returns doc_id, file and document.
+def write_numbered_token_files(
+    documents: DataFrame, folder: str, separator: int, width: int = 2, files: int | None = None
+) -> DataFrame:
+    """``write_token_files`` that also tells where each document went: doc_id, file and document (from 0).
 
-    Documents are dealt over ``files`` folders, each with one file, by the hash of doc_id and lie there
-    in its order.  Needs ids without repeats; ``count_documents`` finds the documents again by them.
+    Every partition goes into a file of its own, in its order, so no ids are shuffled; ``files`` deals
+    the documents over so many partitions first.  A task that is repeated writes a new file, and the
+    file that it leaves behind belongs to no document.
     """
-    file = F.pmod(F.xxhash64("doc_id"), F.lit(files)).alias("file")
-    dealt = documents.select(file, "doc_id", _as_text()).repartition(files, "file").sortWithinPartitions("file", "doc_id")
-    _flat_writer(dealt.select("file", "value"), separator, width).partitionBy("file").text(folder)
-    nth = F.row_number().over(Window.partitionBy("file").orderBy("doc_id")) - 1
-    return documents.select("doc_id", file).withColumn("document", nth.cast("long"))
+    spark, end = documents.sparkSession, separator.to_bytes(width, "little")
+    # An empty file tells the whole address of the folder, with its file system.
+    spark.createDataFrame([], "value string").coalesce(1).write.text(folder)
+    address = spark.read.text(folder).inputFiles()[0].rsplit("/", 1)[0]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, written = f"{uuid.uuid4().hex}.bin", 0
+        store, place = _located(f"{address}/{name}")
+        with store.open_output_stream(place) as file:
+            for batch in batches:
+                for ids in batch["ids"]:
+                    file.write((ids.as_py() or b"") + end)
+                numbers = pa.array(range(written, written + len(batch)), pa.int64())
+                written += len(batch)
+                yield pa.record_batch([batch["doc_id"], pa.array([name] * len(batch), pa.string()), numbers], ["doc_id", "file", "document"])
+
+    dealt = documents.select("doc_id", "ids")
+    dealt = dealt if files is None else dealt.repartition(files, "doc_id")
+    places = T.StructType([dealt.schema["doc_id"], T.StructField("file", T.StringType()), T.StructField("document", T.LongType())])
+    return staged(dealt.mapInArrow(write, places), "token_places")
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path as Spark states it, and the path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
 def _as_text() -> Column:
@@ -55,8 +81,7 @@ def _flat_writer(rows: DataFrame, separator: int, width: int) -> DataFrameWriter
 def count_documents(spark: SparkSession, folder: str, places: DataFrame, separator: int, width: int = 2) -> DataFrame:
     """Tokens of the documents that ``write_numbered_token_files`` wrote to ``folder``: doc_id, n_tokens."""
     counted = count_tokens(spark, folder, separator, width)
-    counted = counted.select(F.regexp_extract("path", r"/file=(\d+)/[^/]*$", 1).cast("long").alias("file"), "document", "n_tokens")
-    return places.join(counted, ["file", "document"], "left").select("doc_id", "n_tokens")
+    return places.join(counted.drop("path"), ["file", "document"], "left").select("doc_id", "n_tokens")
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, width: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -77,7 +102,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, block, ids in batch.itertuples(index=False):
-                store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+                store, name = _located(path)
                 with store.open_input_file(name) as file:
                     found = np.frombuffer(file.read_at(min(size, ids * width - block * size), block * size), dtype=f"<u{width}")
                 ends = np.flatnonzero(found == separator)

@@ -200,6 +200,16 @@ def test_token_counts_by_document_whatever_the_text(spark, scratch):
     assert all(bpe.decode(bpe.encode(t or "", special=False)) == (t or "") for t in texts) and counted[21] > 1
 
 
+def test_token_files_hold_whole_partitions_in_their_order(spark, scratch):
+    docs = spark.range(0, 40, 1, 2).select(F.expr("id % 7").alias("doc_id"), F.expr("cast(repeat('ab', int(id)) as binary)").alias("ids"))
+    places = token_files.write_numbered_token_files(docs, f"{scratch}/flat", 50256)
+    files = places.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("document", "doc_id"))).alias("found")).collect()
+    found = sorted([(r.document, r.doc_id) for r in f.found] for f in files)
+    assert found == sorted([(i, (i + start) % 7) for i in range(20)] for start in (0, 20))
+    counted = token_files.count_documents(spark, f"{scratch}/flat", places, 50256).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in counted) == sorted((i % 7, i) for i in range(40))
+
+
 def test_forward_backward_equals_all_labellings():
     rng = np.random.default_rng(1)
     fit, follow = rng.normal(size=(1, 7)) * 2, rng.normal(size=(2, 2))
