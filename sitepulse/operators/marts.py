@@ -15,6 +15,8 @@ incident runs are per-site too and reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,16 +184,21 @@ def site_day_core(
 
 
 def core_from_marts(
-    daily: DataFrame, batches: DataFrame, rule_days: DataFrame, thresholds: Thresholds = DEFAULT
+    daily: DataFrame, batches: DataFrame, rule_days: DataFrame, thresholds: Thresholds = DEFAULT, keys: Sequence[str] = KEY
 ) -> DataFrame:
-    """The core model from a batch mart and a rule summary that are there already."""
-    rated = daily.select(*DAILY_COLUMNS, *daily_rate_columns())
-    joined = rated.join(batches, KEY, "left").join(rule_days, KEY, "left")
-    with_base = joined.select("*", *baseline_columns(Window.partitionBy("site_id")))
+    """The core model from a batch mart and a rule summary that are there already.
+
+    ``keys`` may hold a further column that follows from the site.  It is kept, and if all three are
+    dealt over tasks by it already, nothing is shuffled again.
+    """
+    more = [k for k in keys if k not in KEY]
+    rated = daily.select(*more, *DAILY_COLUMNS, *daily_rate_columns())
+    joined = rated.join(batches, [*keys], "left").join(rule_days, [*keys], "left")
+    with_base = joined.select("*", *baseline_columns(Window.partitionBy(*more, "site_id")))
     flags = flag_columns(thresholds)
     any_flag = flags["flag_delivery"] | flags["flag_valid"] | flags["flag_latency"] | flags["flag_retry"]
     named = {**flags, "any_flag": any_flag}
-    return with_base.select(*[named[c].alias(c) if c in named else F.col(c) for c in CORE_ORDER])
+    return with_base.select(*[named[c].alias(c) if c in named else F.col(c) for c in [*CORE_ORDER, *more]])
 
 
 def flagged_days(core: DataFrame) -> DataFrame:
@@ -199,15 +206,16 @@ def flagged_days(core: DataFrame) -> DataFrame:
     return core.where(F.col("any_flag"))
 
 
-def weekly_scorecard(core: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
+def weekly_scorecard(core: DataFrame, thresholds: Thresholds = DEFAULT, site: Sequence[str] = ("site_id",)) -> DataFrame:
     """Per site and Monday-to-Sunday week: volumes, change, rates, p95 summaries, batch problems.
 
     Rates are ratios of weekly sums, never means of daily rates.  The change
     in received volume is against the site's previous existing week (a missing
     week is skipped, not treated as zero).  The p95 columns summarise daily
-    p95 values; they are not a weekly p95.
+    p95 values; they are not a weekly p95.  ``site`` may begin with a column that follows from the site
+    and by which the core is dealt over tasks already; it is kept, and nothing is shuffled again.
     """
-    weeks = core.groupBy("site_id", week_start("event_date").alias("week_start")).agg(
+    weeks = core.groupBy(*site, week_start("event_date").alias("week_start")).agg(
         sum0("records_received").alias("records_received"),
         sum0("records_delivered").alias("records_delivered"),
         sum0("records_valid").alias("records_valid"),
@@ -217,7 +225,7 @@ def weekly_scorecard(core: DataFrame, thresholds: Thresholds = DEFAULT) -> DataF
         sum0("batches_retried").alias("batches_retried"),
         F.count_if("any_flag").alias("flagged_days"),
     )
-    previous = F.lag("records_received").over(Window.partitionBy("site_id").orderBy("week_start"))
+    previous = F.lag("records_received").over(Window.partitionBy(*site).orderBy("week_start"))
     wow = rnd((F.try_divide(F.col("records_received").cast("double"), previous.cast("double")) - 1.0) * 100.0, 1)
     return weeks.select(
         "site_id",
@@ -234,6 +242,7 @@ def weekly_scorecard(core: DataFrame, thresholds: Thresholds = DEFAULT) -> DataF
         "batches_failed",
         "batches_retried",
         "flagged_days",
+        *(c for c in site if c != "site_id"),
     )
 
 

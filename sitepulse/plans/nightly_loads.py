@@ -36,10 +36,15 @@ from sitepulse.sources import read_source
 #: Groups of sites that are stored together; fixed for the life of a store.
 SITE_PARTS = 32
 PART = T.StructField("part", T.IntegerType())
+PART_KEY = ["part", "site_id", "event_date"]
 DAILY_TABLE = T.StructType([*(f for f in schemas.DAILY.fields if f.name in DAILY_COLUMNS), T.StructField("version_ts", T.TimestampType())])
 TABLES = {"daily_table": DAILY_TABLE} | {
     name: schemas.MARTS[name] for name in ("batch_reliability", "site_day_core", "weekly_scorecard", "flagged_days")
 }
+#: All that a version stores: its tables, and the rule summary, which a load makes anew only where rule results changed.
+STORED = TABLES | {
+    "rule_day_summary": T.StructType([f for f in schemas.CORE.fields if f.name in KEY or f.name.startswith("dq_")]),
+}
 KEYS = {name: ["site_id", "week_start"] if name == "weekly_scorecard" else KEY for name in TABLES}
 #: Descriptive columns, which do not count when versions are compared.
 DESCRIPTIVE = ["workflow", "bytes_per_record", "version_ts"]
@@ -56,6 +61,15 @@ def site_part() -> Column:
     return F.pmod(F.xxhash64("site_id"), F.lit(SITE_PARTS)).cast("int")
 
 
+def by_part(df: DataFrame) -> DataFrame:
+    """Rows with the ``part`` of their site, each part in one task.
+
+    What is grouped, joined or ranked by part and site first is neither shuffled again nor sorted
+    again when it is stored.
+    """
+    return df.withColumn("part", site_part()).repartitionById(SITE_PARTS, "part")
+
+
 def published_versions(spark: SparkSession, store: str) -> DataFrame:
     """All published versions of a store: number, bound and report of each load, and where the tables lie."""
     return spark.read.schema(VERSION).parquet(f"{store}/versions")
@@ -75,7 +89,7 @@ def _version(spark: SparkSession, store: str, version: int | None = None) -> Row
 def _read_parts(spark: SparkSession, name: str, parts: Iterable[Row]) -> DataFrame:
     """The rows of some parts of a table."""
     folders = [f"{p.folder}/{name}/part={p.part}" for p in parts if p.table_name == name]
-    return spark.read.schema(TABLES[name]).parquet(*folders) if folders else spark.createDataFrame([], TABLES[name])
+    return spark.read.schema(STORED[name]).parquet(*folders) if folders else spark.createDataFrame([], STORED[name])
 
 
 def read_version(spark: SparkSession, store: str, name: str, version: int | None = None) -> DataFrame:
@@ -87,23 +101,29 @@ def read_version(spark: SparkSession, store: str, name: str, version: int | None
 
 
 def _write_parts(df: DataFrame, name: str, folder: str) -> list[Row]:
-    """Store a table by parts; returns the parts that have rows."""
-    columns = [F.col(f.name).cast(f.dataType) for f in TABLES[name].fields]
-    df.select(*columns, site_part().alias("part")).repartition("part").write.partitionBy("part").parquet(f"{folder}/{name}")
-    stored = df.sparkSession.read.schema(T.StructType([*TABLES[name].fields, PART])).parquet(f"{folder}/{name}")
+    """Store a table by parts; returns the parts that have rows.  Rows from ``by_part`` stay in their tasks."""
+    columns = [F.col(f.name).cast(f.dataType) for f in STORED[name].fields]
+    dealt = df if "part" in df.columns else by_part(df)
+    dealt.select(*columns, "part").write.partitionBy("part").parquet(f"{folder}/{name}")
+    stored = df.sparkSession.read.schema(T.StructType([*STORED[name].fields, PART])).parquet(f"{folder}/{name}")
     return [Row(table_name=name, part=r.part, folder=folder) for r in stored.select("part").distinct().collect()]
 
 
 def latest_daily_rows(rows: DataFrame) -> DataFrame:
-    """One row per site-day: the latest to arrive, and of rows that arrive together the greatest."""
+    """One row per site-day: the latest to arrive, and of rows that arrive together the greatest; ``part`` is kept."""
     order = ["version_ts", "records_received", "records_delivered", "records_valid", "p95_latency_seconds", "workflow", "bytes_per_record"]
-    latest = rows.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("row"))
-    return latest.select(*KEY, "row.*").select(*DAILY_TABLE.names)
+    keys = _keys(rows)
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("row")).select(*keys, "row.*")
+    return latest.select(*DAILY_TABLE.names, *(k for k in keys if k == "part"))
+
+
+def _keys(rows: DataFrame) -> list[str]:
+    return PART_KEY if "part" in rows.columns else KEY
 
 
 def merged_batches(rows: DataFrame) -> DataFrame:
     """One batch mart from those of several loads; its counts add up, so the log is not read again."""
-    return rows.groupBy(*KEY).agg(
+    return rows.groupBy(*_keys(rows)).agg(
         *(F.sum(c).alias(c) for c in ("batches_total", "batches_failed", "batches_retried")),
         *(F.max(c).alias(c) for c in ("max_retry_count", "max_batch_duration_s")),
     )
@@ -147,14 +167,20 @@ def load(spark: SparkSession, path: str, store: str, number: int, as_of: dt.date
     before = [p for p in last.parts if p.part in touched] if last else []
     parts = [p for p in last.parts if p.part not in touched] if last else []
 
+    # The summary of rule results holds for as long as the results of its part stay the same.
+    renewed = {part for part in touched if rule_marks.get(part) != known_marks.get(part)}
+    rule_days = by_part(marts.rule_day_summary(rules.where(site_part().isin(*renewed)))) if renewed else None
+    summaries = [p for p in before if p.table_name == "rule_day_summary" and p.part not in renewed]
+    summaries += _write_parts(rule_days, "rule_day_summary", folder) if renewed else []
+
     held, new_versions, new_batches = _read_parts(spark, "daily_table", before), new_versions.drop("part"), new_batches.drop("part")
-    fresh = _write_parts(latest_daily_rows(held.unionByName(new_versions)), "daily_table", folder)
-    fresh += _write_parts(merged_batches(_read_parts(spark, "batch_reliability", before).unionByName(new_batches)), "batch_reliability", folder)
-    daily_rows, batch_rows = (_read_parts(spark, name, fresh) for name in ("daily_table", "batch_reliability"))
-    rule_days = marts.rule_day_summary(rules.where(site_part().isin(*touched)))
-    fresh += _write_parts(marts.core_from_marts(daily_rows, batch_rows, rule_days), "site_day_core", folder)
+    fresh = _write_parts(latest_daily_rows(by_part(held.unionByName(new_versions))), "daily_table", folder)
+    batch_rows = by_part(_read_parts(spark, "batch_reliability", before).unionByName(new_batches))
+    fresh += summaries + _write_parts(merged_batches(batch_rows), "batch_reliability", folder)
+    sides = (by_part(_read_parts(spark, name, fresh)) for name in ("daily_table", "batch_reliability", "rule_day_summary"))
+    fresh += _write_parts(marts.core_from_marts(*sides, keys=PART_KEY), "site_day_core", folder)
     core = _read_parts(spark, "site_day_core", fresh)
-    fresh += _write_parts(marts.weekly_scorecard(core), "weekly_scorecard", folder)
+    fresh += _write_parts(marts.weekly_scorecard(by_part(core), site=PART_KEY[:2]), "weekly_scorecard", folder)
     fresh += _write_parts(marts.flagged_days(core), "flagged_days", folder)
 
     parts += fresh
@@ -183,16 +209,23 @@ def compare_versions(spark: SparkSession, store: str, name: str, older: int, new
     Version 0 is the empty store.
     """
     old, new = ((_version(spark, store, v) if v else Row(parts=[])).parts for v in (older, newer))
-    others = [c for c in TABLES[name].names if c not in KEYS[name]]
-    side = lambda parts, after: _read_parts(spark, name, parts).select(*KEYS[name], F.struct(*others).alias("row"), F.lit(after).alias("after"))
-    rows = side([p for p in old if p not in new], False).unionByName(side([p for p in new if p not in old], True))
-    return rows.groupBy(*KEYS[name]).agg(F.max(F.when(~F.col("after"), F.col("row"))).alias("before"), F.max(F.when(F.col("after"), F.col("row"))).alias("after"))
+    keys, others = KEYS[name], [c for c in TABLES[name].names if c not in KEYS[name]]
+    side = lambda parts: _read_parts(spark, name, parts).select(*keys, F.struct(*others).alias("row"))
+    before, after = side([p for p in old if p not in new]).alias("b"), side([p for p in new if p not in old]).alias("a")
+    same_key = reduce(Column.__and__, (F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys))
+    found = before.join(after, same_key, "full")
+    return found.select(*(F.coalesce(f"a.{k}", f"b.{k}").alias(k) for k in keys), F.col("b.row").alias("before"), F.col("a.row").alias("after"))
+
+
+def _differences(name: str, ignored: Iterable[str]) -> dict[str, Column]:
+    """For each compared column, sorted: do ``before`` and ``after`` differ in it, null against a value included?"""
+    compared = sorted({*TABLES[name].names} - {*KEYS[name], *ignored})
+    return {c: ~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in compared}
 
 
 def differing_columns(name: str, ignored: Iterable[str]) -> Column:
     """Names of the columns in which ``before`` and ``after`` differ, null against a value included, sorted."""
-    compared = sorted({*TABLES[name].names} - {*KEYS[name], *ignored})
-    return F.array_compact(F.array(*(F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in compared)))
+    return F.array_compact(F.array(*(F.when(differs, F.lit(c)) for c, differs in _differences(name, ignored).items())))
 
 
 def snapshot_report(spark: SparkSession, store: str) -> DataFrame:
@@ -201,7 +234,7 @@ def snapshot_report(spark: SparkSession, store: str) -> DataFrame:
     for version in published_versions(spark, store).select("version", "as_of").orderBy("version").collect():
         for name in TABLES:
             before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
-            changed = before & after & (F.size(differing_columns(name, DESCRIPTIVE)) > 0)
+            changed = before & after & reduce(Column.__or__, _differences(name, DESCRIPTIVE).values())
             counts = compare_versions(spark, store, name, version.version - 1, version.version).agg(
                 F.count_if(after & ~before).alias("added"), F.count_if(before & ~after).alias("removed"), F.count_if(changed).alias("changed")
             )

@@ -83,3 +83,19 @@ def test_a_stopped_load_leaves_the_last_version_and_the_next_one_catches_up(spar
     assert _rows(nightly_loads.read_version(spark, scratch, "site_day_core")) == seen
     nightly_loads.load(spark, path, scratch, 2, NIGHTLY_BOUNDS[1])
     _assert_version(spark, scratch, path, 2)
+
+
+def test_rule_results_are_summed_up_again_only_where_they_changed(spark, data_dir, scratch):
+    path, store = f"{scratch}/tables", f"{scratch}/store"
+    for name in ("transfer_daily", "batch_events", "rule_results", "daily_restatements"):
+        read_source(spark, f"{data_dir}/sf0.001", name).coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    nightly_loads.load(spark, path, store, 1, NIGHTLY_BOUNDS[0])
+    # Made up for the test: one more result, far above all others.
+    row = read_source(spark, path, "rule_results").orderBy("site_id", "event_date").limit(1)
+    changed = row.select(nightly_loads.site_part()).first()[0]
+    row.select("event_date", "site_id", F.lit("VR-999").alias("rule_id"), F.lit(10).cast("long").alias("records_evaluated"), F.lit(9).cast("long").alias("records_failed")).write.mode("append").parquet(f"{path}/rule_results.parquet")
+    nightly_loads.load(spark, path, store, 2, NIGHTLY_BOUNDS[1])
+    versions = nightly_loads.published_versions(spark, store).orderBy("version").collect()
+    before, after = ({p.part: p.folder for p in v.parts if p.table_name == "rule_day_summary"} for v in versions)
+    assert len(before) > 1 and {part for part in after if after[part] != before.get(part)} == {changed}
+    _assert_version(spark, store, path, 2)
