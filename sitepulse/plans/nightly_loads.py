@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -129,17 +130,50 @@ def merged_batches(rows: DataFrame) -> DataFrame:
     )
 
 
-def load(spark: SparkSession, path: str, store: str, number: int, as_of: dt.datetime | None = None) -> None:
+class Extracts:
+    """What loads take their rows from.  Loads that share it check the schema of every file only once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._read = lambda name: read_source(spark, path, name)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Daily rows and their corrections."""
+        return incremental.daily_versions(self._read("transfer_daily"), self._read("daily_restatements"))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._read("batch_events")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        return self._read("rule_results")
+
+    @cached_property
+    def rule_marks(self) -> dict[int, str]:
+        """For each part a number that changes with its rule results."""
+        content = F.sum(F.xxhash64(*schemas.RULES.names).cast("decimal(38,0)")).cast("string")
+        return {r.part: r.content for r in self.rules.groupBy(site_part().alias("part")).agg(content.alias("content")).collect()}
+
+
+def _together(*steps: Callable[[], object]) -> list:
+    """The results of steps that don't need each other; they run at the same time, so that no core waits for the last task of one."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]
+
+
+def load(spark: SparkSession, path: str, store: str, number: int, as_of: dt.datetime | None = None, extracts: Extracts | None = None) -> None:
     """Load what arrived since the version before and up to ``as_of`` (None: all there is) as version ``number``.
 
     Nothing happens if that version is there already, so a load can be repeated.  Rule results
     have no arrival time: all of them count, and sites whose results changed are refreshed.
+    ``extracts`` are those of ``path``, if another load has read them already.
     """
     last = _version(spark, store)
     if last and last.version >= number:
         return
-    daily, events, rules = (read_source(spark, path, name) for name in ("transfer_daily", "batch_events", "rule_results"))
-    versions = incremental.daily_versions(daily, read_source(spark, path, "daily_restatements"))
+    extracts = extracts or Extracts(spark, path)
+    versions, events, rules = extracts.versions, extracts.events, extracts.rules
     if as_of is None:
         times = versions.select("version_ts").union(events.select("loaded_at"))
         end = times.agg(F.max(F.unix_micros("version_ts"))).first()[0]
@@ -154,13 +188,13 @@ def load(spark: SparkSession, path: str, store: str, number: int, as_of: dt.date
 
     # Each attempt has a folder of its own; what a stopped one leaves there is never read.
     folder = f"{store}/data/{uuid.uuid4().hex}"
-    arriving(versions, "version_ts").select(*DAILY_TABLE.names, site_part().alias("part")).write.parquet(f"{folder}/new_versions")
-    batches = marts.batch_reliability(arriving(events, "loaded_at"))
-    batches.select("*", site_part().alias("part")).write.parquet(f"{folder}/new_batches")
+    arrived = arriving(versions, "version_ts").select(*DAILY_TABLE.names, site_part().alias("part"))
+    batches = marts.batch_reliability(arriving(events, "loaded_at")).select("*", site_part().alias("part"))
+    *_, rule_marks = _together(
+        lambda: arrived.write.parquet(f"{folder}/new_versions"), lambda: batches.write.parquet(f"{folder}/new_batches"), lambda: extracts.rule_marks
+    )
     new_versions, new_batches = (spark.read.parquet(f"{folder}/{name}") for name in ("new_versions", "new_batches"))
 
-    content = F.sum(F.xxhash64(*schemas.RULES.names).cast("decimal(38,0)")).cast("string")
-    rule_marks = {r.part: r.content for r in rules.groupBy(site_part().alias("part")).agg(content.alias("content")).collect()}
     known_marks = last.rules if last else {}
     touched = {r.part for r in new_versions.select("part").union(new_batches.select("part")).distinct().collect()}
     touched |= {part for part in {*rule_marks, *known_marks} if rule_marks.get(part) != known_marks.get(part)}
@@ -169,25 +203,33 @@ def load(spark: SparkSession, path: str, store: str, number: int, as_of: dt.date
 
     # The summary of rule results holds for as long as the results of its part stay the same.
     renewed = {part for part in touched if rule_marks.get(part) != known_marks.get(part)}
+    kept = [p for p in before if p.table_name == "rule_day_summary" and p.part not in renewed]
     rule_days = by_part(marts.rule_day_summary(rules.where(site_part().isin(*renewed)))) if renewed else None
-    summaries = [p for p in before if p.table_name == "rule_day_summary" and p.part not in renewed]
-    summaries += _write_parts(rule_days, "rule_day_summary", folder) if renewed else []
 
     held, new_versions, new_batches = _read_parts(spark, "daily_table", before), new_versions.drop("part"), new_batches.drop("part")
-    fresh = _write_parts(latest_daily_rows(by_part(held.unionByName(new_versions))), "daily_table", folder)
-    batch_rows = by_part(_read_parts(spark, "batch_reliability", before).unionByName(new_batches))
-    fresh += summaries + _write_parts(merged_batches(batch_rows), "batch_reliability", folder)
+    daily = latest_daily_rows(by_part(held.unionByName(new_versions)))
+    batch_days = merged_batches(by_part(_read_parts(spark, "batch_reliability", before).unionByName(new_batches)))
+    fresh = kept + sum(_together(
+        lambda: _write_parts(rule_days, "rule_day_summary", folder) if renewed else [],
+        lambda: _write_parts(daily, "daily_table", folder),
+        lambda: _write_parts(batch_days, "batch_reliability", folder),
+    ), [])
     sides = (by_part(_read_parts(spark, name, fresh)) for name in ("daily_table", "batch_reliability", "rule_day_summary"))
     fresh += _write_parts(marts.core_from_marts(*sides, keys=PART_KEY), "site_day_core", folder)
-    core = _read_parts(spark, "site_day_core", fresh)
-    fresh += _write_parts(marts.weekly_scorecard(by_part(core), site=PART_KEY[:2]), "weekly_scorecard", folder)
-    fresh += _write_parts(marts.flagged_days(core), "flagged_days", folder)
-
-    parts += fresh
-    keys = new_versions.select(*KEY).distinct().join(held.select(*KEY, F.lit(True).alias("held")), KEY, "left")
-    counted = keys.agg(F.count_if(F.col("held").isNull()), F.count_if("held")).first()
-    totals = _read_parts(spark, "daily_table", parts).agg(F.count("*"), sum0("records_received")).first()
-    report = [*counted, *totals, new_batches.count(), _read_parts(spark, "flagged_days", parts).count()]
+    core, parts = _read_parts(spark, "site_day_core", fresh), parts + fresh
+
+    # The daily table has one row per key and loses none, so what it grew by are the new keys.
+    weekly, flagged, keys, already, totals, batch_site_days = _together(
+        lambda: _write_parts(marts.weekly_scorecard(by_part(core), site=PART_KEY[:2]), "weekly_scorecard", folder),
+        lambda: _write_parts(marts.flagged_days(core), "flagged_days", folder),
+        new_versions.select(*KEY).distinct().count,
+        held.count,
+        lambda: _read_parts(spark, "daily_table", parts).agg(F.count("*"), sum0("records_received")).first(),
+        new_batches.count,
+    )
+    parts += weekly + flagged
+    inserted = _read_parts(spark, "daily_table", fresh).count() - already
+    report = [inserted, keys - inserted, *totals, batch_site_days, _read_parts(spark, "flagged_days", parts).count()]
     _publish(spark, store, (number, as_of, end, rule_marks, parts, *report))
 
 
@@ -198,8 +240,9 @@ def _publish(spark: SparkSession, store: str, version: tuple) -> None:
 
 def load_all(spark: SparkSession, path: str, store: str, bounds: Iterable[dt.datetime] = NIGHTLY_BOUNDS) -> None:
     """One load for each bound, and one for all that arrived after them."""
+    extracts = Extracts(spark, path)
     for number, as_of in enumerate([*bounds, None], 1):
-        load(spark, path, store, number, as_of)
+        load(spark, path, store, number, as_of, extracts)
 
 
 def compare_versions(spark: SparkSession, store: str, name: str, older: int, newer: int) -> DataFrame:

@@ -99,3 +99,10 @@ def test_rule_results_are_summed_up_again_only_where_they_changed(spark, data_di
     before, after = ({p.part: p.folder for p in v.parts if p.table_name == "rule_day_summary"} for v in versions)
     assert len(before) > 1 and {part for part in after if after[part] != before.get(part)} == {changed}
     _assert_version(spark, store, path, 2)
+
+
+def test_all_loads_check_the_schemas_once(spark, data_dir, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(nightly_loads, "read_source", lambda spark, path, name: read.append(name) or read_source(spark, path, name))
+    nightly_loads.load_all(spark, f"{data_dir}/sf0.001", scratch)
+    assert sorted(read) == ["batch_events", "daily_restatements", "rule_results", "transfer_daily"]
