@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,20 +271,45 @@ def differing_columns(name: str, ignored: Iterable[str]) -> Column:
     return F.array_compact(F.array(*(F.when(differs, F.lit(c)) for c, differs in _differences(name, ignored).items())))
 
 
+def _changes_by_version(spark: SparkSession, name: str, published: list[Row]) -> DataFrame:
+    """Rows of a table in every version, and how many keys were added, removed or changed since the one before.
+
+    A part stands in one version or in several that follow each other, and is read once for all of
+    them.  The rows of a key then lie side by side in the order of versions.
+    """
+    spans: dict[tuple[int, int], list[Row]] = {}
+    for part in {p for v in published for p in v.parts if p.table_name == name}:
+        holding = [place for place, v in enumerate(published) if part in v.parts]
+        spans.setdefault((holding[0], holding[-1]), []).append(part)
+    keys, compared = KEYS[name], sorted({*TABLES[name].names} - {*KEYS[name], *DESCRIPTIVE})
+    since, until = F.col("since"), F.col("until")
+    held = [
+        _read_parts(spark, name, parts).select(*keys, *compared, F.lit(first).alias("since"), F.lit(last).alias("until"))
+        for (first, last), parts in spans.items()
+    ]
+    rows = reduce(DataFrame.unionByName, held or [_read_parts(spark, name, []).select(*keys, *compared, F.lit(0).alias("since"), F.lit(0).alias("until"))])
+    by_key = Window.partitionBy(*keys).orderBy("since")
+    follows = F.coalesce(F.lag("until").over(by_key) == since - 1, F.lit(False))
+    differs = reduce(Column.__or__, (~F.col(c).eqNullSafe(F.lag(c).over(by_key)) for c in compared))
+    goes_on = F.coalesce(F.lead("since").over(by_key) == until + 1, F.lit(False))
+    judged = rows.select("since", "until", follows.alias("follows"), differs.alias("differs"), goes_on.alias("goes_on"))
+    counts = judged.groupBy("since", "until").agg(
+        F.count("*").alias("n"), F.count_if(~F.col("follows")).alias("new"), F.count_if(~F.col("goes_on")).alias("ended"),
+        F.count_if(F.col("follows") & F.col("differs")).alias("other"),
+    )
+    at = F.col("place")
+    total = lambda column, where: sum0(F.when(where, F.col(column)))
+    versions = spark.createDataFrame([(place, v.version, v.as_of) for place, v in enumerate(published)], "place int, version long, as_of timestamp")
+    return versions.join(F.broadcast(counts), at.between(since, until + 1), "left").groupBy("version", F.lit(name).alias("table_name"), "as_of").agg(
+        total("n", at <= until).alias("row_count"), total("new", at == since).alias("added"),
+        total("ended", at == until + 1).alias("removed"), total("other", at == since).alias("changed"),
+    )
+
+
 def snapshot_report(spark: SparkSession, store: str) -> DataFrame:
     """Rows of every table in every version, and how many keys were added, removed or changed since the one before."""
-    reports = []
-    for version in published_versions(spark, store).select("version", "as_of").orderBy("version").collect():
-        for name in TABLES:
-            before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
-            changed = before & after & reduce(Column.__or__, _differences(name, DESCRIPTIVE).values())
-            counts = compare_versions(spark, store, name, version.version - 1, version.version).agg(
-                F.count_if(after & ~before).alias("added"), F.count_if(before & ~after).alias("removed"), F.count_if(changed).alias("changed")
-            )
-            rows = read_version(spark, store, name, version.version).agg(F.count("*").alias("row_count"))
-            label = [F.lit(version.version).cast("long").alias("version"), F.lit(name).alias("table_name"), F.lit(version.as_of).cast("timestamp").alias("as_of")]
-            reports.append(rows.crossJoin(counts).select(*label, "row_count", "added", "removed", "changed"))
-    return reduce(DataFrame.unionByName, reports)
+    published = published_versions(spark, store).select("version", "as_of", "parts").orderBy("version").collect()
+    return reduce(DataFrame.unionByName, (_changes_by_version(spark, name, published) for name in TABLES))
 
 
 def core_changes(spark: SparkSession, store: str, older: int, newer: int) -> DataFrame:

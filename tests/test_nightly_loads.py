@@ -106,3 +106,24 @@ def test_all_loads_check_the_schemas_once(spark, data_dir, scratch, monkeypatch)
     monkeypatch.setattr(nightly_loads, "read_source", lambda spark, path, name: read.append(name) or read_source(spark, path, name))
     nightly_loads.load_all(spark, f"{data_dir}/sf0.001", scratch)
     assert sorted(read) == ["batch_events", "daily_restatements", "rule_results", "transfer_daily"]
+
+
+def test_the_report_on_versions_reads_every_part_once(spark, data_dir, scratch, monkeypatch):
+    nightly_loads.load_all(spark, f"{data_dir}/sf0.001", scratch, NIGHTLY_BOUNDS[:2])
+    read, read_parts = [], nightly_loads._read_parts
+
+    def reading(spark, name, parts):
+        parts = [p for p in parts if p.table_name == name]
+        read.extend(parts)
+        return read_parts(spark, name, parts)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(nightly_loads, "_read_parts", reading)
+        report = {(r.version, r.table_name): r for r in nightly_loads.snapshot_report(spark, scratch).collect()}
+    assert len(read) == len({*read}) > 0
+    for (version, name), row in report.items():
+        assert row.row_count == nightly_loads.read_version(spark, scratch, name, version).count()
+        before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
+        changed = before & after & (F.size(nightly_loads.differing_columns(name, nightly_loads.DESCRIPTIVE)) > 0)
+        counts = nightly_loads.compare_versions(spark, scratch, name, version - 1, version).agg(F.count_if(after & ~before), F.count_if(before & ~after), F.count_if(changed))
+        assert (row.added, row.removed, row.changed) == tuple(counts.first())
