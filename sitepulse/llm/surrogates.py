@@ -36,8 +36,10 @@ _PARTICLES = r"(?:(?:van|von|de|del|della|da|di|du|la|le|der|den|ten|ter|bin|ibn
 #: Words that are no surname though they stand in capitals after a word like "Will" or "May".
 _ORDINARY = r"(?!(?:You|He|She|We|They|It|The|This|That|There|Day|Your|His|Her|My|Our)(?!\p{L}))"
 _SURNAME = _ORDINARY + r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*(?:[-'’](?!s(?!\p{L}))\p{L}+)*"
-#: A given name, perhaps more of them or initials, and a surname.
-FULL_NAME = rf"(?<![\p{{L}}\p{{N}}]){_GIVEN}(?: {_GIVEN}| \p{{Lu}}\.)* {_PARTICLES}{_SURNAME}"
+#: A given name, perhaps more of them or initials, and a surname, which two people may share as in "Anna and Thomas Weber".
+FULL_NAME = rf"(?<![\p{{L}}\p{{N}}]){_GIVEN}(?:(?: (?:and|&|und|et|y|и))? {_GIVEN}| \p{{Lu}}\.)* {_PARTICLES}{_SURNAME}"
+#: Verbs that are given names too, where they begin a sentence as in "Mark the date".
+IMPERATIVE = r"(?<=^|\n|[.!?;:] )(?:Bill|Chase|Grant|Mark|Pat|Rob|Sue) (?:the|a|an|this|that|these|those|your|my|our)(?!\p{L})"
 #: What is replaced besides names, by kind; a text position belongs to the first kind that matches.
 ENTITIES = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -196,7 +198,7 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     detected = documents.select(F.monotonically_increasing_id().alias("row"), whole.alias("document"), names_in(text).alias("names"), other.alias("other"))
     detected = staged(detected, "detected_names")
     found = F.col("other") | F.coalesce(F.size("names") > 0, F.lit(False))
-    anyone = F.concat(F.lit(r"(?<![\p{L}\p{N}@_%+])("), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}@_%+])"))
+    anyone = F.concat(F.lit(rf"(?<![\p{{L}}\p{{N}}@_%+])(?!{IMPERATIVE})("), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}@_%+])"))
     marked = F.when(F.size("names") > 0, F.regexp_replace("document.text", anyone, F.lit(f"{OPEN}$1{CLOSE}"))).otherwise(F.col("document.text"))
     private = detected.where(found).select("row", "document", marked.alias("marked"))
 
